@@ -47,7 +47,7 @@ def engagement_state(t: Tables, aud: DataFrame, cfg: TieredBuild) -> DataFrame:
     aud = tag(aud, en.recent_visit_counts(t.web_visit, cfg.visit_prefix, cfg.as_of, cfg.visit_days),
               {"visits_60": 0}, {"visits_60": "Visits_60"})
     return tag(aud, en.recent_subscription_flags(t.subscription, cfg.as_of, cfg.recent_sub_months),
-               {"recent_sub_6m": 0}, {"recent_sub_6m": "Recent_Sub_6m"})
+               {"recent_sub_6m": 0}, {"recent_sub_6m": "Started_Sub_Within_Six_months"})
 
 
 def feedback_clickers(t: Tables, cfg: TieredBuild) -> DataFrame:
