@@ -533,3 +533,4 @@ def approx_issue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = sc.latest_scores(_t(spark, data_dir).once("model_score"))
     return er.approx_quantiles(latest, "value", [i / 10 for i in range(1, 10)])
+
