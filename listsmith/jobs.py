@@ -534,3 +534,13 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = sc.latest_scores(_t(spark, data_dir).once("model_score"))
     return er.approx_quantiles(latest, "value", [i / 10 for i in range(1, 10)])
 
+
+
+def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the click-propensity model on all audience members' history and score them."""
+    from listsmith.operators import propensity as pr
+
+    t = _t(spark, data_dir)
+    members = t.audience.select("uid").distinct()
+    return pr.click_propensity_scores(members, t.email_send, t.link_click, t.web_visit, t.subscription,
+                                      pr.PropensitySettings(as_of=AS_OF))
