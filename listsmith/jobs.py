@@ -169,7 +169,8 @@ def suppress_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_unengaged(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    aud = tb.engagement_state(t, _new_members_state(t), TIERED).checkpoint(eager=True)
+    aud = tb.engagement_state(t, tb.ownership_state(t, _flagged(t), TIERED), TIERED)
+    aud = ho.suppress_new_members_flagged(aud).checkpoint(eager=True)
     out = ho.holdout_unengaged(aud, TIERED.seed, TIERED.kept_treatment, TIERED.held_treatment, TIERED.keep_one_in)
     return (out.filter(F.col("unengaged").isNotNull())
             .select("campaign_id", "uid", "treatment", "can_mail", "suppressions"))
@@ -321,16 +322,14 @@ def engagement_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ownership and engagement tag of the builds for each member, in one job."""
     t = _t(spark, data_dir)
     aud = campaign_audience(t.audience, TIERED.campaign_id).select("campaign_id", "uid")
-    catalog = _catalog(t)
-    tiers = [tier.product_id for tier in TIERED.tiers]
-    aud = tag(aud, ow.single_product_tags(t.subscription, catalog), {"single_product": 0})
-    aud = tag(aud, ow.multi_product_tags(t.subscription, catalog), {"multi_product": 0})
+    tiers = [(tier.product_id, tier.level) for tier in TIERED.tiers]
+    profile = ow.subscription_profile(t.subscription, _catalog(t), AS_OF, tiers, TIERED.recent_sub_months,
+                                      TIERED.new_member_days, count_products=True)
+    aud = tag(aud, profile.drop("new_member", "top_tier_level"),
+              {"single_product": 0, "multi_product": 0, "recent_sub_6m": 0, "active_products": 0})
     aud = tag(aud, en.recent_click_counts(t.email_send, t.issue, AS_OF, TIERED.click_days), {"clicks_90": 0})
     aud = tag(aud, en.recent_visit_counts(t.web_visit, TIERED.visit_prefix, AS_OF, TIERED.visit_days),
               {"visits_60": 0})
-    aud = tag(aud, en.recent_subscription_flags(t.subscription, AS_OF, TIERED.recent_sub_months), {"recent_sub_6m": 0})
-    aud = tag(aud, ow.active_product_counts(t.subscription), {"active_products": 0})
-    aud = tag(aud, ow.top_tiers(t.subscription, tiers), {"top_tier": None})
     return aud.select("campaign_id", "uid", "single_product", "multi_product", F.col("clicks_90").cast("long"),
                       F.col("visits_60").cast("long"), "recent_sub_6m", F.col("active_products").cast("long"),
                       "top_tier")

@@ -44,6 +44,11 @@ def suppress_new_members(aud: DataFrame, new_members: DataFrame, reason: str = "
     return suppress(joined, F.col("_new") & (F.col("single_product") == 1), reason).drop("_new")
 
 
+def suppress_new_members_flagged(aud: DataFrame, reason: str = "New_Member_14d") -> DataFrame:
+    """As ``suppress_new_members``, with the recent start already in the ``new_member`` column."""
+    return suppress(aud, (F.col("new_member") == 1) & (F.col("single_product") == 1), reason)
+
+
 def unengaged_pool() -> Column:
     return (mailable() & (F.col("single_product") == 1) & (F.col("clicks_90") == 0)
             & (F.col("visits_60") == 0) & (F.col("recent_sub_6m") == 0))

@@ -37,6 +37,18 @@ def assign_tiers(aud: DataFrame, best: DataFrame) -> DataFrame:
     }).drop("tier_treatment", "tier_offer"))
 
 
+def assign_tiers_by_level(aud: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    """As ``assign_tiers``, from a ``top_tier_level`` column already on the state (no join)."""
+    treatment = offer = None
+    for t in tiers:
+        cond = F.col("top_tier_level") == t.level
+        treatment = F.when(cond, F.lit(t.treatment)) if treatment is None else treatment.when(cond, F.lit(t.treatment))
+        offer = F.when(cond, F.lit(t.offer)) if offer is None else offer.when(cond, F.lit(t.offer))
+    hit = F.coalesce(mailable() & F.col("treatment").isNull() & F.col("top_tier_level").isNotNull(), F.lit(False))
+    return aud.withColumns({"treatment": F.when(hit, treatment).otherwise(F.col("treatment")),
+                            "offer": F.when(hit, offer).otherwise(F.col("offer"))})
+
+
 def assign_default_offers(aud: DataFrame, kept_treatment: str, entry_offer: str,
                           no_subscription_treatment: str) -> DataFrame:
     """Kept unengaged members get the entry offer; other mailable untreated members a no-subscription treatment.

@@ -80,3 +80,43 @@ def counts_by_product_level(aud: DataFrame, subscription: DataFrame, product: Da
     subs = active_subscriptions(subscription).join(levels, "product_id").select("uid", "product_level")
     return (aud.select("uid", "can_mail").join(subs, "uid")
             .groupBy("can_mail", "product_level").agg(F.count(F.lit(1)).alias("subscriptions")))
+
+
+def subscription_profile(subscription: DataFrame, catalog: DataFrame, as_of: date, tiers: Sequence[tuple[int, int]],
+                         recent_months: int = 6, new_member_days: int = 14,
+                         count_products: bool = False) -> DataFrame:
+    """Every ownership tag of a member from one pass over the active subscriptions.
+
+    Columns: ``single_product``, ``multi_product``, ``recent_sub_6m``, ``new_member``
+    (1 or 0), ``top_tier_level`` and ``top_tier`` (product id of the highest tier, NULL
+    when none) and, with ``count_products``, ``active_products``. One distinct product
+    is min = max; two distinct front-end products are a differing min and max over
+    those products, so the aggregation stays combinable except for the optional count.
+    ``tiers`` lists ``(product_id, level)``.
+    """
+    flags = catalog.select("product_id",
+                           (F.col("is_backend") == 0).alias("_front"),
+                           ((F.col("is_backend") == 0) & F.col("component_ids").isNull()).alias("_single_ok"))
+    level = None
+    for product_id, lvl in tiers:
+        cond = F.col("product_id") == product_id
+        level = F.when(cond, F.lit(lvl)) if level is None else level.when(cond, F.lit(lvl))
+    active = active_subscriptions(subscription).join(F.broadcast(flags), "product_id", "left")
+    front_id = F.when(F.col("_front"), F.col("product_id"))
+    aggs = [F.min("product_id").alias("_lo"), F.max("product_id").alias("_hi"),
+            F.max(F.coalesce(F.col("_single_ok"), F.lit(False)).cast("int")).alias("_single_ok"),
+            F.min(front_id).alias("_flo"), F.max(front_id).alias("_fhi"),
+            F.max((F.col("start_date") >= F.add_months(F.lit(as_of), -recent_months)).cast("int")).alias("recent_sub_6m"),
+            F.max((F.col("start_date") >= F.date_sub(F.lit(as_of), new_member_days)).cast("int")).alias("new_member"),
+            F.max_by(F.col("product_id"), level).alias("top_tier"), F.max(level).alias("top_tier_level")]
+    if count_products:
+        aggs.append(F.count_distinct("product_id").alias("active_products"))
+    prof = active.groupBy("uid").agg(*aggs)
+    return prof.select(
+        "uid",
+        ((F.col("_lo") == F.col("_hi")) & (F.col("_single_ok") == 1)).cast("int").alias("single_product"),
+        F.coalesce(F.col("_flo") != F.col("_fhi"), F.lit(False)).cast("int").alias("multi_product"),
+        F.coalesce("recent_sub_6m", F.lit(0)).alias("recent_sub_6m"),
+        F.coalesce("new_member", F.lit(0)).alias("new_member"),
+        F.when(F.col("top_tier_level").isNotNull(), F.col("top_tier")).alias("top_tier"), "top_tier_level",
+        *(["active_products"] if count_products else []))

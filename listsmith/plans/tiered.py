@@ -34,20 +34,21 @@ def eligible_state(t: Tables, cfg: TieredBuild) -> DataFrame:
 
 
 def ownership_state(t: Tables, aud: DataFrame, cfg: TieredBuild) -> DataFrame:
+    """All subscription tags from one aggregation: single, multi, recent start, new member, top tier."""
     catalog = ow.active_catalog(t.product, cfg.as_of, cfg.catalog)
-    aud = tag(aud, ow.single_product_tags(t.subscription, catalog), {"single_product": 0},
-              {"single_product": "Single_Product"})
-    return tag(aud, ow.multi_product_tags(t.subscription, catalog), {"multi_product": 0},
-               {"multi_product": "Multi_Product"})
+    profile = ow.subscription_profile(t.subscription, catalog, cfg.as_of,
+                                      [(tier.product_id, tier.level) for tier in cfg.tiers],
+                                      cfg.recent_sub_months, cfg.new_member_days)
+    return tag(aud, profile, {"single_product": 0, "multi_product": 0, "recent_sub_6m": 0, "new_member": 0},
+               {"single_product": "Single_Product", "multi_product": "Multi_Product",
+                "recent_sub_6m": "Started_Sub_Within_Six_months"})
 
 
 def engagement_state(t: Tables, aud: DataFrame, cfg: TieredBuild) -> DataFrame:
     aud = tag(aud, en.recent_click_counts(t.email_send, t.issue, cfg.as_of, cfg.click_days),
               {"clicks_90": 0}, {"clicks_90": "Clicks_90"})
-    aud = tag(aud, en.recent_visit_counts(t.web_visit, cfg.visit_prefix, cfg.as_of, cfg.visit_days),
-              {"visits_60": 0}, {"visits_60": "Visits_60"})
-    return tag(aud, en.recent_subscription_flags(t.subscription, cfg.as_of, cfg.recent_sub_months),
-               {"recent_sub_6m": 0}, {"recent_sub_6m": "Started_Sub_Within_Six_months"})
+    return tag(aud, en.recent_visit_counts(t.web_visit, cfg.visit_prefix, cfg.as_of, cfg.visit_days),
+               {"visits_60": 0}, {"visits_60": "Visits_60"})
 
 
 def feedback_clickers(t: Tables, cfg: TieredBuild) -> DataFrame:
@@ -60,14 +61,13 @@ def features_state(t: Tables, cfg: TieredBuild) -> DataFrame:
     aud = ownership_state(t, eligible_state(t, cfg), cfg)
     aud = ho.suppress_negative_feedback(aud, feedback_clickers(t, cfg), treatment=cfg.feedback_treatment)
     aud = engagement_state(t, aud, cfg)
-    return ho.suppress_new_members(aud, en.new_member_uids(t.subscription, cfg.as_of, cfg.new_member_days))
+    return ho.suppress_new_members_flagged(aud)
 
 
 def tiers_state(t: Tables, aud: DataFrame, cfg: TieredBuild) -> DataFrame:
     """Unengaged hold-out, tiers and default offers."""
     aud = ho.holdout_unengaged(aud, cfg.seed, cfg.kept_treatment, cfg.held_treatment, cfg.keep_one_in)
-    best = of.highest_tiers(t.subscription, of.tier_table(t.spark, cfg.tiers))
-    aud = of.assign_tiers(aud, best)
+    aud = of.assign_tiers_by_level(aud, cfg.tiers)
     return of.assign_default_offers(aud, cfg.kept_treatment, cfg.entry_offer, cfg.no_subscription_treatment)
 
 

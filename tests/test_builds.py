@@ -57,3 +57,12 @@ def test_scores_attached_with_key(tables):
     rows = scored.build_scored_state(tables, ScoredBuild()).filter(F.col("score_id").isNotNull()) \
         .select(maps.has("attributes", "Score").alias("has")).collect()
     assert rows and all(r.has for r in rows)
+
+
+def test_build_tags_equal_engagement_table(spark, data_root, tables):
+    from listsmith import jobs
+
+    cols = ["uid", "single_product", "multi_product", "clicks_90", "visits_60", "recent_sub_6m"]
+    state = tiered.build_tiered_state(tables, TieredBuild()).select(*cols)
+    table = jobs.engagement_feature_table(spark, f"{data_root}/sf0.01").select(*cols)
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, table.collect()))
