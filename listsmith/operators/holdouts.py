@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listsmith.functions import maps
+from listsmith.functions.joins import small_side
 from listsmith.functions.names import series_of_issue, token
 from listsmith.functions.ranking import random_positions
 from listsmith.operators.eligibility import mailable, suppress, suppress_members
@@ -27,7 +28,7 @@ def negative_feedback_clickers(link_click: DataFrame, issue: DataFrame, campaign
               .withColumn("_series", series_of_issue("issue_name"))
               .join(series, "_series", "left_semi").select("issue_id"))
     return (link_click.filter(F.col("url").contains(marker))
-            .join(issues, "issue_id", "left_semi").select("uid").distinct())
+            .join(small_side(issues), "issue_id", "left_semi").select("uid").distinct())
 
 
 def suppress_negative_feedback(aud: DataFrame, clickers: DataFrame, reason: str = "NegativeFeedback",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listsmith.functions import maps
+from listsmith.functions.joins import small_side
 from listsmith.functions.names import contains_ci, series_of_issue
 from listsmith.functions.ranking import exact_positions, ntile
 from listsmith.operators.eligibility import campaign_audience
@@ -42,7 +43,7 @@ def email_order_attribution(campaign: DataFrame, issue: DataFrame, email_send: D
               .withColumn("_series", F.lower(series_of_issue("issue_name"))))
     pairs = issues.join(camp.select(F.lower("email_name").alias("_series"), "list_build_start", "end_date"),
                         "_series").select("issue_id", "issue_name", "subject", "list_build_start", "end_date")
-    sends = (email_send.join(pairs, "issue_id")
+    sends = (email_send.join(small_side(pairs), "issue_id")
              .filter(F.col("send_date").between(F.col("list_build_start"), F.col("end_date")))
              .select("send_date", "issue_id", "issue_name", "subject", "uid", "opened", "clicked").distinct())
     sources = (link_click.filter(F.col("source_code").isNotNull() & (F.col("utm_campaign") == utm))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listsmith.config import CaptureRules
+from listsmith.functions.joins import small_side
 from listsmith.plans.captures import capture_issues, describe_captures, qualifying_clicks
 from listsmith.sources.tables import schema_of
 from listsmith.streaming import keyed_log
@@ -32,12 +33,12 @@ def capture_matches(sends: DataFrame, clicks: DataFrame, campaign: DataFrame, is
                     rules: CaptureRules = CaptureRules(), late_days: int = 60,
                     max_click_delay_days: int | None = None) -> DataFrame:
     """Stream of ``(campaign_id, uid, click_date, issue_id)`` candidates from two streams."""
-    pairs = capture_issues(issue, campaign, rules)
+    pairs = small_side(capture_issues(issue, campaign, rules))
     # Watermarks need zoned timestamps; the cast shifts both sides alike, so bounds are unchanged.
     s = (sends.filter(F.col("clicked") == 1)
          .withColumn("sent_ts", F.col("sent_at").cast("timestamp"))
          .withWatermark("sent_ts", f"{late_days} days")
-         .join(F.broadcast(pairs), "issue_id")
+         .join(pairs, "issue_id")
          .filter(F.col("send_date").between(F.col("list_build_start"), F.col("end_date")))
          .select(F.col("issue_id").alias("s_issue"), F.col("uid").alias("s_uid"),
                  F.col("click_date").alias("s_click_date"), "sent_ts", "campaign_id"))
