@@ -100,6 +100,13 @@ class ScoredBuild:
     keep_one_in: int = 10
     lower_kept_treatment: str = "Lower_Deciles_Mailed"
     lower_held_treatment: str = "Lower_Deciles_HeldOut"
+    # Alternative readings, for reproducing mailings built the older way: eligibility tested on a
+    # member's rows in any campaign; the single-product tag written only as 1, so the not-single
+    # hold-out finds nobody; the lower tiles ranked again after the top tiles are treated (about
+    # 36% of the pool sampled instead of 60%).
+    literal_eligibility: bool = False
+    literal_single_tag: bool = False
+    literal_second_ranking: bool = False
 
 
 @dataclass(frozen=True)

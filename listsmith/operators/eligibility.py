@@ -42,6 +42,13 @@ def flag_mailable(aud: DataFrame, rules: Eligibility = Eligibility()) -> DataFra
     return aud.withColumn("can_mail", F.when(passes_eligibility(rules), F.lit(1)).otherwise(F.col("can_mail")))
 
 
+def flag_mailable_any_campaign(aud: DataFrame, audience: DataFrame, rules: Eligibility = Eligibility()) -> DataFrame:
+    """``can_mail`` set to 1 for members with a passing row in any campaign (the unscoped reading)."""
+    clean = audience.filter(passes_eligibility(rules)).select("uid").distinct().withColumn("_clean", F.lit(True))
+    return (aud.join(clean, "uid", "left")
+            .withColumn("can_mail", F.when(F.col("_clean"), F.lit(1)).otherwise(F.col("can_mail"))).drop("_clean"))
+
+
 def reset_attributes(aud: DataFrame) -> DataFrame:
     """Clear the attribute map to an empty map; suppressions and treatments stay."""
     return aud.withColumn("attributes", maps.empty_map())

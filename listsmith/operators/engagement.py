@@ -60,6 +60,11 @@ def series_send_counts(email_send: DataFrame, issue: DataFrame, series_token: st
             .groupBy("uid").agg(F.count_distinct("issue_name").alias("send_count")))
 
 
+def all_recipients(email_send: DataFrame) -> DataFrame:
+    """Distinct members sent any issue at all."""
+    return email_send.select("uid").distinct()
+
+
 def series_recipients(email_send: DataFrame, issue: DataFrame, series_token: str) -> DataFrame:
     """Distinct members sent any issue of the series."""
     ids = series_issues(issue, series_token).select("issue_id")

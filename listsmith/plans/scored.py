@@ -20,8 +20,8 @@ from listsmith.operators import holdouts as ho
 from listsmith.operators import offers as of
 from listsmith.operators import ownership as ow
 from listsmith.operators import scoring as sc
-from listsmith.operators.eligibility import (campaign_audience, flag_mailable, mailable, reset_attributes, tag,
-                                             write_attributes)
+from listsmith.operators.eligibility import (campaign_audience, flag_mailable, flag_mailable_any_campaign, mailable,
+                                             reset_attributes, tag, write_attributes)
 from listsmith.session import checkpoint_dir
 from listsmith.sources.tables import Tables
 
@@ -30,13 +30,16 @@ OUTPUT = ["campaign_id", "uid", "can_mail", "treatment", "offer", "interaction_i
 
 def eligible_state(t: Tables, cfg: ScoredBuild) -> DataFrame:
     aud = campaign_audience(t.audience, cfg.campaign_id)
+    if cfg.literal_eligibility:
+        return reset_attributes(flag_mailable_any_campaign(aud, t.audience, cfg.eligibility))
     return reset_attributes(flag_mailable(aud, cfg.eligibility))
 
 
 def single_state(t: Tables, cfg: ScoredBuild) -> DataFrame:
     """Eligibility, reset, the single-product tag and its hold-out."""
     catalog = ow.active_catalog(t.product, cfg.as_of, cfg.catalog)
-    aud = tag(eligible_state(t, cfg), ow.single_product_tags(t.subscription, catalog), {"single_product": 0},
+    fill = None if cfg.literal_single_tag else 0
+    aud = tag(eligible_state(t, cfg), ow.single_product_tags(t.subscription, catalog), {"single_product": fill},
               {"single_product": "Single_Product"})
     return ho.suppress_not_single(aud)
 
@@ -69,8 +72,14 @@ def score_pool(aud: DataFrame, best: DataFrame) -> DataFrame:
 
 def tile_state(aud: DataFrame, best: DataFrame, cfg: ScoredBuild) -> DataFrame:
     """Top tiles treated, a random one in ``keep_one_in`` of the lower tiles mailed, the rest held out."""
-    tiled, _ = sc.score_tiles(score_pool(aud, best), cfg.tiles)
-    lower = sc.sample_lower_tiles(tiled, cfg.seed, cfg.top_tiles + 1, cfg.keep_one_in,
+    pool = score_pool(aud, best)
+    tiled, _ = sc.score_tiles(pool, cfg.tiles)
+    lower_pool = tiled
+    if cfg.literal_second_ranking:
+        # Rank the members left after the top tiles again, and sample only its lower tiles.
+        rest = pool.join(tiled.filter(F.col("tile") <= cfg.top_tiles).select("uid"), "uid", "left_anti")
+        lower_pool, _ = sc.score_tiles(rest, cfg.tiles)
+    lower = sc.sample_lower_tiles(lower_pool, cfg.seed, cfg.top_tiles + 1, cfg.keep_one_in,
                                   cfg.lower_kept_treatment, cfg.lower_held_treatment)
     joined = (aud.join(tiled.select("uid", "tile"), "uid", "left").join(lower, "uid", "left"))
     top = F.coalesce(F.col("tile") <= cfg.top_tiles, F.lit(False))

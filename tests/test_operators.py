@@ -167,3 +167,35 @@ def test_written_lists_read_back_equal(spark, tmp_path):
     ex.write_lists(lists, path)
     back = spark.read.option("header", True).schema("external_id string, list_id int").csv(path)
     assert sorted(back.collect()) == sorted(lists.collect())
+
+
+def _scored_state(spark, n):
+    aud = frame(spark, "audience", [audience_row(u, can_mail=1) for u in range(n)])
+    best = spark.createDataFrame([(u, (u * 7919 % 1000) / 1000.0, u + 1) for u in range(n)],
+                                 "uid long, value double, score_id long")
+    return aud, best
+
+
+def test_lower_tiles_sampled_once_or_literally_twice(spark):
+    from listsmith.config import ScoredBuild
+    from listsmith.plans import scored
+
+    aud, best = _scored_state(spark, 1000)
+    for literal, mailed_lower, untreated in ((False, 60, 0), (True, 36, 240)):
+        cfg = ScoredBuild(literal_second_ranking=literal)
+        rows = of.close_untreated(scored.tile_state(aud, best, cfg)).collect()
+        assert sum(r.treatment == cfg.top_treatment for r in rows) == 400
+        assert sum(r.treatment == cfg.lower_kept_treatment for r in rows) == mailed_lower
+        assert sum(r.treatment is None for r in rows) == untreated
+        assert all(r.can_mail == 0 for r in rows if r.treatment in (None, cfg.lower_held_treatment))
+
+
+def test_literal_single_tag_holds_out_nobody(spark):
+    from listsmith.operators.eligibility import tag
+
+    aud = frame(spark, "audience", [audience_row(1, can_mail=1), audience_row(2, can_mail=1)])
+    singles = spark.createDataFrame([(1, 1)], "uid long, single_product int")
+    literal = ho.suppress_not_single(tag(aud, singles, {"single_product": None}))
+    intended = ho.suppress_not_single(tag(aud, singles, {"single_product": 0}))
+    assert sorted(r.can_mail for r in literal.collect()) == [1, 1]
+    assert {r.uid: r.can_mail for r in intended.collect()} == {1: 1, 2: 0}
