@@ -543,3 +543,10 @@ def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     members = t.audience.select("uid").distinct()
     return pr.click_propensity_scores(members, t.email_send, t.link_click, t.web_visit, t.subscription,
                                       pr.PropensitySettings(as_of=AS_OF))
+
+
+def tiered_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the built tiered audience: members, mailable, each hold-out reason and treatment."""
+    from listsmith.plans.runs import step_report
+
+    return step_report(tb.build_tiered_audience(_t(spark, data_dir), TIERED))

@@ -25,17 +25,20 @@ def email_funnel(email_send: DataFrame, issue: DataFrame) -> DataFrame:
             .select("issue_id", "send_date", "issue_name", "recipients", "openers", "clickers"))
 
 
-def approx_issue_reach(email_send: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct recipients, openers and clickers per issue.
+def approx_issue_reach(email_send: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimates of distinct recipients, openers and clickers per issue.
 
+    DataSketches HLL keeps an exact list of hashes while a group is small and
+    switches to registers as it grows (about 0.8% error at ``lg_config_k`` 14).
     Sketches merge map-side, so a hot issue costs one sketch per partition.
     """
+    def estimate(col):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
     return (email_send.groupBy("issue_id")
-            .agg(F.approx_count_distinct("uid", relative_error).cast("double").alias("approx_recipients"),
-                 F.approx_count_distinct(F.when(F.col("opened") == 1, F.col("uid")), relative_error)
-                 .cast("double").alias("approx_openers"),
-                 F.approx_count_distinct(F.when(F.col("clicked") >= 1, F.col("uid")), relative_error)
-                 .cast("double").alias("approx_clickers")))
+            .agg(estimate(F.col("uid")).alias("approx_recipients"),
+                 estimate(F.when(F.col("opened") == 1, F.col("uid"))).alias("approx_openers"),
+                 estimate(F.when(F.col("clicked") >= 1, F.col("uid"))).alias("approx_clickers")))
 
 
 def approx_quantiles(values: DataFrame, column: str, qs: Sequence[float], accuracy: int = 10000) -> DataFrame:
