@@ -58,6 +58,7 @@ def start_capture_stream(spark: SparkSession, sends_path: str, clicks_path: str,
                          issue: DataFrame, table_path: str, checkpoint_path: str, files_per_trigger: int = 1,
                          available_now: bool = True, **options) -> StreamingQuery:
     """Start the stream; captures land in the keyed log at ``table_path``."""
+    keyed_log.use_rocksdb_state(spark)
     sends = (spark.readStream.schema(schema_of("email_send")).option("maxFilesPerTrigger", files_per_trigger)
              .parquet(sends_path))
     clicks = (spark.readStream.schema(schema_of("link_click")).option("maxFilesPerTrigger", files_per_trigger)

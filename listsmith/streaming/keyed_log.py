@@ -11,10 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, changelog checkpoints).
+
+    Join and aggregation state grows with members and open campaigns; the default
+    store keeps it all on the JVM heap.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows; rerunning the same batch id replaces them."""
     rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
@@ -41,4 +54,8 @@ def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str], ta
     latest_per_key(read_log(spark, path, schema), keys).write.mode("overwrite").parquet(target)
 
 
-__all__ = ["write_batch", "read_log", "latest_per_key", "least_per_key", "compact", "Window"]
+def compact_least(spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str],
+                  target: str) -> None:
+    """Write the least version of every key (by the ``order`` columns) to ``target`` as one snapshot."""
+    best = least_per_key(read_log(spark, path, schema), keys, F.struct(*order))
+    best.select(*keys, *[F.col(f"_least.{c}").alias(c) for c in order]).write.mode("overwrite").parquet(target)

@@ -34,6 +34,7 @@ def member_totals(lines: DataFrame, late_days: int = 60) -> DataFrame:
 def start_sales_stream(spark: SparkSession, lines_path: str, table_path: str, checkpoint_path: str,
                        files_per_trigger: int = 1, available_now: bool = True, late_days: int = 60
                        ) -> StreamingQuery:
+    keyed_log.use_rocksdb_state(spark)
     lines = (spark.readStream.schema(schema_of("order_line")).option("maxFilesPerTrigger", files_per_trigger)
              .parquet(lines_path))
 
