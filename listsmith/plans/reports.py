@@ -52,7 +52,7 @@ def email_order_attribution(campaign: DataFrame, issue: DataFrame, email_send: D
     orders = (order_line.join(key, "campaign_key", "left_semi")
               .groupBy(F.col("deliver_to_uid").alias("uid"), "source_code")
               .agg(F.sum("orders").cast("long").alias("orders"), F.sum("cash").cast("decimal(28,2)").alias("cash")))
-    return (sends.join(sources, "issue_id", "left").join(orders, ["uid", "source_code"], "left")
+    return (sends.join(small_side(sources), "issue_id", "left").join(orders, ["uid", "source_code"], "left")
             .select("send_date", "issue_id", "issue_name", "subject", "uid", "opened", "clicked", "source_code",
                     "orders", "cash"))
 
