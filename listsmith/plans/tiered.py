@@ -5,8 +5,9 @@ negative-feedback hold-out, recent clicks, visits and subscriptions, new-member
 hold-out, unengaged hold-out, tiers, default offers, test split, upgrade credit,
 credit rules, prior-buyer hold-out and the interaction stamp. Every fact table is
 reduced to one row per member before it meets the audience. The state is
-checkpointed once the features are joined, and every random ranking checkpoints
-its numbered pool, so lineage stays short and the expensive joins run once.
+checkpointed once the features are joined and again after the unengaged hold-out
+and the offers, so each random ranking reads a materialised state, lineage stays
+short and the expensive joins run once.
 """
 
 from __future__ import annotations
@@ -91,9 +92,7 @@ def build_tiered_state(t: Tables, cfg: TieredBuild = TieredBuild()) -> DataFrame
     """The built audience with every working column (tags, arm, credits, account and access data)."""
     checkpoint_dir(t.spark)
     aud = features_state(t, cfg).checkpoint(eager=True)
-    # Tiers and defaults are projections over the checkpointed features and the
-    # checkpointed hold-out ranks, so recomputing them for the split is cheap.
-    aud = tiers_state(t, aud, cfg)
+    aud = tiers_state(t, aud, cfg).checkpoint(eager=True)
     aud = of.ab_split(aud, cfg.seed, cfg.split_key)
     return credit_state(t, aud, cfg)
 
