@@ -1,5 +1,5 @@
 """Readers for the warehouse tables, with declared schemas."""
 
-from listsmith.sources.tables import SCHEMAS, Tables, read_table
+from listsmith.sources.tables import SCHEMAS, Tables, read_table, register_views
 
-__all__ = ["SCHEMAS", "Tables", "read_table"]
+__all__ = ["SCHEMAS", "Tables", "read_table", "register_views"]

@@ -97,3 +97,15 @@ class Tables:
     def once(self, name: str) -> DataFrame:
         """The table with exact repeats dropped."""
         return once(getattr(self, name), name)
+
+
+def register_views(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> list[str]:
+    """Register the tables as temporary views, for ad hoc ``spark.sql`` with bound parameters.
+
+    Example: ``spark.sql("SELECT count(*) FROM audience WHERE campaign_id = :c", args={"c": 2220})``.
+    """
+    registered = []
+    for name in names or tuple(SCHEMAS):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
