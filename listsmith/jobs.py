@@ -70,54 +70,64 @@ def _captures(t: Tables, campaign: DataFrame | None = None) -> DataFrame:
 # --- builds ----------------------------------------------------------------------------------
 
 def build_tiered_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the current campaign's tiered audience (rejects conflicting copies first)."""
     t = _t(spark, data_dir)
     snap.reject_conflicts(t.audience.filter(F.col("campaign_id") == TIERED.campaign_id))
     return tb.build_tiered_audience(t, TIERED)
 
 
 def build_scored_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the current campaign's scored audience (rejects conflicting copies first)."""
     t = _t(spark, data_dir)
     snap.reject_conflicts(t.audience.filter(F.col("campaign_id") == SCORED.campaign_id))
     return scb.build_scored_audience(t, SCORED)
 
 
 def merge_built_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audience table with the built tiered campaign's rows replaced, one row per key."""
     t = _t(spark, data_dir)
     return snap.merge_built_audience(t.audience, tb.build_tiered_state(t, TIERED), TIERED.campaign_id)
 
 
 def validate_audience_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the audience table needing quarantine, with the problem found."""
     return snap.validate_audience(_t(spark, data_dir).audience)
 
 
 # --- audience steps --------------------------------------------------------------------------
 
 def flag_mailable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mailability after the eligibility test; it never turns a 1 into 0."""
     return _flagged(_t(spark, data_dir)).select("campaign_id", "uid", "can_mail")
 
 
 def reset_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current campaign's rows with attribute maps cleared before a build."""
     t = _t(spark, data_dir)
     return _reset(campaign_audience(t.audience, TIERED.campaign_id)).select(
         "campaign_id", "uid", "attributes", "suppressions", "treatment", "offer")
 
 
 def reset_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A past campaign's rows with treatments cleared before a rebuild."""
     t = _t(spark, data_dir)
     return _reset_treatments(campaign_audience(t.audience, REPORT_CAMPAIGN)).select(
         "campaign_id", "uid", "treatment", "offer", "can_mail")
 
 
 def active_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand's subscription products on sale at the as-of date, less excluded ids."""
     return _catalog(_t(spark, data_dir)).select("product_id", "name", "product_level", "is_backend")
 
 
 def tag_single_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each member owns exactly one active product, a front-end non-bundle one."""
     t = _t(spark, data_dir)
     return _single(t, campaign_audience(t.audience, TIERED.campaign_id)).select("campaign_id", "uid", "single_product")
 
 
 def tag_multi_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each member owns two or more active front-end catalog products."""
     t = _t(spark, data_dir)
     aud = campaign_audience(t.audience, TIERED.campaign_id)
     return tag(aud, ow.multi_product_tags(t.subscription, _catalog(t)), {"multi_product": 0}).select(
@@ -125,12 +135,14 @@ def tag_multi_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppress_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out mailable former members under a named reason."""
     aud = _flagged(_t(spark, data_dir))
     former = F.lower(F.trim("member_status")) == "former"
     return suppress(aud, former, "Former_Status").select("campaign_id", "uid", "can_mail", "suppressions")
 
 
 def suppress_negative_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out mailable members who clicked negative-feedback links in two recent series."""
     t = _t(spark, data_dir)
     out = ho.suppress_negative_feedback(_flagged(t), tb.feedback_clickers(t, TIERED),
                                         treatment=TIERED.feedback_treatment)
@@ -138,6 +150,7 @@ def suppress_negative_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_recent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicked sends per member in the 90 days before the as-of date."""
     t = _t(spark, data_dir)
     tags = en.recent_click_counts(t.email_send, t.issue, AS_OF, TIERED.click_days)
     return tag(campaign_audience(t.audience, TIERED.campaign_id), tags, {"clicks_90": 0}).select(
@@ -145,6 +158,7 @@ def tag_recent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_recent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium-site page views per member in the 60 days before the as-of date."""
     t = _t(spark, data_dir)
     tags = en.recent_visit_counts(t.web_visit, TIERED.visit_prefix, AS_OF, TIERED.visit_days)
     return tag(campaign_audience(t.audience, TIERED.campaign_id), tags, {"visits_60": 0}).select(
@@ -152,6 +166,7 @@ def tag_recent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_recent_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each member started an active subscription in the last six months."""
     t = _t(spark, data_dir)
     tags = en.recent_subscription_flags(t.subscription, AS_OF, TIERED.recent_sub_months)
     return tag(campaign_audience(t.audience, TIERED.campaign_id), tags, {"recent_sub_6m": 0}).select(
@@ -164,10 +179,12 @@ def _new_members_state(t: Tables) -> DataFrame:
 
 
 def suppress_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out mailable single-product members who subscribed in the last 14 days."""
     return _new_members_state(_t(spark, data_dir)).select("campaign_id", "uid", "can_mail", "suppressions")
 
 
 def holdout_unengaged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a random tenth of the unengaged pool and hold out the rest."""
     t = _t(spark, data_dir)
     aud = tb.engagement_state(t, tb.ownership_state(t, _flagged(t), TIERED), TIERED)
     aud = ho.suppress_new_members_flagged(aud).checkpoint(eager=True)
@@ -182,6 +199,7 @@ def _tiers_state(t: Tables) -> DataFrame:
 
 
 def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment and offer of the highest tier product each mailable, untreated member owns."""
     return _tiers_state(_t(spark, data_dir)).select("campaign_id", "uid", "treatment", "offer")
 
 
@@ -191,28 +209,33 @@ def _defaults_state(t: Tables) -> DataFrame:
 
 
 def assign_default_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry offers for kept unengaged members and a no-subscription treatment for the rest."""
     return _defaults_state(_t(spark, data_dir)).select("campaign_id", "uid", "treatment", "offer",
                                                        "no_subscription")
 
 
 def ab_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact random test and control arms of the mailable members."""
     aud = _flagged(_t(spark, data_dir))
     return of.split_arms(aud, TIERED.seed, TIERED.split_key).select(
         F.lit(TIERED.campaign_id).cast("long").alias("campaign_id"), "uid", "arm")
 
 
 def prorated_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net paid per billed period, prorated to the days left after the cutoff."""
     t = _t(spark, data_dir)
     return cr.prorated_credit(t.subscription, t.once("billing_item"), AS_OF)
 
 
 def upgrade_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mailable member, prorated credit on the target bundle's components."""
     t = _t(spark, data_dir)
     out = cr.upgrade_credit(_flagged(t), tb.member_credits(t, TIERED))
     return out.filter(F.col("credits").isNotNull()).select("campaign_id", "uid", "credits")
 
 
 def apply_credit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit thresholds applied in order: hold-out and offer upgrades."""
     t = _t(spark, data_dir)
     aud = cr.upgrade_credit(_defaults_state(t), tb.member_credits(t, TIERED))
     out = cr.apply_credit_rules(aud, TIERED.supercredit_threshold, TIERED.level2_treatment, TIERED.level2_threshold,
@@ -222,6 +245,7 @@ def apply_credit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppress_prior_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out mailable top-tier members who bought in the earlier campaign."""
     t = _t(spark, data_dir)
     out = ho.suppress_prior_buyers(_tiers_state(t), ho.prior_buyers(t.order_line, TIERED.prior_buyer_campaign_key),
                                    TIERED.prior_buyer_treatment)
@@ -229,28 +253,33 @@ def suppress_prior_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mailing's interaction id on mailable, treated rows."""
     out = of.stamp_interaction(_flagged(_t(spark, data_dir)), TIERED.interaction_id)
     return out.select("campaign_id", "uid", "interaction_id")
 
 
 def suppress_not_single(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out members of the scored campaign who are not single-product owners."""
     t = _t(spark, data_dir)
     return ho.suppress_not_single(_single(t, _flagged(t))).select("campaign_id", "uid", "can_mail", "suppressions")
 
 
 def suppress_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out members who opted out of this mailing's interaction id."""
     t = _t(spark, data_dir)
     out = ho.suppress_opt_outs(_flagged(t), ho.opted_out_members(t.audience, SCORED.interaction_id))
     return out.select("campaign_id", "uid", "can_mail", "suppressions")
 
 
 def tag_send_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series issues already received by each mailable member, and a first/repeat label."""
     t = _t(spark, data_dir)
     out = scb.send_history_state(t, _flagged(t), SCORED)
     return out.filter(F.col("can_mail") == 1).select("campaign_id", "uid", "send_count", "send_label")
 
 
 def treat_by_send_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First- and second-mailing treatments from the series send history."""
     t = _t(spark, data_dir)
     out = of.treat_by_send_count(scb.send_history_state(t, _flagged(t), SCORED), SCORED.first_treatment,
                                  SCORED.second_treatment)
@@ -258,6 +287,7 @@ def treat_by_send_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score rows of the newest scoring run."""
     return sc.latest_scores(_t(spark, data_dir).once("model_score"))
 
 
@@ -272,12 +302,14 @@ def _tiled_pool(t: Tables) -> DataFrame:
 
 
 def target_top_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score tiles of the mailable, untreated, scored pool, the top four treated."""
     tiled = _tiled_pool(_t(spark, data_dir))
     treatment = F.when(F.col("tile") <= SCORED.top_tiles, F.lit(SCORED.top_treatment))
     return tiled.select("campaign_id", "uid", "value", "tile", treatment.alias("treatment"))
 
 
 def sample_lower_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random tenth of the lower score tiles mailed; the rest held out."""
     tiled = _tiled_pool(_t(spark, data_dir))
     lower = sc.sample_lower_tiles(tiled, SCORED.seed, SCORED.top_tiles + 1, SCORED.keep_one_in,
                                   SCORED.lower_kept_treatment, SCORED.lower_held_treatment)
@@ -287,6 +319,7 @@ def sample_lower_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's newest score and its id."""
     t = _t(spark, data_dir)
     aud = campaign_audience(t.audience, SCORED.campaign_id).select("campaign_id", "uid")
     latest = sc.latest_scores(t.once("model_score")).select("uid", "score_id", F.col("value").alias("score"))
@@ -294,26 +327,31 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_untreated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mailable rows without a treatment made unmailable."""
     out = of.close_untreated(_flagged(_t(spark, data_dir)))
     return out.select("campaign_id", "uid", "can_mail", "treatment")
 
 
 def suppress_product_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out mailable members whose access map shows they own the bundle."""
     out = ho.suppress_product_owners(_flagged(_t(spark, data_dir)), f"p{TIERED.bundle_id}")
     return out.select("campaign_id", "uid", "can_mail", "suppressions")
 
 
 def suppress_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and hold out mailable, unsuppressed rows without an offer."""
     out = ho.suppress_unscored(_flagged(_t(spark, data_dir)))
     return out.select("campaign_id", "uid", "can_mail", "treatment", "suppressions")
 
 
 def tier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier owners holding several active products, with their highest tier."""
     tiers = [tier.product_id for tier in TIERED.tiers]
     return ow.tier_overlap(_t(spark, data_dir).subscription, tiers)
 
 
 def counts_by_product_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active subscriptions of the campaign's members by mailability and product level."""
     t = _t(spark, data_dir)
     return ow.counts_by_product_level(_flagged(t), t.subscription, t.product)
 
@@ -342,27 +380,33 @@ def _built(t: Tables) -> DataFrame:
 
 
 def export_offer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External id and list id pairs of the built audience, one list per offer."""
     return ex.export_offer_lists(_built(_t(spark, data_dir)), OFFER_LISTS)
 
 
 def export_owner_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report-only list and the list of members who already own the offered product."""
     return ex.export_owner_lists(_built(_t(spark, data_dir)), "Offer_Report", 10985, OWNER_ACCESS, 10986)
 
 
 def export_member_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flag per mailable member naming offer and test arm."""
     return ex.export_member_flags(_built(_t(spark, data_dir)), "HK-HarvestDec24-", TIERED.split_key)
 
 
 def export_alternating_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every other mailable entry-offer member in uid order."""
     return ex.export_alternating_half(_built(_t(spark, data_dir)), TIERED.entry_offer)
 
 
 def export_buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account ids of members with net orders above zero in a campaign."""
     t = _t(spark, data_dir)
     return ex.export_buyer_accounts(t.order_line, t.audience, REPORT_CAMPAIGN_KEY)
 
 
 def ledger_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removal instructions for the previous mailing's recent adds; empty on rerun."""
     t = _t(spark, data_dir)
     return ex.ledger_removals(t.once("delivery_ledger"), SCORED.previous_interaction_id, AS_OF)
 
@@ -370,10 +414,12 @@ def ledger_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------------------------
 
 def first_click_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First click on a list-building email per campaign and member, published as a view."""
     return cap.publish_captures(_captures(_t(spark, data_dir)))
 
 
 def email_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-window sends crossed with clicked source codes and the member's orders under them."""
     t = _t(spark, data_dir)
     return rp.email_order_attribution(t.campaign, t.issue, t.email_send, t.link_click, t.order_line,
                                       REPORT_CAMPAIGN, "campaign_mail")
@@ -388,77 +434,91 @@ def _role_captures(t: Tables, roles: DataFrame) -> DataFrame:
 
 
 def comparison_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A campaign and its two comparison campaigns as role rows."""
     return _roles(_t(spark, data_dir))
 
 
 def capture_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of a campaign and its comparisons with profile, offer and capture."""
     t = _t(spark, data_dir)
     roles = _roles(t)
     return rp.capture_comparison(roles, t.audience, _role_captures(t, roles))
 
 
 def order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of a campaign and its comparisons with matching orders and a level label."""
     t = _t(spark, data_dir)
     roles = _roles(t)
     return rp.order_comparison(roles, t.audience, _role_captures(t, roles), t.order_line)
 
 
 def comparison_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative capture rate by day for a campaign and its comparisons."""
     t = _t(spark, data_dir)
     roles = _roles(t)
     return rp.comparison_capture_curve(roles, t.audience, _role_captures(t, roles))
 
 
 def capture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures of the past year's campaigns with treatment and offer."""
     t = _t(spark, data_dir)
     camps = rp.recent_campaigns(t.campaign, AS_OF, EXCLUDED_SERIES)
     return rp.capture_summary(_captures(t, camps), camps, t.audience)
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window-offer orders of the past year's campaigns with treatment and offer."""
     t = _t(spark, data_dir)
     return rp.order_summary(t.order_line, rp.recent_campaigns(t.campaign, AS_OF, EXCLUDED_SERIES), t.audience)
 
 
 def capture_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience size and captures per recent campaign, treatment and offer."""
     t = _t(spark, data_dir)
     camps = rp.recent_campaigns(t.campaign, AS_OF, EXCLUDED_SERIES)
     return rp.capture_rate_by_treatment(camps, t.audience, _captures(t, camps))
 
 
 def live_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-tax payment cash per invoice item since the current campaign's start."""
     t = _t(spark, data_dir)
     return rp.live_campaign_sales(t.order_line, t.once("billing_item"), t.subscription, t.audience,
                                   TIERED.campaign_id, date(2024, 12, 7))
 
 
 def cohort_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and cash by product for a test-arm cohort mailed the entry offer."""
     t = _t(spark, data_dir)
     cohort = rp.attribute_cohort(t.audience, REPORT_CAMPAIGN, "Arm", "Test")
     return rp.cohort_sales(t.audience, t.order_line, REPORT_CAMPAIGN, REPORT_CAMPAIGN_KEY, "offer_entry", cohort)
 
 
 def last_product_of_lapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out members counted by the product of their latest-modified subscription."""
     t = _t(spark, data_dir)
     return rp.last_product_of_lapsed(t.audience, t.subscription, t.product, REPORT_CAMPAIGN,
                                      SCORED.lower_held_treatment)
 
 
 def capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures per campaign and day since list-build start, with running totals."""
     return rp.capture_curve(_captures(_t(spark, data_dir)))
 
 
 def sales_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net orders and cash per campaign and sales day, with running totals."""
     return rp.sales_curve(_t(spark, data_dir).order_line)
 
 
 def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mailed members, captures, buyers and cash per test arm of a past campaign."""
     t = _t(spark, data_dir)
     camps = t.campaign.filter(F.col("campaign_id") == REPORT_CAMPAIGN)
     return rp.ab_test_readout(t.audience, _captures(t, camps), t.order_line, REPORT_CAMPAIGN, REPORT_CAMPAIGN_KEY)
 
 
 def score_decile_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captures and buyers per score tile of a past campaign."""
     t = _t(spark, data_dir)
     camps = t.campaign.filter(F.col("campaign_id") == REPORT_CAMPAIGN)
     return rp.score_decile_response(t.audience, _best_scores(t), _captures(t, camps), t.order_line,
@@ -466,12 +526,14 @@ def score_decile_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, buyers, cash and buyer rate of kept and held-out unengaged groups."""
     t = _t(spark, data_dir)
     return rp.holdout_lift(t.audience, t.order_line, REPORT_CAMPAIGN, REPORT_CAMPAIGN_KEY,
                            TIERED.kept_treatment, TIERED.held_treatment)
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per campaign with its comparison campaigns."""
     t = _t(spark, data_dir)
     return rp.campaign_scorecard(t.campaign, t.audience, _captures(t), t.order_line)
 
@@ -483,53 +545,64 @@ def _rows(t: Tables, campaign_id: int) -> DataFrame:
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A campaign's rows and members by mailability, treatment and offer."""
     return au.segment_counts(_rows(_t(spark, data_dir), REPORT_CAMPAIGN))
 
 
 def recent_campaign_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamped members of the five latest campaigns of a series."""
     t = _t(spark, data_dir)
     return au.recent_campaign_sizes(t.campaign, t.audience, "Scout%", REPORT_CAMPAIGN, 5)
 
 
 def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mailed and unscored-mailed members per campaign of a series."""
     t = _t(spark, data_dir)
     return au.audience_trend(t.campaign, t.audience, EXCLUDED_SERIES, date(2024, 1, 1))
 
 
 def mailable_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputed eligibility (email validity included) by member status."""
     return au.mailable_by_status(_rows(_t(spark, data_dir), TIERED.campaign_id), Eligibility(as_of=AS_OF))
 
 
 def suppression_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmailable members under the first reason that holds."""
     rows = _rows(_t(spark, data_dir), REPORT_CAMPAIGN).dropDuplicates(["campaign_id", "uid"])
     return au.suppression_waterfall(rows, Eligibility(as_of=AS_OF), WATERFALL_KEYS)
 
 
 def untreated_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mailable, untreated members of a past campaign with their newest score."""
     t = _t(spark, data_dir)
     return au.untreated_audit(_rows(t, REPORT_CAMPAIGN), sc.latest_scores(t.once("model_score")))
 
 
 def never_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mailable members never sent an issue of the series."""
     t = _t(spark, data_dir)
     return au.never_sent(_flagged(t), en.series_recipients(t.email_send, t.issue, SCORED.series_token))
 
 
 def inspect_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of a past campaign in the control arm with the second-mailing treatment."""
     return au.inspect_members(_rows(_t(spark, data_dir), REPORT_CAMPAIGN), attribute=("Arm", "Control"),
                               treatment=SCORED.second_treatment)
 
 
 def email_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct recipients, openers and clickers per issue and send date."""
     t = _t(spark, data_dir)
     return er.email_funnel(t.email_send, t.issue)
 
 
 def approx_issue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of distinct recipients, openers and clickers per issue."""
     return er.approx_issue_reach(_t(spark, data_dir).email_send)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate decile cut points of the newest scoring run."""
     latest = sc.latest_scores(_t(spark, data_dir).once("model_score"))
     return er.approx_quantiles(latest, "value", [i / 10 for i in range(1, 10)])
 
