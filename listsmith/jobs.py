@@ -623,3 +623,23 @@ def tiered_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from listsmith.plans.runs import step_report
 
     return step_report(tb.build_tiered_audience(_t(spark, data_dir), TIERED))
+
+
+def order_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, buyers, net orders and cash per recent campaign, treatment and offer."""
+    t = _t(spark, data_dir)
+    return rp.order_rate_by_treatment(rp.recent_campaigns(t.campaign, AS_OF, EXCLUDED_SERIES), t.audience,
+                                      t.order_line)
+
+
+def capture_to_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: members, mailed, captured, and buyers with and without a capture."""
+    t = _t(spark, data_dir)
+    return rp.capture_to_order_funnel(t.campaign, t.audience, _captures(t), t.order_line)
+
+
+def send_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail pressure on the current audience: members by number of emails in the 30 days before the as-of date."""
+    t = _t(spark, data_dir)
+    members = campaign_audience(t.audience, TIERED.campaign_id)
+    return er.send_frequency(members, t.email_send, date(2024, 12, 7), AS_OF)

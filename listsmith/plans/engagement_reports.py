@@ -48,3 +48,17 @@ def approx_quantiles(values: DataFrame, column: str, qs: Sequence[float], accura
     qs_col = F.array(*[F.lit(float(q)) for q in qs])
     return cuts.select(F.explode(F.arrays_zip(qs_col.alias("q"), F.col("_cuts").alias("cut"))).alias("_z")) \
         .select(F.col("_z.q").alias("q"), F.col("_z.cut").alias("cut"))
+
+
+def send_frequency(members: DataFrame, email_send: DataFrame, since, until) -> DataFrame:
+    """How many members received how many emails in ``[since, until)``: ``sends, members``.
+
+    Sends are counted once per distinct send row; members with none count under 0.
+    A measure of mail pressure on an audience.
+    """
+    per_member = (email_send.filter((F.col("sent_at") >= F.lit(since).cast("timestamp_ntz"))
+                                    & (F.col("sent_at") < F.lit(until).cast("timestamp_ntz")))
+                  .distinct().groupBy("uid").agg(F.count(F.lit(1)).alias("sends")))
+    return (members.select("uid").distinct().join(per_member, "uid", "left")
+            .groupBy(F.coalesce(F.col("sends"), F.lit(0)).cast("long").alias("sends"))
+            .agg(F.count(F.lit(1)).alias("members")))

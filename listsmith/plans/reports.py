@@ -310,3 +310,42 @@ def campaign_scorecard(campaign: DataFrame, audience: DataFrame, captures: DataF
     zero["cash"] = F.coalesce(F.col("cash"), F.lit(0)).cast("decimal(28,2)")
     return rows.withColumns(zero).select("campaign_id", "campaign_key", "comparison_id_1", "comparison_id_2",
                                          "audience", "mailed", "captures", "orders", "cash", "buyers")
+
+
+def order_rate_by_treatment(campaigns: DataFrame, audience: DataFrame, order_line: DataFrame) -> DataFrame:
+    """Members, buyers, net orders and cash per campaign, treatment and offer.
+
+    Orders count when credited to the member's campaign; members without orders
+    count as non-buyers. The order counterpart of capture rates.
+    """
+    aud = (audience_once(audience).join(campaigns.select("campaign_id", "campaign_key"), "campaign_id")
+           .select("campaign_id", "campaign_key", "uid", "treatment", "offer"))
+    per_member = (order_line.join(campaigns.select("campaign_key"), "campaign_key", "left_semi")
+                  .groupBy("campaign_key", F.col("deliver_to_uid").alias("uid"))
+                  .agg(F.sum("orders").cast("long").alias("_orders"), F.sum("cash").alias("_cash"),
+                       F.max((F.col("orders") > 0).cast("int")).alias("_bought")))
+    rows = aud.join(per_member, ["campaign_key", "uid"], "left")
+    return (rows.groupBy("campaign_id", "treatment", "offer")
+            .agg(F.count(F.lit(1)).alias("members"), F.count(F.when(F.col("_bought") == 1, 1)).alias("buyers"),
+                 F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("orders"),
+                 F.coalesce(F.sum("_cash"), F.lit(0)).cast("decimal(28,2)").alias("cash")))
+
+
+def capture_to_order_funnel(campaign: DataFrame, audience: DataFrame, captures: DataFrame,
+                            order_line: DataFrame) -> DataFrame:
+    """Per campaign: members, mailed, captured, captured buyers and buyers without a capture."""
+    aud = audience_once(audience).select("campaign_id", "uid", "can_mail")
+    caps = captures.select("campaign_id", "uid", F.lit(1).alias("_cap"))
+    buyers = (order_line.filter((F.col("orders") > 0) & F.col("campaign_key").isNotNull())
+              .select("campaign_key", F.col("deliver_to_uid").alias("uid")).distinct()
+              .join(campaign.select("campaign_key", "campaign_id"), "campaign_key")
+              .select("campaign_id", "uid", F.lit(1).alias("_buy")))
+    rows = aud.join(caps, KEY, "left").join(buyers, KEY, "left")
+    counts = rows.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("members"), F.count(F.when(F.col("can_mail") == 1, 1)).alias("mailed"),
+        F.count("_cap").alias("captured"),
+        F.count(F.when((F.col("_cap") == 1) & (F.col("_buy") == 1), 1)).alias("captured_buyers"),
+        F.count(F.when(F.col("_cap").isNull() & (F.col("_buy") == 1), 1)).alias("uncaptured_buyers"))
+    zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+            for c in ("members", "mailed", "captured", "captured_buyers", "uncaptured_buyers")}
+    return (campaign.select("campaign_id", "campaign_key").join(counts, "campaign_id", "left").withColumns(zero))

@@ -490,6 +490,34 @@ VALIDATE_AUDIENCE_SNAPSHOT_SQL = f"""WITH k AS (
     UNION ALL SELECT campaign_id, uid, 'null_last_engaged' FROM k WHERE null_last_engaged
     UNION ALL SELECT campaign_id, uid, 'bad_can_mail' FROM k WHERE bad_can_mail"""
 
+ORDER_RATE_BY_TREATMENT_SQL = f"""WITH a AS (SELECT a.campaign_id, c.campaign_key, a.uid, a.treatment, a.offer
+      FROM {_AUD_ALL} a JOIN {_RECENT} c USING (campaign_id)),
+    o AS (SELECT campaign_key, deliver_to_uid AS uid, sum(orders) AS orders, sum(cash) AS cash,
+                 max(CASE WHEN orders > 0 THEN 1 ELSE 0 END) AS bought
+          FROM order_line GROUP BY ALL)
+    SELECT a.campaign_id, a.treatment, a.offer, count(*) AS members, count(*) FILTER (WHERE o.bought = 1) AS buyers,
+      COALESCE(sum(o.orders), 0) AS orders, COALESCE(sum(o.cash), 0)::DECIMAL(28, 2) AS cash
+    FROM a LEFT JOIN o ON o.campaign_key = a.campaign_key AND o.uid = a.uid GROUP BY ALL"""
+
+CAPTURE_TO_ORDER_FUNNEL_SQL = f"""WITH b AS (SELECT DISTINCT c.campaign_id, o.deliver_to_uid AS uid FROM order_line o
+      JOIN campaign c ON c.campaign_key = o.campaign_key WHERE o.orders > 0),
+    k AS (SELECT campaign_id, uid FROM {_CAPTURES})
+    SELECT c.campaign_id, c.campaign_key, count(a.uid) AS members,
+      count(a.uid) FILTER (WHERE a.can_mail = 1) AS mailed,
+      count(a.uid) FILTER (WHERE k.uid IS NOT NULL) AS captured,
+      count(a.uid) FILTER (WHERE k.uid IS NOT NULL AND b.uid IS NOT NULL) AS captured_buyers,
+      count(a.uid) FILTER (WHERE k.uid IS NULL AND b.uid IS NOT NULL) AS uncaptured_buyers
+    FROM campaign c LEFT JOIN {_AUD_ALL} a USING (campaign_id)
+    LEFT JOIN k ON k.campaign_id = a.campaign_id AND k.uid = a.uid
+    LEFT JOIN b ON b.campaign_id = a.campaign_id AND b.uid = a.uid GROUP BY ALL"""
+
+SEND_FREQUENCY_SQL = f"""SELECT COALESCE(s.n, 0) AS sends, count(*) AS members
+    FROM (SELECT DISTINCT uid FROM {_AUD.format(c=2220)}) a
+    LEFT JOIN (SELECT uid, count(*) AS n FROM (SELECT DISTINCT * FROM email_send
+               WHERE sent_at >= TIMESTAMP '2024-12-07 00:00:00' AND sent_at < TIMESTAMP '2025-01-06 00:00:00')
+               GROUP BY uid) s USING (uid)
+    GROUP BY 1"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value for name, value in dict(globals()).items()
