@@ -11,8 +11,9 @@ DEFAULT_MAX_ROWS = 1_000_000
 def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
-    Used for sides derived from dimension tables (issues, campaigns, products) that
-    meet a large fact on a hot key, such as the weekly digest's issue id. Counting at
+    Used for sides derived from dimension tables whose size Spark cannot estimate
+    well (a join of issues with campaigns is estimated as the product of both) and
+    that meet a large fact on a hot key, such as the weekly digest's issue id. Counting at
     most ``max_rows + 1`` rows of a dimension is cheap; beyond the bound the join is
     left to a shuffle, where adaptive execution splits skewed partitions.
     """

@@ -2,7 +2,9 @@
 
 Each feature is filtered to its time window first and aggregated to one row per
 member, partially on the map side, so a member who received far more email than
-the median does not land in one task.
+the median does not land in one task. Issue filters are small dimension scans that
+Spark broadcasts by their file size, so the weekly digest's hot issue id never
+forms a shuffle partition.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listsmith.functions.joins import small_side
 from listsmith.functions.names import series_of_issue, starts_with_ci
 
 
@@ -23,7 +24,7 @@ def days_before(as_of: date, days: int):
 def recent_click_counts(email_send: DataFrame, issue: DataFrame, as_of: date, days: int = 90) -> DataFrame:
     """``uid, clicks_90``: distinct clicked sends since ``as_of - days`` on known issues."""
     sends = (email_send.filter((F.col("clicked") >= 1) & (F.col("sent_at") >= days_before(as_of, days)))
-             .join(small_side(issue.select("issue_id")), "issue_id", "left_semi")
+             .join(issue.select("issue_id"), "issue_id", "left_semi")
              .distinct())
     return sends.groupBy("uid").agg(F.count(F.lit(1)).alias("clicks_90"))
 
@@ -56,7 +57,7 @@ def series_issues(issue: DataFrame, series_token: str) -> DataFrame:
 def series_send_counts(email_send: DataFrame, issue: DataFrame, series_token: str) -> DataFrame:
     """``uid, send_count``: distinct issue names of the series the member was sent."""
     names = series_issues(issue, series_token).select("issue_id", "issue_name")
-    return (email_send.select("uid", "issue_id").join(small_side(names), "issue_id")
+    return (email_send.select("uid", "issue_id").join(names, "issue_id")
             .groupBy("uid").agg(F.count_distinct("issue_name").alias("send_count")))
 
 
@@ -68,5 +69,4 @@ def all_recipients(email_send: DataFrame) -> DataFrame:
 def series_recipients(email_send: DataFrame, issue: DataFrame, series_token: str) -> DataFrame:
     """Distinct members sent any issue of the series."""
     ids = series_issues(issue, series_token).select("issue_id")
-    return (email_send.select("uid", "issue_id").join(small_side(ids), "issue_id", "left_semi")
-            .select("uid").distinct())
+    return email_send.select("uid", "issue_id").join(ids, "issue_id", "left_semi").select("uid").distinct()
