@@ -81,3 +81,17 @@ def test_exports_follow_the_built_audience(spark, sf):
         if r.can_mail == 1:
             arm = (r.attributes or {}).get("Arm")
             assert flags[r.uid] == "HK-HarvestDec24-" + r.offer + (f"-{arm}" if arm else "")
+
+
+def test_built_lists_written_and_read_back_equal(spark, sf, tmp_path):
+    from listsmith.plans import exports
+
+    t = Tables(spark, sf)
+    built = tiered.build_tiered_state(t).checkpoint(eager=True)
+    lists = exports.export_offer_lists(built, jobs.OFFER_LISTS).checkpoint(eager=True)
+    path = str(tmp_path / "offer_lists")
+    exports.write_lists(lists, path)
+    back = spark.read.option("header", True).schema("external_id string, list_id int").csv(path)
+    assert sorted(back.collect()) == sorted(lists.collect())
+    folders = {p.name for p in (tmp_path / "offer_lists").iterdir() if p.name.startswith("list_id=")}
+    assert folders == {f"list_id={r.list_id}" for r in lists.select("list_id").distinct().collect()}
