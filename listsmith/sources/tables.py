@@ -98,6 +98,12 @@ class Tables:
         """The table with exact repeats dropped."""
         return once(getattr(self, name), name)
 
+    def replace(self, name: str, df: DataFrame) -> "Tables":
+        """The same tables with ``name`` served by ``df`` (for example a validated audience)."""
+        other = Tables(self.spark, self.data_dir)
+        other._cache = {**self._cache, name: df}
+        return other
+
 
 def register_views(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> list[str]:
     """Register the tables as temporary views, for ad hoc ``spark.sql`` with bound parameters.
