@@ -85,3 +85,8 @@ def read_captures(spark: SparkSession, table_path: str, campaign: DataFrame, iss
 
 
 __all__ = ["capture_matches", "start_capture_stream", "read_captures", "qualifying_clicks"]
+
+
+def compact_captures(spark: SparkSession, table_path: str) -> int | None:
+    """Fold the capture log into a snapshot of the least click per campaign and member."""
+    return keyed_log.compact(spark, table_path, LOG_SCHEMA, ["campaign_id", "uid"], least_by=["click_date", "issue_id"])

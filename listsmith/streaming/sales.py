@@ -54,3 +54,8 @@ def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
             .agg(F.sum("orders").cast("long").alias("orders"), F.sum("cash").cast("decimal(28,2)").alias("cash"),
                  F.sum("lines").cast("long").alias("lines"),
                  F.count(F.when(F.col("bought") == 1, 1)).alias("buyers")))
+
+
+def compact_sales(spark: SparkSession, table_path: str) -> int | None:
+    """Fold the sales log into a snapshot of the newest totals per campaign and member."""
+    return keyed_log.compact(spark, table_path, LOG_SCHEMA, ["campaign_key", "uid"])
