@@ -66,3 +66,22 @@ def test_build_tags_equal_engagement_table(spark, data_root, tables):
     state = tiered.build_tiered_state(tables, TieredBuild()).select(*cols)
     table = jobs.engagement_feature_table(spark, f"{data_root}/sf0.01").select(*cols)
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_builds_do_not_depend_on_partitioning(spark, tables):
+    def snapshot_rows():
+        tiered_rows = {(r.uid, r.can_mail, r.treatment, r.offer, (r.attributes or {}).get("Arm"))
+                       for r in tiered.build_tiered_audience(tables, TieredBuild()).collect()}
+        scored_rows = {(r.uid, r.can_mail, r.treatment) for r in scored.build_scored_audience(tables, ScoredBuild())
+                       .collect()}
+        return tiered_rows, scored_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = snapshot_rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = snapshot_rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
