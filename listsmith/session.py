@@ -13,6 +13,7 @@ def build_session(app_name: str = "listsmith", master: str | None = None,
     session zone is pinned to UTC. Adaptive execution coalesces small shuffle
     partitions, converts joins to broadcast when a side proves small at run time
     and splits skewed join partitions (some members receive many more emails).
+    Checkpoint files a run writes are removed by Spark once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +25,7 @@ def build_session(app_name: str = "listsmith", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
