@@ -231,7 +231,7 @@ def upgrade_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mailable member, prorated credit on the target bundle's components."""
     t = _t(spark, data_dir)
     out = cr.upgrade_credit(_flagged(t), tb.member_credits(t, TIERED))
-    return out.filter(F.col("credits").isNotNull()).select("campaign_id", "uid", "credits")
+    return out.filter(F.col("credit_rows") > 0).select("campaign_id", "uid", "credits")
 
 
 def apply_credit_rules(spark: SparkSession, data_dir: str) -> DataFrame:

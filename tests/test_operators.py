@@ -199,3 +199,14 @@ def test_literal_single_tag_holds_out_nobody(spark):
     intended = ho.suppress_not_single(tag(aud, singles, {"single_product": 0}))
     assert sorted(r.can_mail for r in literal.collect()) == [1, 1]
     assert {r.uid: r.can_mail for r in intended.collect()} == {1: 1, 2: 0}
+
+
+def test_member_with_only_null_credit_keeps_a_row(spark):
+    credits = spark.createDataFrame([(1, 1001, None), (2, 1001, Decimal("5.00")), (2, 1002, None), (3, 1003, Decimal("1.00"))],
+                                    "uid long, product_id long, credit decimal(28,2)")
+    components = spark.createDataFrame([(1001,), (1002,)], "product_id long")
+    got = {r.uid: (r.credits, r.credit_rows) for r in cr.member_credits(credits, components).collect()}
+    assert got == {1: (None, 1), 2: (Decimal("5.00"), 2)}
+    aud = frame(spark, "audience", [audience_row(1, can_mail=1), audience_row(2, can_mail=0), audience_row(4, can_mail=1)])
+    out = {r.uid: (r.credits, r.credit_rows) for r in cr.upgrade_credit(aud, cr.member_credits(credits, components)).collect()}
+    assert out == {1: (None, 1), 2: (None, None), 4: (None, None)}
