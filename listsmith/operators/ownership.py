@@ -53,18 +53,6 @@ def multi_product_tags(subscription: DataFrame, catalog: DataFrame) -> DataFrame
             .select("uid", F.lit(1).alias("multi_product")))
 
 
-def active_product_counts(subscription: DataFrame) -> DataFrame:
-    """``uid, active_products``: distinct product ids among active subscriptions."""
-    return (active_subscriptions(subscription).groupBy("uid")
-            .agg(F.count_distinct("product_id").alias("active_products")))
-
-
-def top_tiers(subscription: DataFrame, tier_products: Sequence[int]) -> DataFrame:
-    """``uid, top_tier``: the highest tier product (ids ordered by tier) owned actively."""
-    return (active_subscriptions(subscription).filter(F.col("product_id").isin(list(tier_products)))
-            .groupBy("uid").agg(F.max("product_id").alias("top_tier")))
-
-
 def tier_overlap(subscription: DataFrame, tier_products: Sequence[int]) -> DataFrame:
     """Tier owners holding two or more distinct active products, with their highest tier."""
     active = active_subscriptions(subscription)
