@@ -19,3 +19,20 @@ def test_held_out_accuracy_and_coverage(spark, data_root):
                         F.min("value").alias("lo"), F.max("value").alias("hi")).first()
     assert counts.n == counts.u == members.count()
     assert 0.0 <= counts.lo <= counts.hi <= 1.0
+
+
+def test_scored_build_runs_on_model_scores(spark, data_root):
+    from listsmith.config import ScoredBuild
+    from listsmith.plans import scored
+
+    t = Tables(spark, f"{data_root}/sf0.01")
+    members = t.audience.select("uid").distinct()
+    scores = pr.click_propensity_scores(members, t.email_send, t.link_click, t.web_visit, t.subscription,
+                                        pr.PropensitySettings()).checkpoint(eager=True)
+    cfg = ScoredBuild()
+    rows = scored.build_scored_audience(t.replace("model_score", scores), cfg).collect()
+    assert len(rows) == len({r.uid for r in rows})
+    assert all(r.treatment is not None for r in rows if r.can_mail == 1)
+    top = sum(r.treatment == cfg.top_treatment for r in rows)
+    lower = [r for r in rows if r.treatment in (cfg.lower_kept_treatment, cfg.lower_held_treatment)]
+    assert top > 0 and sum(r.treatment == cfg.lower_kept_treatment for r in lower) == len(lower) // 10
