@@ -22,7 +22,10 @@ from listsmith.operators.eligibility import campaign_audience
 KEY = ["campaign_id", "uid"]
 
 
-def audience_once(audience: DataFrame) -> DataFrame:
+def audience_once(audience: DataFrame, campaigns: DataFrame | None = None) -> DataFrame:
+    """One row per campaign and member; restricted to ``campaigns`` first, so only their rows shuffle."""
+    if campaigns is not None:
+        audience = audience.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
     return audience.dropDuplicates(KEY)
 
 
@@ -71,8 +74,8 @@ def comparison_campaigns(campaign: DataFrame, campaign_id: int) -> DataFrame:
 
 def role_members(roles: DataFrame, audience: DataFrame) -> DataFrame:
     """Each role campaign's audience, one row per member and role."""
-    return audience_once(audience).join(F.broadcast(roles.select("role", "campaign_id", "campaign_key")),
-                                        "campaign_id")
+    small = F.broadcast(roles.select("role", "campaign_id", "campaign_key"))
+    return audience_once(audience, small).join(small, "campaign_id")
 
 
 def capture_comparison(roles: DataFrame, audience: DataFrame, captures: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ def recent_campaigns(campaign: DataFrame, as_of: date, excluded_series: str, mon
 
 def capture_summary(captures: DataFrame, campaigns: DataFrame, audience: DataFrame) -> DataFrame:
     """Capture rows of the given campaigns with the member's stored treatment and offer."""
-    aud = audience_once(audience).select("campaign_id", "uid", "treatment", "offer")
+    aud = audience_once(audience, campaigns).select("campaign_id", "uid", "treatment", "offer")
     return (captures.join(campaigns.select("campaign_id"), "campaign_id", "left_semi").join(aud, KEY)
             .select("campaign_id", "campaign_key", "issue_id", "uid", "capture_date", "days_since_lb_start",
                     "treatment", "offer"))
@@ -122,7 +125,7 @@ def capture_summary(captures: DataFrame, campaigns: DataFrame, audience: DataFra
 def order_summary(order_line: DataFrame, campaigns: DataFrame, audience: DataFrame,
                   description_marker: str = "window") -> DataFrame:
     """Orders of the given campaigns whose description mentions the marker, with treatment and offer."""
-    aud = audience_once(audience).select("campaign_id", "uid", "treatment", "offer")
+    aud = audience_once(audience, campaigns).select("campaign_id", "uid", "treatment", "offer")
     return (order_line.filter(contains_ci("description", description_marker))
             .join(campaigns.select("campaign_key", "campaign_id"), "campaign_key")
             .withColumnRenamed("deliver_to_uid", "uid").join(aud, KEY)
@@ -247,7 +250,7 @@ def buyer_outcomes(order_line: DataFrame, campaign_key: str) -> DataFrame:
 
 def capture_rate_by_treatment(campaigns: DataFrame, audience: DataFrame, captures: DataFrame) -> DataFrame:
     """Audience size and captures per campaign, treatment and offer."""
-    aud = audience_once(audience).join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
+    aud = audience_once(audience, campaigns)
     caps = captures.select("campaign_id", "uid", F.lit(1).alias("_cap"))
     return (aud.join(caps, KEY, "left").groupBy("campaign_id", "treatment", "offer")
             .agg(F.count(F.lit(1)).alias("members"), F.count("_cap").alias("captures")))
@@ -318,7 +321,7 @@ def order_rate_by_treatment(campaigns: DataFrame, audience: DataFrame, order_lin
     Orders count when credited to the member's campaign; members without orders
     count as non-buyers. The order counterpart of capture rates.
     """
-    aud = (audience_once(audience).join(campaigns.select("campaign_id", "campaign_key"), "campaign_id")
+    aud = (audience_once(audience, campaigns).join(campaigns.select("campaign_id", "campaign_key"), "campaign_id")
            .select("campaign_id", "campaign_key", "uid", "treatment", "offer"))
     per_member = (order_line.join(campaigns.select("campaign_key"), "campaign_key", "left_semi")
                   .groupBy("campaign_key", F.col("deliver_to_uid").alias("uid"))
