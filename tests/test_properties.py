@@ -95,3 +95,14 @@ def test_built_lists_written_and_read_back_equal(spark, sf, tmp_path):
     assert sorted(back.collect()) == sorted(lists.collect())
     folders = {p.name for p in (tmp_path / "offer_lists").iterdir() if p.name.startswith("list_id=")}
     assert folders == {f"list_id={r.list_id}" for r in lists.select("list_id").distinct().collect()}
+
+
+def test_exports_join_accounts_when_the_build_lacks_them(spark, sf):
+    from listsmith.plans import exports
+
+    t = Tables(spark, sf)
+    built = tiered.build_tiered_state(t).checkpoint(eager=True)
+    slim = built.select(*tiered.OUTPUT)
+    full = {tuple(r) for r in exports.export_offer_lists(built, jobs.OFFER_LISTS).collect()}
+    joined = {tuple(r) for r in exports.export_offer_lists(slim, jobs.OFFER_LISTS, audience=t.audience).collect()}
+    assert full == joined and full
