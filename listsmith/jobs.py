@@ -224,7 +224,7 @@ def ab_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def prorated_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net paid per billed period, prorated to the days left after the cutoff."""
     t = _t(spark, data_dir)
-    return cr.prorated_credit(t.subscription, t.once("billing_item"), AS_OF)
+    return cr.prorated_credit(t.subscription, t.billing_item, AS_OF)
 
 
 def upgrade_credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,11 +288,11 @@ def treat_by_send_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score rows of the newest scoring run."""
-    return sc.latest_scores(_t(spark, data_dir).once("model_score"))
+    return sc.latest_scores(_t(spark, data_dir).model_score)
 
 
 def _best_scores(t: Tables) -> DataFrame:
-    return sc.best_score_per_member(sc.latest_scores(t.once("model_score")))
+    return sc.best_score_per_member(sc.latest_scores(t.model_score))
 
 
 def _tiled_pool(t: Tables) -> DataFrame:
@@ -322,7 +322,7 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's newest score and its id."""
     t = _t(spark, data_dir)
     aud = campaign_audience(t.audience, SCORED.campaign_id).select("campaign_id", "uid")
-    latest = sc.latest_scores(t.once("model_score")).select("uid", "score_id", F.col("value").alias("score"))
+    latest = sc.latest_scores(t.model_score).select("uid", "score_id", F.col("value").alias("score"))
     return aud.join(latest, "uid").select("campaign_id", "uid", "score_id", "score")
 
 
@@ -408,7 +408,7 @@ def export_buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removal instructions for the previous mailing's recent adds; empty on rerun."""
     t = _t(spark, data_dir)
-    return ex.ledger_removals(t.once("delivery_ledger"), SCORED.previous_interaction_id, AS_OF)
+    return ex.ledger_removals(t.delivery_ledger, SCORED.previous_interaction_id, AS_OF)
 
 
 # --- reports ---------------------------------------------------------------------------------
@@ -482,7 +482,7 @@ def capture_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-tax payment cash per invoice item since the current campaign's start."""
     t = _t(spark, data_dir)
-    return rp.live_campaign_sales(t.order_line, t.once("billing_item"), t.subscription, t.audience,
+    return rp.live_campaign_sales(t.order_line, t.billing_item, t.subscription, t.audience,
                                   TIERED.campaign_id, date(2024, 12, 7))
 
 
@@ -575,7 +575,7 @@ def suppression_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def untreated_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mailable, untreated members of a past campaign with their newest score."""
     t = _t(spark, data_dir)
-    return au.untreated_audit(_rows(t, REPORT_CAMPAIGN), sc.latest_scores(t.once("model_score")))
+    return au.untreated_audit(_rows(t, REPORT_CAMPAIGN), sc.latest_scores(t.model_score))
 
 
 def never_sent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,7 +603,7 @@ def approx_issue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate decile cut points of the newest scoring run."""
-    latest = sc.latest_scores(_t(spark, data_dir).once("model_score"))
+    latest = sc.latest_scores(_t(spark, data_dir).model_score)
     return er.approx_quantiles(latest, "value", [i / 10 for i in range(1, 10)])
 
 

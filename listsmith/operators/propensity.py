@@ -59,8 +59,11 @@ def member_features(members: DataFrame, email_send: DataFrame, link_click: DataF
         sub_aggs.append(F.count(F.when((F.col("status") == 1) & (F.col("start_date") <= F.lit(c)), 1))
                         .alias(f"active_subs_{name}"))
     sends = email_send.groupBy("uid").agg(*send_aggs)
-    clicks = link_click.dropDuplicates(["click_id"]).groupBy("uid").agg(*click_aggs)
-    visits = web_visit.filter(F.col("uid").isNotNull()).dropDuplicates(["visit_id"]).groupBy("uid").agg(*visit_aggs)
+    earliest = min(cutoffs.values())
+    clicks = (link_click.filter(F.col("clicked_at") >= _ts(earliest - timedelta(days=90)))
+              .dropDuplicates(["click_id"]).groupBy("uid").agg(*click_aggs))
+    visits = (web_visit.filter(F.col("uid").isNotNull() & (F.col("occurred_at") >= _ts(earliest - timedelta(days=60))))
+              .dropDuplicates(["visit_id"]).groupBy("uid").agg(*visit_aggs))
     subs = subscription.groupBy("uid").agg(*sub_aggs)
     rows = members.join(sends, "uid", "left").join(clicks, "uid", "left").join(visits, "uid", "left") \
         .join(subs, "uid", "left")

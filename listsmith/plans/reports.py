@@ -140,14 +140,14 @@ def live_campaign_sales(order_line: DataFrame, billing_item: DataFrame, subscrip
                         excluded_marker: str = "AOX", payment_type: str = "Payment") -> DataFrame:
     """Pre-tax payment cash per invoice item since ``start`` for the campaign's promotions.
 
-    ``billing_item`` must hold each transaction item once. A line matching several
+    Repeated transaction items count once. A line matching several
     new subscriptions of its product appears once per subscription: rows must not
     be summed across subscriptions.
     """
     lines = order_line.filter((F.to_date("ordered_at") >= F.lit(start))
                               & contains_ci("promotion_name", promotion_marker)
                               & ~F.col("promotion_name").contains(excluded_marker))
-    paid = (billing_item.filter(F.col("type_name") == payment_type)
+    paid = (billing_item.filter(F.col("type_name") == payment_type).dropDuplicates(["transaction_item_id"])
             .select("order_item_id", "invoice_item_id", "type_name", "amount_before_tax"))
     subs = (subscription.filter(F.col("start_date") >= F.lit(start))
             .select(F.col("uid").alias("deliver_to_uid"), "product_id", "subscription_id"))

@@ -104,7 +104,7 @@ def attach_scores(aud: DataFrame, best: DataFrame) -> DataFrame:
 def build_scored_state(t: Tables, cfg: ScoredBuild = ScoredBuild()) -> DataFrame:
     """The built audience with every working column."""
     checkpoint_dir(t.spark)
-    best = sc.best_score_per_member(sc.latest_scores(t.once("model_score")))
+    best = sc.best_score_per_member(sc.latest_scores(t.model_score))
     aud = mailing_state(t, cfg).checkpoint(eager=True)
     aud = tile_state(aud, best, cfg)
     aud = attach_scores(aud, best)

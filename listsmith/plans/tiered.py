@@ -72,7 +72,7 @@ def tiers_state(t: Tables, aud: DataFrame, cfg: TieredBuild) -> DataFrame:
 
 
 def member_credits(t: Tables, cfg: TieredBuild) -> DataFrame:
-    credits = cr.prorated_credit(t.subscription, t.once("billing_item"), cfg.as_of)
+    credits = cr.prorated_credit(t.subscription, t.billing_item, cfg.as_of)
     return cr.member_credits(credits, cr.bundle_components(t.product, cfg.bundle_id))
 
 
