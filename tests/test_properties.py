@@ -106,3 +106,21 @@ def test_exports_join_accounts_when_the_build_lacks_them(spark, sf):
     full = {tuple(r) for r in exports.export_offer_lists(built, jobs.OFFER_LISTS).collect()}
     joined = {tuple(r) for r in exports.export_offer_lists(slim, jobs.OFFER_LISTS, audience=t.audience).collect()}
     assert full == joined and full
+
+
+def test_owner_lists_follow_the_built_audience(spark, sf):
+    from listsmith.plans import exports
+
+    built = tiered.build_tiered_state(Tables(spark, sf)).checkpoint(eager=True)
+    got = {tuple(r) for r in exports.export_owner_lists(built, "Offer_Report", 10985, jobs.OWNER_ACCESS, 10986)
+           .collect()}
+    want = set()
+    for r in built.collect():
+        if r.can_mail != 1:
+            continue
+        if r.offer == "Offer_Report":
+            want.add((r.account_guid.lower(), 10985))
+        key = jobs.OWNER_ACCESS.get(r.offer)
+        if key and (r.product_access or {}).get(key) == "true":
+            want.add((r.account_guid.lower(), 10986))
+    assert got == want
