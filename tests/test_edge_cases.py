@@ -88,3 +88,23 @@ def test_cash_repeats_on_issues_sharing_a_source_code(spark):
     rows = rp.email_order_attribution(campaign, issue, sends, clicks, orders, 1, "campaign_mail").collect()
     assert sorted((r.issue_id, r.source_code, r.orders, r.cash) for r in rows) == [
         (1, "SC", 1, Decimal("99.00")), (2, "SC", 1, Decimal("99.00"))]
+
+
+def test_never_sent_counts_only_series_sends_unless_told_otherwise(spark):
+    from listsmith.operators import engagement as en
+    from listsmith.plans import audits
+
+    aud = frame(spark, "audience", [audience_row(u, can_mail=1) for u in (1, 2, 3)])
+    issue = frame(spark, "issue", [dict(issue_id=1, issue_name="PR-2024-01-Scout-promo1", subject="s",
+                                        mailing_family="f"),
+                                   dict(issue_id=2, issue_name="NL-2024-01-Digest-edition1", subject="s",
+                                        mailing_family="f")])
+    sends = frame(spark, "email_send", [dict(uid=1, issue_id=1, send_date=dt.date(2024, 1, 2),
+                                             sent_at=dt.datetime(2024, 1, 2), opened=0, clicked=0, click_date=None,
+                                             loaded_at=dt.datetime(2024, 1, 2)),
+                                        dict(uid=2, issue_id=2, send_date=dt.date(2024, 1, 2),
+                                             sent_at=dt.datetime(2024, 1, 2), opened=0, clicked=0, click_date=None,
+                                             loaded_at=dt.datetime(2024, 1, 2))])
+    series = {r.uid for r in audits.never_sent(aud, en.series_recipients(sends, issue, "scout")).collect()}
+    anything = {r.uid for r in audits.never_sent(aud, en.all_recipients(sends)).collect()}
+    assert series == {2, 3} and anything == {3}
