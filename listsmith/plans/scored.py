@@ -5,7 +5,8 @@ opt-out hold-out, series send history, first and second mailings, top score tile
 a random sample of the lower tiles, newest scores attached, untreated rows closed
 and the interaction stamp. Tiles come from one exact distributed ranking of the
 pool (never a single-partition window), and the lower sample is drawn from those
-same tiles.
+same tiles (or, with ``literal_second_ranking``, from a second ranking of the members
+left after the top tiles).
 """
 
 from __future__ import annotations
