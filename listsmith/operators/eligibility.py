@@ -15,8 +15,12 @@ from listsmith.functions import maps
 
 
 def campaign_audience(audience: DataFrame, campaign_id: int) -> DataFrame:
-    """One row per member of a campaign; exact repeats of a row count once."""
-    return audience.filter(F.col("campaign_id") == F.lit(campaign_id)).dropDuplicates(["campaign_id", "uid"])
+    """One row per member of a campaign; exact repeats of a row count once.
+
+    After the campaign filter the key is the uid alone; deduplicating on it leaves the
+    rows partitioned by uid, which every later per-member join reuses.
+    """
+    return audience.filter(F.col("campaign_id") == F.lit(campaign_id)).dropDuplicates(["uid"])
 
 
 def engaged_since(rules: Eligibility) -> Column:
