@@ -426,11 +426,12 @@ def email_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _roles(t: Tables) -> DataFrame:
-    return rp.comparison_campaigns(t.campaign, REPORT_CAMPAIGN)
+    return rp.resolved_roles(t.campaign, REPORT_CAMPAIGN)
 
 
 def _role_captures(t: Tables, roles: DataFrame) -> DataFrame:
-    return _captures(t, t.campaign.join(F.broadcast(roles.select("campaign_id")), "campaign_id", "left_semi"))
+    ids = [r.campaign_id for r in roles.select("campaign_id").collect()]
+    return _captures(t, t.campaign.filter(F.col("campaign_id").isin(ids)))
 
 
 def comparison_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

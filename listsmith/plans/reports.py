@@ -72,6 +72,12 @@ def comparison_campaigns(campaign: DataFrame, campaign_id: int) -> DataFrame:
                                                     "list_build_start", "start_date", "end_date")
 
 
+def resolved_roles(campaign: DataFrame, campaign_id: int) -> DataFrame:
+    """The role rows as a local table: at most three rows, resolved once and reused by every join."""
+    roles = comparison_campaigns(campaign, campaign_id)
+    return campaign.sparkSession.createDataFrame(roles.collect(), roles.schema)
+
+
 def role_members(roles: DataFrame, audience: DataFrame) -> DataFrame:
     """Each role campaign's audience, one row per member and role."""
     small = F.broadcast(roles.select("role", "campaign_id", "campaign_key"))
