@@ -96,14 +96,14 @@ def score_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     return extend(docs, {"tokens": "long", "domains": "array<double>"}, fill)
 
 
-def fit_rates(scored: DataFrame, targets: np.ndarray, rounds: int = 40, tolerance: float = 1e-4) -> np.ndarray:
+def fit_rates(scored: DataFrame, targets: np.ndarray, rounds: int = 30, tolerance: float = 5e-3) -> np.ndarray:
     """Fit rates to ``tokens`` and ``domains`` and return the steps that lead to them, a row each.
 
     ``targets`` are token totals by domain. The loss is the squared distance between them and the documents' expected
     totals. Every round takes a step down its slope and lifts negative rates to zero; the step is scaled by the
-    domains' overlap among documents in use, and halved while it would raise the loss. A document's rate follows
-    from its own shares and the steps, so a round only adds up one small matrix over all documents. It ends when
-    totals are within ``tolerance`` of the corpus, or no longer move.
+    domains' overlap among documents in use, grows after every success and shrinks when it would raise the loss. A
+    document's rate follows from its own shares and the steps, so a round only adds up one small matrix over all
+    documents. It ends when every total is within ``tolerance`` of the corpus, or after ``rounds``.
     """
     size = len(targets)
     scored = scored.select("tokens", "domains")
@@ -127,18 +127,18 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, rounds: int = 40, toleranc
 
     steps = np.zeros((0, size))
     have, overlap = totals(steps)
-    total, new = max(1.0, have.sum()), None
+    total, reach = max(1.0, have.sum()), 1.0
     for _ in range(rounds):
-        apart = have - targets
-        if np.abs(apart).max() <= tolerance * total:
-            break
-        new = np.linalg.pinv(overlap / total, hermitian=True) @ (apart / total) if new is None else new / 2
-        after, after_overlap = totals(np.vstack((steps, new)))
-        gain = apart @ apart - (after - targets) @ (after - targets)
-        if gain > 0:
-            steps, have, overlap, new = np.vstack((steps, new)), after, after_overlap, None
-        if abs(gain) <= (tolerance * total) ** 2 / 100:
+        apart = (have - targets) / total
+        if np.abs(apart).max() <= tolerance:
             break
+        damped = overlap / total + (0.01 * np.trace(overlap) / total / size + 1e-12) * np.eye(size)
+        trial = np.vstack((steps, reach * np.linalg.solve(damped, apart)))
+        after, after_overlap = totals(trial)
+        if ((after - targets) ** 2).sum() < ((have - targets) ** 2).sum():
+            steps, have, overlap, reach = trial, after, after_overlap, 2 * reach
+        else:
+            reach /= 4
     return steps
 
 
