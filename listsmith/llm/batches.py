@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ def extend(docs: DataFrame, new: dict[str, str], fill: Callable[[pa.RecordBatch]
     made = T.DataType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in new.items()))
 
     def run(batches):
-        for batch in batches:
+        for batch in pieces(batches):
             values = fill(batch)
             arrays = [batch.column(c) for c in kept]
             arrays += [_array(values[f.name], f.dataType) for f in made.fields]
@@ -39,6 +39,14 @@ def extend(docs: DataFrame, new: dict[str, str], fill: Callable[[pa.RecordBatch]
     return docs.mapInArrow(run, T.StructType(fields + made.fields))
 
 
+def pieces(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that what is made of long texts fits in memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _array(values, kind: T.DataType) -> pa.Array:
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -61,7 +69,7 @@ def learning_fold(key: str, parts: int, held_out: int) -> F.Column:
 class WordHashes(dict):
     """64-bit hashes of words, remembered for repeated words up to a fixed number of entries."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 

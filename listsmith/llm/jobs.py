@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listsmith.llm import language, lines, mixing, sentencepiece_scan, simhash
+from listsmith.llm import language, licenses, lines, mixing, neighbours, sentencepiece_scan, simhash, toxicity
 from listsmith.llm.batches import learning_fold
 
 #: Domains wanted in a training mix, by share of its tokens.
-MIX = {"good": 0.95, "poor": 0.045, "toxic": 0.005}
+MIX = {"good": 0.93, "poor": 0.05, "toxic": 0.02}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,6 +69,27 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     model = mixing.learn_domains(labelled_domains(spark, data_dir, docs))
     scored = mixing.score_domains(docs, model).drop("text").checkpoint()
-    steps = mixing.fit_rates(scored, mixing.targets_for(scored, model, MIX))
+    steps = mixing.fit_rates(scored, mixing.targets_for(scored, model, MIX), most=1)
     shares = [F.col("domains")[i].alias(f"{name}_share") for i, name in enumerate(model.domains)]
-    return mixing.add_rates(scored, steps).select("doc_id", "source", "tokens", *shares, "rate")
+    return mixing.add_rates(scored, steps, most=1).select("doc_id", "source", "tokens", *shares, "rate")
+
+
+def license_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and licence texts in every document."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones; ``held_out`` marks the other fifth."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    learn = learning_fold("doc_id", 5, 0)
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.where(learn).join(labels.where(learn), "doc_id"))
+    return toxicity.add_toxicity(docs, model).select(
+        "doc_id", (~learn).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))

@@ -96,11 +96,12 @@ def score_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     return extend(docs, {"tokens": "long", "domains": "array<double>"}, fill)
 
 
-def fit_rates(scored: DataFrame, targets: np.ndarray, rounds: int = 30, tolerance: float = 5e-3) -> np.ndarray:
+def fit_rates(scored: DataFrame, targets: np.ndarray, most: float = np.inf, rounds: int = 30,
+              tolerance: float = 5e-3) -> np.ndarray:
     """Fit rates to ``tokens`` and ``domains`` and return the steps that lead to them, a row each.
 
     ``targets`` are token totals by domain. The loss is the squared distance between them and the documents' expected
-    totals. Every round takes a step down its slope and lifts negative rates to zero; the step is scaled by the
+    totals. Every round takes a step down its slope and moves rates back into 0 to ``most``; the step is scaled by the
     domains' overlap among documents in use, grows after every success and shrinks when it would raise the loss. A
     document's rate follows from its own shares and the steps, so a round only adds up one small matrix over all
     documents. It ends when every total is within ``tolerance`` of the corpus, or after ``rounds``.
@@ -114,7 +115,7 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, rounds: int = 30, toleranc
             out = np.zeros((size + 1, size))
             for batch in batches:
                 tokens, shares = batch.column("tokens").to_numpy().astype(float), _matrix(batch, size)
-                rates = follow(shares, steps)
+                rates = follow(shares, steps, most)
                 out[0] += (tokens * rates) @ shares
                 out[1:] += (shares * (tokens * (rates > 0))[:, None]).T @ shares
             yield pa.RecordBatch.from_arrays([pa.array(range(out.size)), pa.array(out.ravel())], names=["i", "x"])
@@ -142,18 +143,18 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, rounds: int = 30, toleranc
     return steps
 
 
-def follow(shares: np.ndarray, steps: np.ndarray) -> np.ndarray:
+def follow(shares: np.ndarray, steps: np.ndarray, most: float = np.inf) -> np.ndarray:
     """Rates of documents, given their shares in the domains, after all steps from a rate of 1."""
     rates = np.ones(len(shares))
     for step in steps:
-        rates = np.maximum(0, rates - shares @ step)
+        rates = np.clip(rates - shares @ step, 0, most)
     return rates
 
 
-def add_rates(scored: DataFrame, steps: np.ndarray) -> DataFrame:
-    """Add ``rate``, how often each document of a scored table is to be used."""
+def add_rates(scored: DataFrame, steps: np.ndarray, most: float = np.inf) -> DataFrame:
+    """Add ``rate``, how often each document of a scored table is to be used; ``most`` as for the fit."""
     return extend(scored, {"rate": "double"},
-                  lambda batch: {"rate": follow(_matrix(batch, steps.shape[1]), steps)})
+                  lambda batch: {"rate": follow(_matrix(batch, steps.shape[1]), steps, most)})
 
 
 def targets_for(scored: DataFrame, model: DomainModel, weights: dict[str, float]) -> np.ndarray:

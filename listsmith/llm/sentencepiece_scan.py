@@ -73,7 +73,7 @@ class Vocabulary:
 class Encoder:
     """Encodes texts of one task; remembers pairs and words up to fixed numbers of entries."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 500_000):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 200_000):
         self.vocabulary, self.limit = vocabulary, limit
         self.apart: dict[tuple[str, str], bool] = {}
         self.known = _Words(self)
@@ -307,7 +307,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             table.update((i, p.replace(SPACE, " ").encode()) for p, i in shared.value.ids.items())
             table.update((i, bytes([b])) for b, i in enumerate(shared.value.byte_ids))
         lists = batch.column("token_ids")
-        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        flat, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
         return {"decoded": [b"".join(map(table.__getitem__, flat[a:b].tolist()))[1:] if ok else None
                             for a, b, ok in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)]}
 
