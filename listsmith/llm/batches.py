@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,25 +65,37 @@ def learning_fold(key: str, parts: int, held_out: int) -> F.Column:
     return F.crc32(F.col(key).cast("string")) % parts != held_out
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered for repeated words up to a fixed number of entries."""
-
-    def __init__(self, limit: int = 200_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 #: ASCII characters other than letters and digits separate words.
 _PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-
-
-def hashed_words(text: bytes, hashes: WordHashes) -> np.ndarray:
-    """Hashes of a text's lower-cased words, in order."""
-    words = text.lower().translate(_PLAIN).split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+#: Texts are hashed in blocks of this many bytes, cut between words.
+_BLOCK = 1 << 16
+_ODD = 0x9E3779B97F4A7C15
+_POWERS = np.full(_BLOCK, _ODD, np.uint64).cumprod()
+_INVERSES = np.full(_BLOCK, pow(_ODD, -1, 1 << 64), np.uint64).cumprod()
+_LETTERS = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
+
+
+def hashed_words(text: bytes) -> np.ndarray:
+    """64-bit hashes of a text's lower-cased words, in order; a word over 65,536 bytes counts as several."""
+    text = text.lower().translate(_PLAIN)
+    found, start = [], 0
+    while start < len(text):
+        end = len(text)
+        if end - start > _BLOCK:
+            cut = text.rfind(b" ", start, start + _BLOCK)
+            end = start + _BLOCK if cut <= start else cut
+        found.append(_hashed(np.frombuffer(text, np.uint8, end - start, start)))
+        start = end
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def _hashed(codes: np.ndarray) -> np.ndarray:
+    """Hashes of the words in a block: sums of letters times powers of their place, read off running totals."""
+    inside = np.zeros(len(codes) + 2, np.int8)
+    inside[1:-1] = codes != 32
+    edges = np.flatnonzero(np.diff(inside))
+    first, last = edges[::2], edges[1::2]
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(_LETTERS[codes] * _POWERS[:len(codes)], out=sums[1:])
+    mixed = (sums[last] - sums[first]) * _INVERSES[first]
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(_ODD)

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listsmith.llm.batches import WordHashes, extend, hashed_words, texts
+from listsmith.llm.batches import extend, hashed_words, texts
 from listsmith.llm.components import components
 from listsmith.session import checkpoint_dir
 
@@ -24,9 +24,9 @@ _ORDER = _RANDOM.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(text: bytes, hashes: WordHashes, words: int = 5) -> np.ndarray:
+def shingles(text: bytes, words: int = 5) -> np.ndarray:
     """Hashes of the text's word shingles; a shorter text is one shingle, and so is one without words."""
-    found = hashed_words(text, hashes)
+    found = hashed_words(text)
     if not len(found):
         return np.array([xxhash.xxh3_64_intdigest(text)], np.uint64)
     words = min(words, len(found))
@@ -50,7 +50,6 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     A fingerprint is 128 bytes. Null texts count as empty ones; equal texts have equal fingerprints.
     """
-    hashes = WordHashes()
 
     def fill(batch: pa.RecordBatch) -> dict[str, list]:
         known: dict[bytes, bytes] = {}
@@ -59,7 +58,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
             own = [t or b"" for t in texts(batch, column)]
             for text in own:
                 if text not in known:
-                    known[text] = signature(shingles(text, hashes)).tobytes()
+                    known[text] = signature(shingles(text)).tobytes()
             out[name] = [known[t] for t in own]
         return out
 
@@ -108,6 +107,5 @@ def group_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 16) -> D
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
-    hashes = WordHashes()
     return extend(docs.select("doc_id", "text"), {"marks": "array<long>"}, lambda batch: {
-        "marks": [np.unique(shingles(t or b"", hashes)).view(np.int64) for t in texts(batch)]}, keep=["doc_id"])
+        "marks": [np.unique(shingles(t or b"")).view(np.int64) for t in texts(batch)]}, keep=["doc_id"])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listsmith.llm.batches import WordHashes, extend, hashed_words, texts
+from listsmith.llm.batches import extend, hashed_words, texts
 
 #: Word features are hashed into this many buckets; frequencies of the 256 byte values follow.
 BUCKETS = 1 << 15
@@ -38,9 +38,8 @@ def learn_domains(labelled: DataFrame, max_rows: int = 4_000, rounds: int = 100)
     total = labelled.count()
     share = min(1.0, max_rows / max(1, total))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    hashes = WordHashes()
     rows = (extend(chosen, {"features": "array<int>", "sizes": "array<float>"},
-                   lambda batch: _columns(batch, hashes), keep=["domain"]).orderBy("domain", "features").toPandas())
+                   lambda batch: _columns(batch), keep=["domain"]).orderBy("domain", "features").toPandas())
     if rows.empty:
         return DomainModel(("other",), np.zeros((BUCKETS + 257, 1)))
     domains = tuple(sorted(rows["domain"].unique()))
@@ -60,17 +59,17 @@ def learn_domains(labelled: DataFrame, max_rows: int = 4_000, rounds: int = 100)
     return DomainModel(domains, weights)
 
 
-def _features(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of a text and their sizes: words and byte values by frequency, and the bias."""
-    words = (hashed_words(text, hashes) % np.uint64(BUCKETS)).astype(np.int32)
+    words = (hashed_words(text) % np.uint64(BUCKETS)).astype(np.int32)
     found = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     present = np.flatnonzero(found)
     return (np.concatenate((words, BUCKETS + present, [BUCKETS + 256])).astype(np.int32),
             np.concatenate((np.full(len(words), 10 / max(1, len(words))), 10 * found[present] / max(1, len(text)), [1])))
 
 
-def _columns(batch: pa.RecordBatch, hashes: WordHashes) -> dict[str, list]:
-    made = [_features(t or b"", hashes) for t in texts(batch)]
+def _columns(batch: pa.RecordBatch) -> dict[str, list]:
+    made = [_features(t or b"") for t in texts(batch)]
     return {"features": [m[0] for m in made], "sizes": [m[1].astype(np.float32) for m in made]}
 
 
@@ -85,11 +84,10 @@ def score_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     A null or empty text has no tokens. Input columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    hashes = WordHashes()
 
     def fill(batch: pa.RecordBatch) -> dict[str, list]:
         weights = shared.value.weights
-        made = [_features(t or b"", hashes) for t in texts(batch)]
+        made = [_features(t or b"") for t in texts(batch)]
         shares = [_softmax(size @ weights[column]) for column, size in made]
         return {"tokens": [int((column < BUCKETS).sum()) for column, _ in made], "domains": shares}
 

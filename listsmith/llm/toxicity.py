@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listsmith.llm.batches import WordHashes, extend, hashed_words, texts
+from listsmith.llm.batches import extend, hashed_words, texts
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 #: Frequent function words that tell a text's language.
@@ -48,9 +48,8 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 4_000, epochs: int = 12)
     share = F.lit(0)
     for kind, n in sizes.items():
         share = F.when(F.col("toxic") == kind, int(min(1, max_rows / 2 / n) * (1 << 20)) + 1).otherwise(share)
-    hashes = WordHashes()
     rows = extend(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share), {"words": "array<int>"},
-                  lambda batch: {"words": [_buckets(t, hashes) for t in texts(batch)]}, keep=["toxic"]).toPandas()
+                  lambda batch: {"words": [_buckets(t) for t in texts(batch)]}, keep=["toxic"]).toPandas()
     rows = rows.iloc[np.argsort([xxhash.xxh3_64_intdigest(w.tobytes()) for w in rows["words"]], kind="stable")]
     docs, truth = [np.append(w, [BUCKETS] * WIDTHS[-1]) for w in rows["words"]], rows["toxic"].to_numpy(float)
     prior = np.clip(sizes.get(1, 0) / max(1, sum(sizes.values())), 1e-3, 1 - 1e-3)
@@ -66,8 +65,8 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 4_000, epochs: int = 12)
     return ToxicityModel(model.words, model.biases, model.output, _thresholds(scores, truth, groups, ~kept, prior))
 
 
-def _buckets(text: bytes | None, hashes: WordHashes) -> np.ndarray:
-    return (hashed_words(text or b"", hashes) % np.uint64(BUCKETS)).astype(np.int32)
+def _buckets(text: bytes | None) -> np.ndarray:
+    return (hashed_words(text or b"") % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def _thresholds(scores: np.ndarray, truth: np.ndarray, groups: np.ndarray, unseen: np.ndarray, prior: float) -> np.ndarray:
@@ -97,7 +96,7 @@ def _thresholds(scores: np.ndarray, truth: np.ndarray, groups: np.ndarray, unsee
 _LANGUAGE = np.full(BUCKETS + 1, len(FUNCTION_WORDS))
 for _i, _words in reversed(list(enumerate(FUNCTION_WORDS.values()))):
     for _word in _words.split():
-        _LANGUAGE[xxhash.xxh3_64_intdigest(_word.encode()) % BUCKETS] = _i
+        _LANGUAGE[hashed_words(_word.encode())[0] % np.uint64(BUCKETS)] = _i
 
 
 def language_of(words: np.ndarray) -> int:
@@ -128,12 +127,11 @@ def score(model: ToxicityModel, words: np.ndarray) -> tuple[float, np.ndarray]:
 def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, 0 to 1, for each whole ``text``: 0.5 and more is toxic. Null texts score like empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    hashes = WordHashes()
 
     def fill(batch: pa.RecordBatch) -> dict[str, list]:
         known, out = shared.value, []
         for text in texts(batch):
-            words = _buckets(text, hashes)
+            words = _buckets(text)
             odds = score(known, words)[0] - known.thresholds[language_of(words)]
             out.append(float(1 / (1 + np.exp(-np.clip(odds, -500, 500)))))
         return {"score": out}
