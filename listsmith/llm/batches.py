@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,13 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
+def small_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Have Spark hand long texts to Python in Arrow batches of ``size`` bytes at most, which bounds workers' memory."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key).rstrip("b")) > size:
+        spark.conf.set(key, f"{size}b")
+
+
 def extend(docs: DataFrame, new: dict[str, str], fill: Callable[[pa.RecordBatch], dict[str, list]],
            keep: list[str] | None = None) -> DataFrame:
     """Add or replace columns computed from whole Arrow batches.
@@ -24,12 +31,13 @@ def extend(docs: DataFrame, new: dict[str, str], fill: Callable[[pa.RecordBatch]
     the input columns to carry along (default: all). An input column with the name of a new one is
     replaced, so clashing names never collide.
     """
+    small_batches(docs.sparkSession)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in new]
     fields = [docs.schema[c] for c in kept]
     made = T.DataType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in new.items()))
 
     def run(batches):
-        for batch in pieces(batches):
+        for batch in batches:
             values = fill(batch)
             arrays = [batch.column(c) for c in kept]
             arrays += [_array(values[f.name], f.dataType) for f in made.fields]
@@ -38,14 +46,6 @@ def extend(docs: DataFrame, new: dict[str, str], fill: Callable[[pa.RecordBatch]
     return docs.mapInArrow(run, T.StructType(fields + made.fields))
 
 
-def pieces(batches: Iterable[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes, so that what is made of long texts fits in memory."""
-    for batch in batches:
-        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def _array(values, kind: T.DataType) -> pa.Array:
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listsmith.llm.batches import extend, texts
+from listsmith.llm.batches import extend, small_batches, texts
 
 #: Trigrams are hashed into this many buckets.
 BUCKETS = 1 << 14
@@ -47,6 +47,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> Lang
     About ``rows_per_language`` rows of each language are used, chosen by a hash of the text; rows without a text or
     language are ignored. Without any usable row, the model knows no language.
     """
+    small_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listsmith.llm.batches import extend, texts
+from listsmith.llm.batches import extend, small_batches, texts
 from listsmith.session import checkpoint_dir
 
 #: Keys in one shard, on average.
@@ -42,6 +42,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
+    small_batches(spark)
     index = _shards(_repeated(docs, min_chars, min_docs)).checkpoint()
     sizes = index.select("shard", F.expr("length(bits) + length(prints) + length(keepers)").alias("n"))
     loads = _loads(sizes, load_bytes)
