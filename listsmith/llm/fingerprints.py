@@ -45,12 +45,14 @@ def signature(marks: np.ndarray) -> np.ndarray:
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2")
 
 
-def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+def add_fingerprints(docs: DataFrame, columns: dict[str, str],
+                     alike: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add the fingerprint of each text column named as a key, under the name it maps to.
 
-    A fingerprint is 128 bytes. Null texts count as empty ones; equal texts have equal fingerprints.
+    A fingerprint is 128 bytes. Null texts count as empty ones; equal texts have equal fingerprints. ``alike`` adds
+    columns with the share of places in which two of the new fingerprints agree, an estimate of the Jaccard similarity
+    of the texts' shingles.
     """
-
     def fill(batch: pa.RecordBatch) -> dict[str, list]:
         known: dict[bytes, bytes] = {}
         out = {}
@@ -60,23 +62,10 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
                 if text not in known:
                     known[text] = signature(shingles(text)).tobytes()
             out[name] = [known[t] for t in own]
-        return out
-
-    return extend(docs, dict.fromkeys(columns.values(), "binary"), fill)
-
-
-def add_likeness(marked: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add the share of places in which two fingerprint columns agree, by the new column's name.
-
-    It estimates the Jaccard similarity of the texts' shingles.
-    """
-    def fill(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        def places(column: str) -> np.ndarray:
-            return np.frombuffer(b"".join(batch.column(column).to_pylist()), ">u2").reshape(-1, PLACES)
-
-        return {name: (places(a) == places(b)).mean(axis=1) for name, (a, b) in pairs.items()}
+        places = {name: np.frombuffer(b"".join(marks), ">u2").reshape(-1, PLACES) for name, marks in out.items()}
+        return out | {name: (places[a] == places[b]).mean(axis=1) for name, (a, b) in (alike or {}).items()}
 
-    return extend(marked, dict.fromkeys(pairs, "double"), fill)
+    return extend(docs, dict.fromkeys(columns.values(), "binary") | dict.fromkeys(alike or {}, "double"), fill)
 
 
 def group_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 16) -> DataFrame:

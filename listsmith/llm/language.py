@@ -63,7 +63,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 2_000) -> Lang
                 sums.setdefault(lang, np.zeros(BUCKETS))[buckets] += n
             for lang, n in sums.items():
                 found = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found), pa.array(n[found])],
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(n[found])],
                                                  names=["lang", "bucket", "n"])
 
     counts = (chosen.mapInArrow(count, "lang string, bucket long, n double")

@@ -73,7 +73,7 @@ class Vocabulary:
 class Encoder:
     """Encodes texts of one task; remembers pairs and words up to fixed numbers of entries."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 400_000):
         self.vocabulary, self.limit = vocabulary, limit
         self.apart: dict[tuple[str, str], bool] = {}
         self.known = _Words(self)
@@ -115,17 +115,18 @@ class Encoder:
         The best path is searched longest piece first. Only one path leads to a position, so a position without
         a way on is never tried again.
         """
-        ids, longest, dead = self.vocabulary.ids, self.vocabulary.longest, set()
+        ids, longest, apart, dead = self.vocabulary.ids, self.vocabulary.longest, self.apart, set()
         path, at, size = [], 0, min(longest, len(text))
         while at < len(text):
             while size:
                 part = text[at:at + size]
-                if (part in ids or size == 1) and at + size not in dead and (
-                        not path or self.stay_apart(path[-1], part)):
-                    path.append(part)
-                    at += size
-                    size = min(longest, len(text) - at)
-                    break
+                if (part in ids or size == 1) and at + size not in dead:
+                    stays = apart.get((path[-1], part)) if path else True
+                    if stays or (stays is None and self.stay_apart(path[-1], part)):
+                        path.append(part)
+                        at += size
+                        size = min(longest, len(text) - at)
+                        break
                 size -= 1
             else:
                 dead.add(at)
@@ -249,7 +250,7 @@ def _encode_chunks(texts: DataFrame, shared, chunk: int) -> DataFrame:
                 found = encoder.transfer(r["part"], r["left"], r["right"], r["n"] == 0, r["final"])
                 steps = np.array(found, np.int64).reshape(-1, 4) + r["start"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["_text"]] * len(steps)), pa.array([r["n"]] * len(steps), pa.int64()),
+                    [pa.array([r["_text"]] * len(steps), pa.string()), pa.array([r["n"]] * len(steps), pa.int64()),
                      *map(pa.array, np.ascontiguousarray(steps.T))], names=["_text", "n", "a", "e", "a2", "e2"])
 
     def settled(batches):

@@ -50,6 +50,7 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 4_000, epochs: int = 12)
         share = F.when(F.col("toxic") == kind, int(min(1, max_rows / 2 / n) * (1 << 20)) + 1).otherwise(share)
     rows = extend(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share), {"words": "array<int>"},
                   lambda batch: {"words": [_buckets(t) for t in texts(batch)]}, keep=["toxic"]).toPandas()
+    rows["words"] = [np.asarray(w, np.int32) for w in rows["words"]]
     rows = rows.iloc[np.argsort([xxhash.xxh3_64_intdigest(w.tobytes()) for w in rows["words"]], kind="stable")]
     docs, truth = [np.append(w, [BUCKETS] * WIDTHS[-1]) for w in rows["words"]], rows["toxic"].to_numpy(float)
     prior = np.clip(sizes.get(1, 0) / max(1, sum(sizes.values())), 1e-3, 1 - 1e-3)
