@@ -124,3 +124,16 @@ def test_owner_lists_follow_the_built_audience(spark, sf):
         if key and (r.product_access or {}).get(key) == "true":
             want.add((r.account_guid.lower(), 10986))
     assert got == want
+
+
+def test_a_null_and_a_value_that_trade_places_conflict(spark):
+    from builders import audience_row, frame
+
+    from listsmith.plans import snapshot
+
+    rows = [audience_row(1, bounced=None, admin_blocked=0), audience_row(1, bounced=0, admin_blocked=None),
+            audience_row(2, treatment="a", offer=None), audience_row(2, treatment=None, offer="a"), audience_row(3)]
+    df = frame(spark, "audience", rows)
+    found = snapshot.validate_audience(df).where("problem in ('conflicting_rows', 'repeated_row')")
+    assert {(r.uid, r.problem) for r in found.collect()} == {(1, "conflicting_rows"), (2, "conflicting_rows")}
+    assert {r.uid for r in snapshot.conflicting_keys(df).collect()} == {1, 2}
