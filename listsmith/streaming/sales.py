@@ -1,11 +1,8 @@
 """Running campaign sales from a stream of order lines.
 
-Lines are deduplicated on ``order_item_id`` within the lateness bound, then summed
-per campaign and buyer: a stateful aggregation whose key includes the member, so a
-campaign that takes most orders is still spread over many tasks. Updated
-(campaign, member) totals go to a keyed log; the per-campaign table sums the newest
-version of every member, which also yields distinct buyers without a distinct
-count over the stream.
+Every micro-batch writes its lines to a keyed log, and readers count each ``order_item_id`` once. Nothing is kept in
+streaming state and no line is too late: one that arrives months afterwards, or a second time, gives the same totals as a batch
+over all lines.
 """
 
 from __future__ import annotations
@@ -17,39 +14,30 @@ from pyspark.sql.streaming import StreamingQuery
 from listsmith.sources.tables import schema_of
 from listsmith.streaming import keyed_log
 
-LOG_SCHEMA = "campaign_key string, uid bigint, orders bigint, cash decimal(28,2), lines bigint, bought int"
-
-
-def member_totals(lines: DataFrame, late_days: int = 60) -> DataFrame:
-    """Stream of running totals per campaign and member, each order line counted once."""
-    once = (lines.filter(F.col("campaign_key").isNotNull())
-            .withColumn("ordered_ts", F.col("ordered_at").cast("timestamp"))
-            .withWatermark("ordered_ts", f"{late_days} days")
-            .dropDuplicatesWithinWatermark(["order_item_id"]))
-    return (once.groupBy("campaign_key", F.col("deliver_to_uid").alias("uid"))
-            .agg(F.sum("orders").cast("long").alias("orders"), F.sum("cash").cast("decimal(28,2)").alias("cash"),
-                 F.count(F.lit(1)).alias("lines"), F.max((F.col("orders") > 0).cast("int")).alias("bought")))
+LOG_SCHEMA = "order_item_id bigint, campaign_key string, uid bigint, orders int, cash decimal(18,2)"
 
 
 def start_sales_stream(spark: SparkSession, lines_path: str, table_path: str, checkpoint_path: str,
-                       files_per_trigger: int = 1, available_now: bool = True, late_days: int = 60
-                       ) -> StreamingQuery:
-    keyed_log.use_rocksdb_state(spark)
+                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Append the campaign lines of a landing folder to the keyed log at ``table_path``."""
     lines = (spark.readStream.schema(schema_of("order_line")).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(lines_path))
+             .parquet(lines_path).filter(F.col("campaign_key").isNotNull())
+             .select("order_item_id", "campaign_key", F.col("deliver_to_uid").alias("uid"), "orders", "cash"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(batch, table_path, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        keyed_log.write_batch(batch.dropDuplicates(["order_item_id"]), table_path, batch_id)
 
-    writer = (member_totals(lines, late_days).writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_path))
+    writer = lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """Per campaign: orders, cash, lines and distinct buyers with a positive order."""
-    members = keyed_log.latest_per_key(keyed_log.read_log(spark, table_path, LOG_SCHEMA), ["campaign_key", "uid"])
+    lines = keyed_log.latest_per_key(keyed_log.read_log(spark, table_path, LOG_SCHEMA), ["order_item_id"])
+    members = lines.groupBy("campaign_key", "uid").agg(
+        F.sum("orders").alias("orders"), F.sum("cash").alias("cash"), F.count(F.lit(1)).alias("lines"),
+        F.max((F.col("orders") > 0).cast("int")).alias("bought"))
     return (members.groupBy("campaign_key")
             .agg(F.sum("orders").cast("long").alias("orders"), F.sum("cash").cast("decimal(28,2)").alias("cash"),
                  F.sum("lines").cast("long").alias("lines"),
@@ -57,5 +45,5 @@ def read_sales(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def compact_sales(spark: SparkSession, table_path: str) -> int | None:
-    """Fold the sales log into a snapshot of the newest totals per campaign and member."""
-    return keyed_log.compact(spark, table_path, LOG_SCHEMA, ["campaign_key", "uid"])
+    """Fold the sales log into a snapshot with one row per order line."""
+    return keyed_log.compact(spark, table_path, LOG_SCHEMA, ["order_item_id"])

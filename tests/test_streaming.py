@@ -74,3 +74,22 @@ def test_sales_stream_counts_each_line_once(spark, tmp_path):
     st_sales.start_sales_stream(spark, f"{root}/o", f"{root}/table", f"{root}/progress").awaitTermination()
     rows = [tuple(r) for r in st_sales.read_sales(spark, f"{root}/table").collect()]
     assert rows == [("K1", 1, Decimal("12.00"), 3, 2)]
+
+
+def test_sales_stream_counts_lines_that_arrive_months_late(spark, tmp_path):
+    def line(i, month, cash):
+        return dict(order_item_id=i, order_id=i, deliver_to_uid=i, placed_by_uid=i, ordered_at=dt.datetime(2024, month, 1),
+                    source_code=None, product_id=1, product_name="p", unit_price=Decimal("1.00"), campaign_key="K1",
+                    orders=1, cash=Decimal(cash), description="d", channel="c", promotion_offer_id=1, promotion_id=1,
+                    promotion_name="w")
+    root = str(tmp_path)
+
+    def deliver(*lines):
+        frame(spark, "order_line", list(lines)).write.mode("append").parquet(f"{root}/o")
+        st_sales.start_sales_stream(spark, f"{root}/o", f"{root}/table", f"{root}/progress").awaitTermination()
+        return [tuple(r) for r in st_sales.read_sales(spark, f"{root}/table").collect()]
+    # Made up: an order of January arrives after those of June, and again with those of December.
+    assert deliver(line(1, 5, "1.00"), line(2, 6, "2.00")) == [("K1", 2, Decimal("3.00"), 2, 2)]
+    assert deliver(line(3, 1, "4.00")) == [("K1", 3, Decimal("7.00"), 3, 3)]
+    st_sales.compact_sales(spark, f"{root}/table")
+    assert deliver(line(3, 1, "4.00"), line(4, 12, "8.00")) == [("K1", 4, Decimal("15.00"), 4, 4)]
