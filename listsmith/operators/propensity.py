@@ -45,21 +45,28 @@ def _window(col: str, cutoff: date, days: int) -> Column:
 
 def member_features(members: DataFrame, email_send: DataFrame, link_click: DataFrame, web_visit: DataFrame,
                     subscription: DataFrame, cutoffs: dict[str, date], cfg: PropensitySettings) -> DataFrame:
-    """One row per member with the features of every named cutoff (columns ``<feature>_<name>``)."""
+    """One row per member with the features of every named cutoff (columns ``<feature>_<name>``).
+
+    Only what was known at a cutoff counts: a send clicked on that day or later is not clicked yet.
+    """
     send_aggs, click_aggs, visit_aggs, sub_aggs = [], [], [], []
     for name, c in cutoffs.items():
         recent = _window("sent_at", c, 90)
+        clicked = (F.col("clicked") >= 1) & (F.col("click_date") < F.lit(c))
         send_aggs += [F.count(F.when(recent, 1)).alias(f"sends_90_{name}"),
-                      F.count(F.when(recent & (F.col("clicked") >= 1), 1)).alias(f"clicked_90_{name}"),
+                      F.count(F.when(recent & clicked, 1)).alias(f"clicked_90_{name}"),
                       F.count(F.when(recent & (F.col("opened") == 1), 1)).alias(f"opened_90_{name}"),
-                      F.max(F.when((F.col("sent_at") < _ts(c)) & (F.col("clicked") >= 1), F.col("sent_at")))
+                      F.max(F.when((F.col("sent_at") < _ts(c)) & clicked, F.col("sent_at")))
                       .alias(f"_last_click_{name}")]
         click_aggs.append(F.count(F.when(_window("clicked_at", c, 90), 1)).alias(f"link_clicks_90_{name}"))
         visit_aggs.append(F.count(F.when(_window("occurred_at", c, 60), 1)).alias(f"visits_60_{name}"))
         sub_aggs.append(F.count(F.when((F.col("status") == 1) & (F.col("start_date") <= F.lit(c)), 1))
                         .alias(f"active_subs_{name}"))
-    sends = email_send.groupBy("uid").agg(*send_aggs)
     earliest = min(cutoffs.values())
+    # Gaps are capped, so older sends can't change a feature.
+    sends = (email_send.filter(F.col("sent_at") >= _ts(earliest - timedelta(days=max(90, cfg.max_gap_days) + 1)))
+             .select("uid", "issue_id", "sent_at", "opened", "clicked", "click_date").distinct()
+             .groupBy("uid").agg(*send_aggs))
     clicks = (link_click.filter(F.col("clicked_at") >= _ts(earliest - timedelta(days=90)))
               .dropDuplicates(["click_id"]).groupBy("uid").agg(*click_aggs))
     visits = (web_visit.filter(F.col("uid").isNotNull() & (F.col("occurred_at") >= _ts(earliest - timedelta(days=60))))
@@ -78,8 +85,9 @@ def member_features(members: DataFrame, email_send: DataFrame, link_click: DataF
 
 
 def clicked_in_horizon(email_send: DataFrame, start: date, days: int) -> DataFrame:
-    """``uid, label``: 1.0 for members with a clicked send in [start, start + days)."""
-    return (email_send.filter(_window("sent_at", start + timedelta(days=days), days) & (F.col("clicked") >= 1))
+    """``uid, label``: 1.0 for members with a send in [start, start + days) that they clicked before its end."""
+    end = start + timedelta(days=days)
+    return (email_send.filter(_window("sent_at", end, days) & (F.col("clicked") >= 1) & (F.col("click_date") < F.lit(end)))
             .select("uid").distinct().withColumn("label", F.lit(1.0)))
 
 

@@ -36,3 +36,22 @@ def test_scored_build_runs_on_model_scores(spark, data_root):
     top = sum(r.treatment == cfg.top_treatment for r in rows)
     lower = [r for r in rows if r.treatment in (cfg.lower_kept_treatment, cfg.lower_held_treatment)]
     assert top > 0 and sum(r.treatment == cfg.lower_kept_treatment for r in lower) == len(lower) // 10
+
+
+def test_features_ignore_clicks_after_the_cutoff_and_repeated_sends(spark):
+    import datetime as dt
+
+    from builders import frame
+
+    cut = dt.date(2024, 6, 1)
+
+    def features(*sends):
+        rows = [dict(uid=1, issue_id=i, send_date=dt.date(2024, 5, 20), sent_at=dt.datetime(2024, 5, 20, i), opened=1,
+                     clicked=int(day is not None), click_date=day, loaded_at=dt.datetime(2024, 5, 20)) for i, day in sends]
+        empty = [frame(spark, name, []) for name in ("link_click", "web_visit", "subscription")]
+        members = spark.createDataFrame([(1,)], "uid long")
+        return pr.member_features(members, frame(spark, "email_send", rows), *empty, {"x": cut},
+                                  pr.PropensitySettings()).first().asDict()
+    known = features((1, dt.date(2024, 5, 21)), (2, None))
+    assert known["clicked_90_x"] == 1 and known["sends_90_x"] == 2
+    assert features((1, dt.date(2024, 5, 21)), (1, dt.date(2024, 5, 21)), (2, cut)) == known
