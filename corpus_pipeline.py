@@ -55,8 +55,8 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     model = mixing.learn_domains(jobs.labelled_domains(spark, data_dir, docs))
     compact = mixing.score_domains(docs.select("text"), model).drop("text").checkpoint()
-    steps = mixing.fit_rates(compact, mixing.targets_for(compact, model, jobs.MIX))
-    rated = mixing.add_rates(mixing.score_domains(docs, model), steps)
+    steps = mixing.fit_rates(compact, mixing.targets_for(compact, model, jobs.MIX), most=1)
+    rated = mixing.add_rates(mixing.score_domains(docs, model), steps, most=1)
     return rated.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < F.col("rate") * (1 << 30)).select(docs.columns)
 
 

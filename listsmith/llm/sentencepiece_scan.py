@@ -160,6 +160,9 @@ class Encoder:
         common = self.forward(text[tail:]) if head else None
         out, seen = [], None
         for a, e in entries:
+            if e >= right:  # a short last chunk can lie within one piece
+                out += [(a, e, a, e)] if not final or e == len(text) else []
+                continue
             if head:
                 reached, last, shift = bool(self.forward(text[:head], e, text[a:e])[head]), common, tail
             else:
