@@ -1,8 +1,10 @@
 """Ready-to-run jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` is a folder holding the warehouse tables as ``<name>.parquet``. The
-parameters (campaign, dates, labels) are the defaults of ``listsmith.config`` and
-of each function's keyword arguments; call the operators directly for others.
+``data_dir`` is a folder holding the warehouse tables as ``<name>.parquet``; nothing is ever
+written there. Campaigns and dates are keyword arguments; other settings come from
+``listsmith.config``. Jobs that write take a folder ``out`` and return what they wrote; without
+one they write to a new folder under ``spark.checkpoint.dir``. Reports read the published
+captures, and exports the last tiered build, when there are any of the same data.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ from listsmith.plans import captures as cap
 from listsmith.plans import engagement_reports as er
 from listsmith.plans import exports as ex
 from listsmith.plans import reports as rp
+from listsmith.plans import runs
 from listsmith.plans import scored as scb
 from listsmith.plans import snapshot as snap
 from listsmith.plans import tiered as tb
-from listsmith.sources.tables import Tables
+from listsmith.sources.published import new_folder, publish, published
+from listsmith.sources.tables import Tables, schema_of
 
 TIERED = TieredBuild()
 SCORED = ScoredBuild()
@@ -63,35 +67,68 @@ def _single(t: Tables, aud: DataFrame) -> DataFrame:
 
 
 def _captures(t: Tables, campaign: DataFrame | None = None) -> DataFrame:
+    """Captures of some campaigns, or of all: the published ones, if there are any, else computed."""
     camps = t.campaign if campaign is None else campaign
+    if path := published(t, "captures", CaptureRules()):
+        return cap.read_captures(t.spark, path).join(camps.select("campaign_id"), "campaign_id", "left_semi")
     return cap.first_click_capture(camps, t.issue, t.email_send, t.link_click, CaptureRules())
 
 
 # --- builds ----------------------------------------------------------------------------------
 
-def build_tiered_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current campaign's tiered audience (rejects conflicting copies first)."""
-    t = _t(spark, data_dir)
-    snap.reject_conflicts(t.audience.filter(F.col("campaign_id") == TIERED.campaign_id))
-    return tb.build_tiered_audience(t, TIERED)
+def build_tiered_audience(spark: SparkSession, data_dir: str, out: str | None = None,
+                          cfg: TieredBuild = TIERED) -> DataFrame:
+    """Build a campaign's tiered audience and write it as a snapshot.
 
+    Conflicting copies are rejected first, and every mailable row must end up treated. Counts per hold-out, treatment
+    and mailability are in the snapshot's folder ``_report``.
+    """
+    t, out = _t(spark, data_dir), out or new_folder(spark, "tiered-audience")
+    runs.run_tiered_build(t, out, cfg)
+    publish(t, "tiered", cfg, out)
+    return runs.read_built(spark, out, cfg.campaign_id)
 
-def build_scored_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current campaign's scored audience (rejects conflicting copies first)."""
-    t = _t(spark, data_dir)
-    snap.reject_conflicts(t.audience.filter(F.col("campaign_id") == SCORED.campaign_id))
-    return scb.build_scored_audience(t, SCORED)
 
+def build_scored_audience(spark: SparkSession, data_dir: str, out: str | None = None, ledger: str | None = None,
+                          cfg: ScoredBuild = SCORED) -> DataFrame:
+    """Build a campaign's scored audience and write it as a snapshot, checked and counted like the tiered one.
+
+    Removals for the previous mailing are appended to the folder ``ledger``.
+    """
+    out = out or new_folder(spark, "scored-audience")
+    runs.run_scored_build(_t(spark, data_dir), out, ledger or new_folder(spark, "delivery-ledger"), cfg)
+    return runs.read_built(spark, out, cfg.campaign_id)
+
+
+def _built(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last tiered build of this data, or a new one."""
+    path = published(_t(spark, data_dir), "tiered", TIERED)
+    return runs.read_built(spark, path, TIERED.campaign_id) if path else build_tiered_audience(spark, data_dir)
 
-def merge_built_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audience table with the built tiered campaign's rows replaced, one row per key."""
-    t = _t(spark, data_dir)
-    return snap.merge_built_audience(t.audience, tb.build_tiered_state(t, TIERED), TIERED.campaign_id)
 
+def merge_built_audience(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The audience table with the built tiered campaign's rows replaced, one row per key.
 
-def validate_audience_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys of the audience table needing quarantine, with the problem found."""
-    return snap.validate_audience(_t(spark, data_dir).audience)
+    ``out`` is a stored table partitioned by campaign, of which only the built campaign is replaced. Without it, the
+    audience is first copied to a new one.
+    """
+    built = _built(spark, data_dir)
+    if not out:
+        out = new_folder(spark, "audience")
+        snap.store_audience(_t(spark, data_dir).audience, out)
+    snap.write_merged_campaign(out, built, TIERED.campaign_id)
+    return spark.read.schema(schema_of("audience")).parquet(out).select(*schema_of("audience").names)
+
+
+def validate_audience_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keys of the audience table needing quarantine, with the problem found.
+
+    They are written to ``problems`` in the folder ``out``; the clean keys, one row each, go to ``audience`` beside it,
+    where a build can read them.
+    """
+    out = out or new_folder(spark, "validated")
+    snap.store_audience(snap.quarantine(_t(spark, data_dir).audience, f"{out}/problems"), f"{out}/audience")
+    return spark.read.schema("campaign_id bigint, uid bigint, problem string").parquet(f"{out}/problems")
 
 
 # --- audience steps --------------------------------------------------------------------------
@@ -375,28 +412,33 @@ def engagement_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- exports ---------------------------------------------------------------------------------
 
-def _built(t: Tables) -> DataFrame:
-    return tb.build_tiered_state(t, TIERED)
+def _written(lists: DataFrame, out: str | None, partition: str | None = "list_id") -> DataFrame:
+    """Write lists as CSV with headers, and read them back."""
+    out = out or new_folder(lists.sparkSession, "lists")
+    ex.write_lists(lists, out, partition)
+    return ex.read_lists(lists.sparkSession, out, ", ".join(f"{c} {kind}" for c, kind in lists.dtypes))
 
 
-def export_offer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """External id and list id pairs of the built audience, one list per offer."""
-    return ex.export_offer_lists(_built(_t(spark, data_dir)), OFFER_LISTS)
+def export_offer_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """External id and list id pairs of the built audience, one list and CSV folder per offer."""
+    return _written(ex.export_offer_lists(_built(spark, data_dir), OFFER_LISTS, _t(spark, data_dir).audience), out)
 
 
-def export_owner_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report-only list and the list of members who already own the offered product."""
-    return ex.export_owner_lists(_built(_t(spark, data_dir)), "Offer_Report", 10985, OWNER_ACCESS, 10986)
+def export_owner_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The report-only list and the list of members who already own the offered product, a CSV folder each."""
+    return _written(ex.export_owner_lists(_built(spark, data_dir), "Offer_Report", 10985, OWNER_ACCESS, 10986,
+                                          _t(spark, data_dir).audience), out)
 
 
-def export_member_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flag per mailable member naming offer and test arm."""
-    return ex.export_member_flags(_built(_t(spark, data_dir)), "HK-HarvestDec24-", TIERED.split_key)
+def export_member_flags(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One flag per mailable member naming offer and test arm, as CSV."""
+    return _written(ex.export_member_flags(_built(spark, data_dir), "HK-HarvestDec24-", TIERED.split_key,
+                                           _t(spark, data_dir).audience), out, partition=None)
 
 
 def export_alternating_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other mailable entry-offer member in uid order."""
-    return ex.export_alternating_half(_built(_t(spark, data_dir)), TIERED.entry_offer)
+    return ex.export_alternating_half(_built(spark, data_dir), TIERED.entry_offer, _t(spark, data_dir).audience)
 
 
 def export_buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,28 +447,31 @@ def export_buyer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.export_buyer_accounts(t.order_line, t.audience, REPORT_CAMPAIGN_KEY)
 
 
-def ledger_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Removal instructions for the previous mailing's recent adds; empty on rerun."""
-    t = _t(spark, data_dir)
-    return ex.ledger_removals(t.delivery_ledger, SCORED.previous_interaction_id, AS_OF)
+def ledger_removals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append removals for the previous mailing's recent adds to the ledger rows at ``out``; none on a rerun."""
+    return runs.append_removals(_t(spark, data_dir), out or new_folder(spark, "delivery-ledger"),
+                                SCORED.previous_interaction_id, AS_OF)
 
 
 # --- reports ---------------------------------------------------------------------------------
 
-def first_click_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First click on a list-building email per campaign and member, published as a view."""
-    return cap.publish_captures(_captures(_t(spark, data_dir)))
+def first_click_capture(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """First click on a list-building email per campaign and member, published as a table that the reports read."""
+    t, out = _t(spark, data_dir), out or new_folder(spark, "captures")
+    stored = cap.publish_captures(cap.first_click_capture(t.campaign, t.issue, t.email_send, t.link_click, CaptureRules()), out)
+    publish(t, "captures", CaptureRules(), out)
+    return stored
 
 
-def email_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_order_attribution(spark: SparkSession, data_dir: str, campaign_id: int = REPORT_CAMPAIGN) -> DataFrame:
     """In-window sends crossed with clicked source codes and the member's orders under them."""
     t = _t(spark, data_dir)
     return rp.email_order_attribution(t.campaign, t.issue, t.email_send, t.link_click, t.order_line,
-                                      REPORT_CAMPAIGN, "campaign_mail")
+                                      campaign_id, "campaign_mail")
 
 
-def _roles(t: Tables) -> DataFrame:
-    return rp.resolved_roles(t.campaign, REPORT_CAMPAIGN)
+def _roles(t: Tables, campaign_id: int) -> DataFrame:
+    return rp.resolved_roles(t.campaign, campaign_id)
 
 
 def _role_captures(t: Tables, roles: DataFrame) -> DataFrame:
@@ -434,29 +479,29 @@ def _role_captures(t: Tables, roles: DataFrame) -> DataFrame:
     return _captures(t, t.campaign.filter(F.col("campaign_id").isin(ids)))
 
 
-def comparison_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_campaigns(spark: SparkSession, data_dir: str, campaign_id: int = REPORT_CAMPAIGN) -> DataFrame:
     """A campaign and its two comparison campaigns as role rows."""
-    return _roles(_t(spark, data_dir))
+    return _roles(_t(spark, data_dir), campaign_id)
 
 
-def capture_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_comparison(spark: SparkSession, data_dir: str, campaign_id: int = REPORT_CAMPAIGN) -> DataFrame:
     """Members of a campaign and its comparisons with profile, offer and capture."""
     t = _t(spark, data_dir)
-    roles = _roles(t)
+    roles = _roles(t, campaign_id)
     return rp.capture_comparison(roles, t.audience, _role_captures(t, roles))
 
 
-def order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_comparison(spark: SparkSession, data_dir: str, campaign_id: int = REPORT_CAMPAIGN) -> DataFrame:
     """Members of a campaign and its comparisons with matching orders and a level label."""
     t = _t(spark, data_dir)
-    roles = _roles(t)
+    roles = _roles(t, campaign_id)
     return rp.order_comparison(roles, t.audience, _role_captures(t, roles), t.order_line)
 
 
-def comparison_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_capture_curve(spark: SparkSession, data_dir: str, campaign_id: int = REPORT_CAMPAIGN) -> DataFrame:
     """Cumulative capture rate by day for a campaign and its comparisons."""
     t = _t(spark, data_dir)
-    roles = _roles(t)
+    roles = _roles(t, campaign_id)
     return rp.comparison_capture_curve(roles, t.audience, _role_captures(t, roles))
 
 
@@ -480,11 +525,12 @@ def capture_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.capture_rate_by_treatment(camps, t.audience, _captures(t, camps))
 
 
-def live_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pre-tax payment cash per invoice item since the current campaign's start."""
+def live_campaign_sales(spark: SparkSession, data_dir: str, campaign_id: int = TIERED.campaign_id,
+                        start: date = date(2024, 12, 7)) -> DataFrame:
+    """Pre-tax payment cash per invoice item since a campaign's start."""
     t = _t(spark, data_dir)
     return rp.live_campaign_sales(t.order_line, t.billing_item, t.subscription, t.audience,
-                                  TIERED.campaign_id, date(2024, 12, 7))
+                                  campaign_id, start)
 
 
 def cohort_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,9 +591,9 @@ def _rows(t: Tables, campaign_id: int) -> DataFrame:
     return t.audience.filter(F.col("campaign_id") == campaign_id)
 
 
-def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_counts(spark: SparkSession, data_dir: str, campaign_id: int = REPORT_CAMPAIGN) -> DataFrame:
     """A campaign's rows and members by mailability, treatment and offer."""
-    return au.segment_counts(_rows(_t(spark, data_dir), REPORT_CAMPAIGN))
+    return au.segment_counts(_rows(_t(spark, data_dir), campaign_id))
 
 
 def recent_campaign_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -573,10 +619,10 @@ def suppression_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.suppression_waterfall(rows, Eligibility(as_of=AS_OF), WATERFALL_KEYS)
 
 
-def untreated_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def untreated_audit(spark: SparkSession, data_dir: str, campaign_id: int = REPORT_CAMPAIGN) -> DataFrame:
     """Mailable, untreated members of a past campaign with their newest score."""
     t = _t(spark, data_dir)
-    return au.untreated_audit(_rows(t, REPORT_CAMPAIGN), sc.latest_scores(t.model_score))
+    return au.untreated_audit(_rows(t, campaign_id), sc.latest_scores(t.model_score))
 
 
 def never_sent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -621,9 +667,7 @@ def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiered_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the built tiered audience: members, mailable, each hold-out reason and treatment."""
-    from listsmith.plans.runs import step_report
-
-    return step_report(tb.build_tiered_audience(_t(spark, data_dir), TIERED))
+    return runs.step_report(_built(spark, data_dir))
 
 
 def order_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:

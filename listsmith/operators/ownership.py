@@ -89,7 +89,7 @@ def subscription_profile(subscription: DataFrame, catalog: DataFrame, as_of: dat
     for product_id, lvl in tiers:
         cond = F.col("product_id") == product_id
         level = F.when(cond, F.lit(lvl)) if level is None else level.when(cond, F.lit(lvl))
-    active = active_subscriptions(subscription).join(F.broadcast(flags), "product_id", "left")
+    active = active_subscriptions(subscription).join(flags, "product_id", "left")
     front_id = F.when(F.col("_front"), F.col("product_id"))
     aggs = [F.min("product_id").alias("_lo"), F.max("product_id").alias("_hi"),
             F.max(F.coalesce(F.col("_single_ok"), F.lit(False)).cast("int")).alias("_single_ok"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listsmith.functions import maps
-from listsmith.functions.joins import small_side
+from listsmith.functions.joins import days_between, small_side
 from listsmith.functions.names import contains_ci, series_of_issue
 from listsmith.functions.ranking import exact_positions, ntile
 from listsmith.operators.eligibility import campaign_audience
@@ -46,16 +46,18 @@ def email_order_attribution(campaign: DataFrame, issue: DataFrame, email_send: D
               .withColumn("_series", F.lower(series_of_issue("issue_name"))))
     pairs = issues.join(camp.select(F.lower("email_name").alias("_series"), "list_build_start", "end_date"),
                         "_series").select("issue_id", "issue_name", "subject", "list_build_start", "end_date")
-    sends = (email_send.join(small_side(pairs), "issue_id")
+    sends = (days_between(email_send, "send_date", pairs, "list_build_start", "end_date")
+             .join(small_side(pairs), "issue_id")
              .filter(F.col("send_date").between(F.col("list_build_start"), F.col("end_date")))
              .select("send_date", "issue_id", "issue_name", "subject", "uid", "opened", "clicked").distinct())
     sources = (link_click.filter(F.col("source_code").isNotNull() & (F.col("utm_campaign") == utm))
+               .join(small_side(pairs.select("issue_id").distinct()), "issue_id", "left_semi")
                .select("issue_id", "source_code").distinct())
     key = camp.select("campaign_key")
     orders = (order_line.join(key, "campaign_key", "left_semi")
               .groupBy(F.col("deliver_to_uid").alias("uid"), "source_code")
               .agg(F.sum("orders").cast("long").alias("orders"), F.sum("cash").cast("decimal(28,2)").alias("cash")))
-    return (sends.join(small_side(sources), "issue_id", "left").join(orders, ["uid", "source_code"], "left")
+    return (sends.join(sources, "issue_id", "left").join(orders, ["uid", "source_code"], "left")
             .select("send_date", "issue_id", "issue_name", "subject", "uid", "opened", "clicked", "source_code",
                     "orders", "cash"))
 
@@ -80,8 +82,9 @@ def resolved_roles(campaign: DataFrame, campaign_id: int) -> DataFrame:
 
 def role_members(roles: DataFrame, audience: DataFrame) -> DataFrame:
     """Each role campaign's audience, one row per member and role."""
-    small = F.broadcast(roles.select("role", "campaign_id", "campaign_key"))
-    return audience_once(audience, small).join(small, "campaign_id")
+    small = roles.select("role", "campaign_id", "campaign_key")
+    ids = [r.campaign_id for r in small.collect()]
+    return audience_once(audience.filter(F.col("campaign_id").isin(ids))).join(F.broadcast(small), "campaign_id")
 
 
 def capture_comparison(roles: DataFrame, audience: DataFrame, captures: DataFrame) -> DataFrame:
@@ -153,7 +156,9 @@ def live_campaign_sales(order_line: DataFrame, billing_item: DataFrame, subscrip
     lines = order_line.filter((F.to_date("ordered_at") >= F.lit(start))
                               & contains_ci("promotion_name", promotion_marker)
                               & ~F.col("promotion_name").contains(excluded_marker))
-    paid = (billing_item.filter(F.col("type_name") == payment_type).dropDuplicates(["transaction_item_id"])
+    # Only payments of these lines are shuffled to drop repeats.
+    paid = (billing_item.filter(F.col("type_name") == payment_type)
+            .join(lines.select("order_item_id"), "order_item_id", "left_semi").dropDuplicates(["transaction_item_id"])
             .select("order_item_id", "invoice_item_id", "type_name", "amount_before_tax"))
     subs = (subscription.filter(F.col("start_date") >= F.lit(start))
             .select(F.col("uid").alias("deliver_to_uid"), "product_id", "subscription_id"))
@@ -228,18 +233,17 @@ def capture_curve(captures: DataFrame) -> DataFrame:
 def comparison_capture_curve(roles: DataFrame, audience: DataFrame, captures: DataFrame,
                              days: int = 60) -> DataFrame:
     """Cumulative capture rate by day for a campaign and its comparisons, side by side."""
-    compared = capture_comparison(roles, audience, captures)
-    sizes = compared.groupBy("role", "campaign_id").agg(F.count(F.lit(1)).alias("members"))
-    daily = (compared.filter(F.col("days_since_lb_start") <= days)
-             .groupBy("role", F.greatest(F.col("days_since_lb_start"), F.lit(1)).alias("day"))
-             .agg(F.count(F.lit(1)).alias("_n")))
+    # Day 0 stands for members without a capture within ``days``, so one aggregation gives sizes and captures.
+    day = F.when(F.col("days_since_lb_start") <= days, F.greatest("days_since_lb_start", F.lit(1))).otherwise(0)
+    per_role = (capture_comparison(roles, audience, captures).groupBy("role", day.alias("day"))
+                .agg(F.count(F.lit(1)).alias("_n")).groupBy("role")
+                .agg(F.sum("_n").alias("members"), F.map_from_entries(F.collect_list(F.struct("day", "_n"))).alias("_days")))
     w = Window.partitionBy("role").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     # One row per role and day: at most three roles times ``days``.
-    rows = (roles.select("role", "campaign_id", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day"))
-            .join(daily, ["role", "day"], "left")
-            .join(sizes.drop("campaign_id"), "role", "left")
+    rows = (roles.join(per_role, "role", "left")
+            .select("role", "campaign_id", "members", "_days", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day"))
             .withColumn("members", F.coalesce("members", F.lit(0)).cast("long"))
-            .withColumn("cumulative", F.sum(F.coalesce("_n", F.lit(0))).over(w).cast("long")))
+            .withColumn("cumulative", F.sum(F.coalesce(F.try_element_at("_days", "day"), F.lit(0))).over(w).cast("long")))
     rate = F.when(F.col("members") > 0, F.col("cumulative") / F.col("members"))
     return rows.select("role", "day", "campaign_id", "members", "cumulative", rate.cast("double").alias("rate"))
 

@@ -52,17 +52,6 @@ SCHEMAS: dict[str, str] = {
                         "created_at timestamp_ntz, processed_at timestamp_ntz"),
 }
 
-# Columns whose equality makes two rows copies of one another; reading "each row once"
-# drops repeats on these keys, which is cheaper than comparing every column.
-COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "audience": ("campaign_id", "uid"),
-    "link_click": ("click_id",),
-    "web_visit": ("visit_id",),
-    "billing_item": ("transaction_item_id",),
-    "model_score": ("score_id",),
-    "delivery_ledger": ("account_id", "id"),
-}
-
 
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
@@ -73,12 +62,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def once(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact repeats of a table's rows, using its copy key when it has one."""
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(list(keys)) if keys else df.distinct()
-
-
 class Tables:
     """Lazy access to the warehouse tables of one folder: ``Tables(spark, path).audience``."""
 
@@ -94,10 +77,6 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
-    def once(self, name: str) -> DataFrame:
-        """The table with exact repeats dropped."""
-        return once(getattr(self, name), name)
-
     def replace(self, name: str, df: DataFrame) -> "Tables":
         """The same tables with ``name`` served by ``df`` (for example a validated audience)."""
         other = Tables(self.spark, self.data_dir)

@@ -6,6 +6,7 @@ import inspect
 import pytest
 
 from listsmith import jobs
+from listsmith.sources import published
 
 JOBS = sorted(name for name, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == "listsmith.jobs" and not name.startswith("_"))
@@ -42,3 +43,29 @@ def test_the_check_sees_a_single_partition_window(spark):
     lines = [[x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Window [" in x][0]
              for df in (bad, good)]
     assert [_bracket_groups(x) for x in lines] == [2, 3]
+
+
+def _scan(df, column: str) -> str:
+    """Pushed filters of the first scan that reads ``column``."""
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return next(line[line.index("PushedFilters"):line.index("ReadSchema")] for line in plan.splitlines()
+                if "PushedFilters" in line and f"{column}:" in line[line.index("ReadSchema"):])
+
+
+@pytest.mark.parametrize("name", ["ab_test_readout", "score_decile_response", "capture_comparison", "order_comparison",
+                                  "comparison_capture_curve", "capture_summary", "capture_rate_by_treatment",
+                                  "email_order_attribution"])
+def test_capture_reports_read_only_the_days_of_their_campaigns(spark, data_root, name, monkeypatch):
+    monkeypatch.setattr(published, "_PATHS", {})
+    pushed = _scan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), "send_date")
+    assert "GreaterThanOrEqual(send_date" in pushed and "LessThanOrEqual(send_date" in pushed
+
+
+@pytest.mark.parametrize("name", ["capture_comparison", "order_comparison", "comparison_capture_curve"])
+def test_comparisons_read_only_their_campaigns(spark, data_root, name, monkeypatch):
+    monkeypatch.setattr(published, "_PATHS", {})
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    assert "In(campaign_id" in _scan(df, "relationship_type" if name == "capture_comparison" else "uid")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "email_send" in line for line in plan.splitlines()) <= 1
