@@ -49,13 +49,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out poor and toxic text until the target weights hold; a hash of the text decides who stays.
+    """Thin out poor and toxic text to their target weights at most; a hash of the text decides who stays.
 
-    A document is used once at most. Texts without words follow the same rule.
+    Where there is less of them, nothing else is dropped for it. A document is used once at most. Texts without words follow the same rule.
     """
     model = mixing.learn_domains(jobs.labelled_domains(spark, data_dir, docs))
     compact = mixing.score_domains(docs.select("text"), model).drop("text").checkpoint()
-    steps = mixing.fit_rates(compact, mixing.targets_for(compact, model, jobs.MIX), most=1)
+    steps = mixing.fit_rates(compact, mixing.targets_for(compact, model, jobs.MIX, at_most=jobs.UNWANTED), most=1)
     rated = mixing.add_rates(mixing.score_domains(docs, model), steps, most=1)
     return rated.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < F.col("rate") * (1 << 30)).select(docs.columns)
 

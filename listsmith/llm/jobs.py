@@ -12,6 +12,8 @@ from listsmith.llm.batches import learning_fold
 
 #: Domains wanted in a training mix, by share of its tokens.
 MIX = {"good": 0.93, "poor": 0.05, "toxic": 0.02}
+#: Domains that may have less than their share: a lack of them costs no good text.
+UNWANTED = ("poor", "toxic")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,7 +71,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     model = mixing.learn_domains(labelled_domains(spark, data_dir, docs))
     scored = mixing.score_domains(docs, model).drop("text").checkpoint()
-    steps = mixing.fit_rates(scored, mixing.targets_for(scored, model, MIX), most=1)
+    steps = mixing.fit_rates(scored, mixing.targets_for(scored, model, MIX, at_most=UNWANTED), most=1)
     shares = [F.col("domains")[i].alias(f"{name}_share") for i, name in enumerate(model.domains)]
     return mixing.add_rates(scored, steps, most=1).select("doc_id", "source", "tokens", *shares, "rate")
 

@@ -7,6 +7,7 @@ the domains' expected token totals match the targets while they stay as near to
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,16 +156,30 @@ def add_rates(scored: DataFrame, steps: np.ndarray, most: float = np.inf) -> Dat
                   lambda batch: {"rate": follow(_matrix(batch, steps.shape[1]), steps, most)})
 
 
-def targets_for(scored: DataFrame, model: DomainModel, weights: dict[str, float]) -> np.ndarray:
+def targets_for(scored: DataFrame, model: DomainModel, weights: dict[str, float], at_most: Collection[str] = ()) -> np.ndarray:
     """Token totals in proportion to ``weights``, as many as the documents give without using any domain twice.
 
-    Domains without a weight get none.
+    For domains in ``at_most``, weights are upper bounds: their text never limits the others. Where it is scarce, all
+    of it is wanted and the mix has less of it. Domains without a weight get none.
     """
     parts = [F.sum(F.col("tokens") * F.col("domains")[i]) for i in range(len(model.domains))]
     have = np.array([x or 0.0 for x in scored.agg(*parts).first()])
     want = np.array([max(0.0, weights.get(d, 0.0)) for d in model.domains])
-    fits = have[want > 0] / want[want > 0]
-    return want * (fits.min() if len(fits) else 0)
+    want = want / (want.sum() or 1)
+    bounded = np.array([d in at_most for d in model.domains])
+    sought = (want > 0) & ~bounded
+    if not sought.any():
+        bounded, sought = np.zeros(len(want), bool), want > 0
+    fits = have[sought] / want[sought]
+    targets = want * (fits.min() if len(fits) else 0)
+    # Scarce domains are used up one by one, the scarcest first. Each makes the mix smaller, and so the others' bounds.
+    limited = np.flatnonzero((want > 0) & bounded)
+    for i in limited[np.argsort(have[limited] / want[limited], kind="stable")]:
+        if have[i] >= targets[i]:
+            break
+        targets[i], bounded[i] = have[i], False
+        targets[bounded] = want[bounded] * targets[~bounded].sum() / (1 - want[bounded].sum())
+    return targets
 
 
 def _matrix(batch: pa.RecordBatch, size: int) -> np.ndarray:

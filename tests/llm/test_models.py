@@ -63,6 +63,17 @@ def test_mixing_reaches_its_targets(spark):
     assert len(mixing.fit_rates(table.limit(0), np.zeros(3))) == 0
 
 
+def test_scarce_unwanted_text_costs_no_good_text(spark):
+    kinds = [(0.98, 0.015, 0.005)] * 900 + [(0.02, 0.97, 0.01)] * 300 + [(0.01, 0.01, 0.98)] * 2
+    table = spark.createDataFrame([(100, list(k)) for k in kinds], "tokens long, domains array<double>")
+    model = mixing.DomainModel(("good", "poor", "toxic"), np.zeros((1, 3)))
+    have = 100 * np.array(kinds).sum(axis=0)
+    targets = mixing.targets_for(table, model, {"good": 0.93, "poor": 0.05, "toxic": 0.02}, at_most=("poor", "toxic"))
+    assert targets == pytest.approx([have[0], targets.sum() * 0.05, have[2]])
+    rates = [r.rate for r in mixing.add_rates(table, mixing.fit_rates(table, targets, most=1), most=1).collect()]
+    assert min(rates[:900]) > 0.97 and max(rates[900:1200]) < 0.3
+
+
 def test_domains_are_learnt_and_odd_texts_scored(spark):
     rows = [(f"{'good fine' if i % 2 else 'poor bad'} text {i}", "up" if i % 2 else "down") for i in range(60)]
     model = mixing.learn_domains(spark.createDataFrame([*rows, ("x", None)], "text string, domain string"))
