@@ -68,13 +68,13 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str],
     return extend(docs, dict.fromkeys(columns.values(), "binary") | dict.fromkeys(alike or {}, "double"), fill)
 
 
-def group_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 16) -> DataFrame:
+def group_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 16, block: int = 1_000) -> DataFrame:
     """Group documents by links between texts whose shingles have a Jaccard similarity of ``similarity`` or more.
 
     Returns ``doc_id`` and ``group_id``, the smallest id of its group, for every row. Texts with one fingerprint form a
-    class first. Classes that share a band of their fingerprints are candidates: each is compared with the smallest
-    and with the next smaller class of the band, on the shingles themselves. So a band of any size
-    makes two pairs for each class at most, and copies are linked through the classes between them.
+    class first. Classes that share a band of their fingerprints are candidates, compared on the shingles themselves:
+    first each with the smallest and with the next smaller class of the band, then all pairs of the band that these links
+    leave in different groups. Bands are split into blocks of about ``block`` classes, and each two blocks are paired apart.
     """
     checkpoint_dir(docs.sparkSession)
     marked = add_fingerprints(docs.select("doc_id", "text"), {"text": "mark"})
@@ -86,13 +86,36 @@ def group_copies(docs: DataFrame, similarity: float = 0.8, bands: int = 16) -> D
     banded = classes.select("node", keys.alias("band", "key")).select("node", "band", "key", in_band.alias("before"))
     least = banded.groupBy("band", "key").agg(F.min("node").alias("first")).join(banded.where("before is not null"), ["band", "key"])
     pairs = (least.select("node", F.explode(F.array("first", "before")).alias("other")).distinct()).checkpoint()
+    links = _verified(docs, pairs, similarity).checkpoint()
+    groups = components(links).checkpoint()
+    apart = _pairs_apart(banded.select("node", "band", "key").join(groups, "node", "left"), block).checkpoint()
+    links = links.union(_verified(docs, apart, similarity))
+    roots = classes.join(components(links), "node", "left").select("mark", F.coalesce("root", "node").alias("group_id"))
+    return ids.join(roots, "mark", "left").select("doc_id", "group_id")
+
+
+def _pairs_apart(banded: DataFrame, block: int) -> DataFrame:
+    """All distinct pairs of classes that share a band but no ``root``; a class without one is its own."""
+    banded = banded.withColumn("root", F.coalesce("root", "node"))
+    sizes = (banded.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
+             .where("a < b").select("band", "key", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
+    dealt = banded.join(sizes, ["band", "key"]).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    # A pair of classes meets once: where the first one's block is ``low`` and the second one's is ``high``.
+    left = dealt.select("band", "key", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high"),
+                        "node", "root")
+    right = dealt.select("band", "key", F.explode(F.sequence(F.lit(0), "own")).alias("low"), F.col("own").alias("high"),
+                         F.col("node").alias("other"), F.col("root").alias("other_root"))
+    return (left.join(right, ["band", "key", "low", "high"]).where("root != other_root and (low < high or node < other)")
+            .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct())
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs of ids whose texts' shingles have a Jaccard similarity of ``similarity`` or more."""
     members = pairs.select("node").union(pairs.select("other")).distinct()
     sets = _shingle_sets(docs.join(members.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"]))
     both = (pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("other", "b"), "other"))
     shared = F.size(F.array_intersect("a", "b"))
-    links = both.where(shared / (F.size("a") + F.size("b") - shared) >= similarity).select("node", "other")
-    roots = classes.join(components(links), "node", "left").select("mark", F.coalesce("root", "node").alias("group_id"))
-    return ids.join(roots, "mark", "left").select("doc_id", "group_id")
+    return both.where(shared / (F.size("a") + F.size("b") - shared) >= similarity).select("node", "other")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:

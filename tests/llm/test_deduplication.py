@@ -101,3 +101,19 @@ def test_fingerprints_estimate_similarity_and_group_copies(docs):
     pair = table.sparkSession.createDataFrame([(" ".join(words), " ".join(half))], "a string, b string")
     row = fingerprints.add_fingerprints(pair, {"a": "x", "b": "y"}, {"alike": ("x", "y")}).first()
     assert len(row.x) == 128 and abs(row.alike - 1 / 3) < 0.2
+
+
+def test_copies_are_grouped_across_half_similar_texts(docs):
+    """Pairs of near copies, all with one long passage, so that other texts lie between them in most bands."""
+    rng = random.Random(8)
+
+    def some(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, own = some(600), [some(35) for _ in range(40)]
+    texts = [" ".join(passage + part + some(65)) for part in own + own]
+    sets = [set(fingerprints.shingles(t.encode()).tolist()) for t in texts]
+    similar = [[len(a & b) / len(a | b) >= 0.8 for b in sets] for a in sets]
+    assert all(row == [j % 40 == i % 40 for j in range(80)] for i, row in enumerate(similar))
+    for block in (1_000, 7):
+        rows = fingerprints.group_copies(docs(*texts), block=block).orderBy("doc_id").collect()
+        assert [r.group_id for r in rows] == [*range(40), *range(40)]
