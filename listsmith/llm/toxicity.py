@@ -7,17 +7,21 @@ that 0.5 is the threshold everywhere.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listsmith.llm.batches import extend, hashed_words, texts
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
+#: Parts of the learning sample; each is scored by a network fitted to the others.
+FOLDS = 5
+#: Histograms of log-odds have this many bins on each side of zero, and so many for each unit.
+BINS, BINS_PER_UNIT = 1_600, 32
 #: Frequent function words that tell a text's language.
 FUNCTION_WORDS = {
     "en": "the and of to in is that for it was with as are this",
@@ -40,58 +44,96 @@ class ToxicityModel:
 def learn_toxicity(labelled: DataFrame, max_rows: int = 4_000, epochs: int = 12) -> ToxicityModel:
     """Learn from the columns ``text`` and ``toxic`` (1 or 0).
 
-    Up to about ``max_rows`` rows are used, half of them toxic where there are enough, chosen by a hash of the text. Rows
-    without a label are ignored. With one kind of row only, or none, every text scores alike.
+    Networks are fitted to up to about ``max_rows`` rows, half of them toxic where there are enough, chosen by a hash of
+    the text. Thresholds come from all labelled rows, each scored by a network that wasn't fitted to it. Rows without a
+    label are ignored. With one kind of row only, or none, every text scores alike.
     """
     labelled = labelled.where("toxic in (0, 1)").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
     sizes = dict(labelled.groupBy("toxic").count().collect())
     share = F.lit(0)
     for kind, n in sizes.items():
         share = F.when(F.col("toxic") == kind, int(min(1, max_rows / 2 / n) * (1 << 20)) + 1).otherwise(share)
-    rows = extend(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share), {"words": "array<int>"},
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share
+    rows = extend(labelled.where(chosen), {"words": "array<int>"},
                   lambda batch: {"words": [_buckets(t) for t in texts(batch)]}, keep=["toxic"]).toPandas()
     rows["words"] = [np.asarray(w, np.int32) for w in rows["words"]]
-    rows = rows.iloc[np.argsort([xxhash.xxh3_64_intdigest(w.tobytes()) for w in rows["words"]], kind="stable")]
-    docs, truth = [np.append(w, [BUCKETS] * WIDTHS[-1]) for w in rows["words"]], rows["toxic"].to_numpy(float)
-    prior = np.clip(sizes.get(1, 0) / max(1, sum(sizes.values())), 1e-3, 1 - 1e-3)
-    network = _Network(docs, truth)
-    if 0 < truth.sum() < len(truth):
-        kept = np.arange(len(docs)) % 5 != 0
-        network.train(np.flatnonzero(kept), epochs)
-    else:
-        kept = np.zeros(len(docs), bool)
-    model = ToxicityModel(*network.arrays(), np.zeros(len(FUNCTION_WORDS) + 1))
-    scores = np.array([score(model, w)[0] for w in rows["words"]])
-    groups = np.array([language_of(w) for w in rows["words"]], int)
-    return ToxicityModel(model.words, model.biases, model.output, _thresholds(scores, truth, groups, ~kept, prior))
+    marks = np.array([xxhash.xxh3_64_intdigest(w.tobytes()) for w in rows["words"]], np.uint64)
+    order = np.argsort(marks, kind="stable")
+    docs, truth, folds = [rows["words"].iloc[i] for i in order], rows["toxic"].to_numpy(int)[order], marks[order] % FOLDS
+    if not 0 < truth.sum() < len(truth):
+        return _fitted(docs, truth, np.zeros(0, int), epochs)
+    model = _fitted(docs, truth, np.flatnonzero(folds != 0), epochs)
+    odds = _cross_scores(labelled.sparkSession, docs, truth, folds, epochs)
+    for i in np.flatnonzero(folds == 0):
+        odds[i] = score(model, docs[i])[0]
+    counts = np.zeros((len(FUNCTION_WORDS) + 1, 2, 2 * BINS))
+    np.add.at(counts, ([language_of(w) for w in docs], truth, _bins(odds)), 1)
+    for language, toxic, place, n in _histogram(labelled.where(~chosen), model).collect():
+        counts[language, toxic, place] += n
+    return replace(model, thresholds=_thresholds(counts))
+
+
+def _fitted(docs: list[np.ndarray], truth: np.ndarray, rows: np.ndarray, epochs: int) -> ToxicityModel:
+    """A model fitted to some of the documents, with thresholds of zero."""
+    network = _Network([np.append(w, [BUCKETS] * WIDTHS[-1]) for w in docs], truth)
+    if len(rows):
+        network.train(rows, epochs)
+    return ToxicityModel(*network.arrays(), np.zeros(len(FUNCTION_WORDS) + 1))
+
+
+def _cross_scores(spark: SparkSession, docs: list[np.ndarray], truth: np.ndarray, folds: np.ndarray, epochs: int) -> np.ndarray:
+    """Log-odds of the documents of all folds but the first, by networks fitted to the other folds, each in its own task."""
+    shared = spark.sparkContext.broadcast((docs, truth, folds))
+
+    def run(batches):
+        docs, truth, folds = shared.value
+        for batch in batches:
+            for fold in batch.column("id").to_pylist():
+                model, own = _fitted(docs, truth, np.flatnonzero(folds != fold), epochs), np.flatnonzero(folds == fold)
+                odds = pa.array([score(model, docs[i])[0] for i in own], pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), odds], names=["i", "odds"])
+
+    out = np.zeros(len(docs))
+    for i, odds in spark.range(1, FOLDS, 1, FOLDS - 1).mapInArrow(run, "i long, odds double").collect():
+        out[i] = odds
+    return out
+
+
+def _bins(odds: np.ndarray) -> np.ndarray:
+    return np.clip(np.floor(np.asarray(odds) * BINS_PER_UNIT) + BINS, 0, 2 * BINS - 1).astype(int)
+
+
+def _histogram(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Numbers of texts by language, label and bin of their log-odds."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def fill(batch: pa.RecordBatch) -> dict[str, list]:
+        words = [_buckets(t) for t in texts(batch)]
+        return {"language": [language_of(w) for w in words], "place": _bins([score(shared.value, w)[0] for w in words])}
+
+    return (extend(labelled, {"language": "int", "place": "int"}, fill, keep=["toxic"])
+            .groupBy("language", "toxic", "place").count())
 
 
 def _buckets(text: bytes | None) -> np.ndarray:
     return (hashed_words(text or b"") % np.uint64(BUCKETS)).astype(np.int32)
 
 
-def _thresholds(scores: np.ndarray, truth: np.ndarray, groups: np.ndarray, unseen: np.ndarray, prior: float) -> np.ndarray:
-    """Score with the fewest errors on unseen rows, by language; the overall one where few rows are toxic or not."""
-    weights = np.where(truth == 1, prior / max(1, truth.sum()), (1 - prior) / max(1, len(truth) - truth.sum()))
-
-    def best(rows: np.ndarray) -> float:
-        order = np.argsort(scores[rows], kind="stable")
-        s, t, w = scores[rows][order], truth[rows][order], weights[rows][order]
-        # Errors when the first i rows are called clean and the others toxic.
-        errors = np.concatenate(([0], np.cumsum(w * t))) + np.concatenate((np.cumsum((w * (1 - t))[::-1])[::-1], [0]))
-        low = np.flatnonzero(errors <= errors.min() + 1e-12)
-        i = int(low[len(low) // 2])
-        return float((s[max(0, i - 1)] + s[min(len(s) - 1, i)]) / 2)
-
-    if not (0 < truth[unseen].sum() < unseen.sum()):
-        return np.zeros(len(FUNCTION_WORDS) + 1)
-    overall = best(np.flatnonzero(unseen))
-    out = np.full(len(FUNCTION_WORDS) + 1, overall)
-    for g in range(len(out)):
-        rows = np.flatnonzero(unseen & (groups == g))
-        if min(truth[rows].sum(), len(rows) - truth[rows].sum()) >= 20:
-            out[g] = best(rows)
-    return out
+def _thresholds(counts: np.ndarray) -> np.ndarray:
+    """Log-odds with the fewest errors by language, given counts by language, label and bin.
+
+    Languages with few toxic or few other texts get the overall threshold.
+    """
+    def best(clean: np.ndarray, toxic: np.ndarray) -> float:
+        # Errors when the bins before each edge are called clean and the others toxic.
+        errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
+        used = np.flatnonzero(clean + toxic)
+        edges = np.arange(used[0], used[-1] + 2)
+        low = edges[errors[edges] == errors.min()]
+        return float((low[len(low) // 2] - BINS) / BINS_PER_UNIT)
+
+    overall = best(*counts.sum(axis=0))
+    return np.array([best(*own) if own.sum(axis=1).min() >= 20 else overall for own in counts])
 
 
 _LANGUAGE = np.full(BUCKETS + 1, len(FUNCTION_WORDS))

@@ -49,6 +49,17 @@ def test_toxicity_finds_learnt_words_in_unseen_texts(spark):
     assert toxicity.add_toxicity(unseen, one_kind).where("score is null").count() == 0
 
 
+def test_each_language_with_enough_labels_gets_its_threshold(spark, monkeypatch):
+    rng = random.Random(7)
+    given = []
+    monkeypatch.setattr(toxicity, "_thresholds", lambda counts, own=toxicity._thresholds: given.append(counts) or own(counts))
+    rows = [(f"{say(rng, lang, 20)} {'vile' if i % 4 == 0 else 'fine'} {i}", int(i % 4 == 0))  # made-up insult
+            for lang, n in (("en", 600), ("de", 120)) for i in range(n)]
+    for most in (4_000, 200):
+        toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), max_rows=most, epochs=2)
+        assert given.pop().sum(axis=2)[:2].tolist() == [[450, 150], [90, 30]]
+
+
 def test_mixing_reaches_its_targets(spark):
     rng = np.random.default_rng(2)
     shares = rng.dirichlet((0.3, 0.3, 0.3), 900)
