@@ -99,12 +99,18 @@ def _search(vectors: DataFrame, queries: dict[int, list[float]], length: int, k:
                         # Rounded, so that equal vectors tie whatever their place; rows are in order of id.
                         score = np.round(units[who] @ unit_rows[at].T, 12)
                         score[ids[who][:, None] == own[at]] = -np.inf
-                        best = np.argsort(-score, axis=1, kind="stable")[:, :k]
+                        best = _best_rows(score, own[at], k)
                         pairs.append(np.stack((np.repeat(who, best.shape[1]), at[best].ravel()), axis=1))
             who, at = np.unique(np.concatenate(pairs), axis=0).T
             other = ids[who] != own[at]
             who, at = who[other], at[other]
             score = cosine(asked[who], rows[at])
+            order = np.lexsort((-score, own[at], who))
+            who, at, score = who[order], at[order], score[order]
+            # The best row of each id stands for it.
+            first = np.ones(len(who), bool)
+            first[1:] = (who[1:] != who[:-1]) | (own[at[1:]] != own[at[:-1]])
+            who, at, score = who[first], at[first], score[first]
             order = np.lexsort((own[at], -score, who))
             who, at, score = who[order], at[order], score[order]
             rank = np.arange(len(who)) - np.searchsorted(who, who)
@@ -119,6 +125,17 @@ def _search(vectors: DataFrame, queries: dict[int, list[float]], length: int, k:
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def _best_rows(score: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the ``k`` largest scores in each row, one for each id; ``own`` has the columns' ids in order."""
+    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    if len(starts) == len(own):
+        return np.argsort(-score, axis=1, kind="stable")[:, :k]
+    top = np.maximum.reduceat(score, starts, axis=1)
+    held = score == np.repeat(top, np.diff(np.append(starts, len(own))), axis=1)
+    columns = np.minimum.reduceat(np.where(held, np.arange(len(own)), len(own)), starts, axis=1)
+    return np.take_along_axis(columns, np.argsort(-top, axis=1, kind="stable")[:, :k], axis=1)
+
+
 def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Cosine of each row of ``a`` with the same row of ``b``."""
     return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))

@@ -120,3 +120,13 @@ def test_few_vectors_are_all_found(spark):
     found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).collect()
     assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2)]
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark):
+    rng = np.random.default_rng(4)
+    near = [(i, [1.0, i / 100, *rng.normal(0, 1e-3, 6).tolist()]) for i in range(8)]
+    again = [near[1]] * 6 + [(2, [1.0, 0.02 + j / 1_000] + [0.0] * 6) for j in range(6)]
+    far = [(i, rng.normal(size=8).tolist()) for i in range(100, 160)]
+    table = spark.createDataFrame(near + again + far, "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0"), k=5).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [1, 2, 3, 4, 5]
