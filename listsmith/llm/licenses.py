@@ -34,6 +34,19 @@ TEMPLATES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
 }
 
+#: Short notices with their labels, for licences whose template is a long paragraph. Words like "the terms of" may stand in between.
+NOTICES = {
+    "under the MIT License": "mit",
+    "The MIT License (MIT)": "mit",
+    "under the BSD License": "bsd",
+    "under the BSD 2-Clause License": "bsd",
+    "under the BSD 3-Clause License": "bsd",
+    "under the 2-Clause BSD License": "bsd",
+    "under the 3-Clause BSD License": "bsd",
+    "under the ISC License": "isc",
+    "under the Mozilla Public License 2.0": "mpl-2.0",
+}
+
 
 def words_of(text: str) -> list[str]:
     """Words as the scan sees them: A-Z lower-cased, separated by ASCII characters that are no letters or digits."""
@@ -41,19 +54,20 @@ def words_of(text: str) -> list[str]:
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
-                  covered: float = 0.8, drift: int = 3) -> DataFrame:
+                  covered: float = 0.8, drift: int = 3, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Licence phrases and texts in each document's whole ``text``.
 
-    A phrase has two words at least and counts at every place. A template is found where ``covered`` of its word
+    A phrase has two words at least and counts at every place. A template or notice is found where ``covered`` of its word
     pairs stand on diagonals at most ``drift`` words apart, within twice its length.
 
     Returns ``doc_id, n_words, n_base`` (places of phrases), ``first_word, last_word`` (smallest and largest of
-    these places, words counted from 0; null without any), ``base_labels``, ``labels`` (those of templates too; both
+    these places, words counted from 0; null without any), ``base_labels``, ``labels`` (those of templates and notices too; both
     distinct, sorted and comma-joined) and ``score`` (the largest share of a text that was covered, 0 without finds).
     A null text is an empty one. Rows alike in id and text give one row.
     """
     known = [(True, label, words_of(text)) for text, label in phrases.items()]
     known += [(False, label, words_of(text)) for label, text in templates.items()]
+    known += [(False, label, words_of(text)) for text, label in notices.items()]
     places = [(i, exact, label, len(words) - 1, at, *words[at:at + 2])
               for i, (exact, label, words) in enumerate(known) for at in range(len(words) - 1)]
     grams = docs.sparkSession.createDataFrame(

@@ -58,6 +58,15 @@ def test_licence_texts_are_found_with_a_word_changed(docs):
     assert [r.labels for r in found] == ["mit", ""] and 0.8 <= found[0].score < 1
 
 
+def test_short_licence_notices_are_found(docs):
+    notices = {"Released under the MIT License.": "mit", "Available under the terms of the MIT license": "mit",
+               "Licensed under the BSD 3-Clause License": "bsd", "Distributed under the ISC License.": "isc",
+               "Licensed under the Mozilla Public License, version 2.0": "mpl-2.0",
+               "Licensed under the Mozilla Public License, version 1.1": "", "under the licence of MIT": ""}
+    found = licenses.scan_licenses(docs(*(f"some text\n{n}\nmore text" for n in notices))).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(notices.values())
+
+
 def test_conversations_can_be_read_back(spark):
     """Turns, made up, that contain the template's own marks in every role."""
     template = ChatTemplate()
