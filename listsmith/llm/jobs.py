@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listsmith.llm import language, licenses, lines, mixing, neighbours, sentencepiece_scan, simhash, toxicity
+from listsmith.llm import (language, licenses, lines, mixing, neighbours, packing, phrases, repetitions, sentencepiece_scan,
+                           simhash, toxicity)
 from listsmith.llm.batches import learning_fold
 
 #: Domains wanted in a training mix, by share of its tokens.
@@ -95,3 +96,32 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def repeated_rounds(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in each text: how many, the one with most rounds, and digests of all runs and of what is left."""
+    found = repetitions.collapse_repetitions(docs.select("doc_id", "text"))
+
+    def before(a: F.Column, b: F.Column) -> F.Column:
+        rounds = b["length"] * a["period"] - a["length"] * b["period"]
+        order = [rounds, a["start"] - b["start"], a["period"] - b["period"]]
+        return F.coalesce(*[F.when(o != 0, F.signum(o).cast("int")) for o in order], F.lit(0))
+
+    best = F.try_element_at(F.array_sort("runs", before), F.lit(1))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("lines", lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 1,024."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_pieces(packing.cut_documents(_table(spark, data_dir, "documents"), ranks_file))
