@@ -9,7 +9,7 @@ captures, and exports the last tiered build, when there are any of the same data
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,16 @@ from listsmith.plans import audits as au
 from listsmith.plans import captures as cap
 from listsmith.plans import engagement_reports as er
 from listsmith.plans import exports as ex
+from listsmith.plans import history as hi
+from listsmith.plans import ledger as le
 from listsmith.plans import reports as rp
 from listsmith.plans import runs
 from listsmith.plans import scored as scb
 from listsmith.plans import snapshot as snap
 from listsmith.plans import tiered as tb
+from listsmith.plans.last_clicks import last_click_orders as _last_click_orders
 from listsmith.sources.published import new_folder, publish, published
+from listsmith.sources.stored import StoredTable, lasting_folder
 from listsmith.sources.tables import Tables, schema_of
 
 TIERED = TieredBuild()
@@ -78,15 +82,18 @@ def _captures(t: Tables, campaign: DataFrame | None = None) -> DataFrame:
 
 def build_tiered_audience(spark: SparkSession, data_dir: str, out: str | None = None,
                           cfg: TieredBuild = TIERED) -> DataFrame:
-    """Build a campaign's tiered audience and write it as a snapshot.
+    """Build a campaign's tiered audience and keep it as a new version at ``out``.
 
-    Conflicting copies are rejected first, and every mailable row must end up treated. Counts per hold-out, treatment
-    and mailability are in the snapshot's folder ``_report``.
+    Conflicting copies are rejected first, and every mailable row must end up treated; else the versions before it stay
+    current. Counts by hold-out, treatment and mailability, and after each step, are stored beside the rows.
     """
-    t, out = _t(spark, data_dir), out or new_folder(spark, "tiered-audience")
-    runs.run_tiered_build(t, out, cfg)
-    publish(t, "tiered", cfg, out)
-    return runs.read_built(spark, out, cfg.campaign_id)
+    return _build(runs.run_tiered_build, _t(spark, data_dir), cfg, out or new_folder(spark, "tiered-audience"))
+
+
+def _build(run, t: Tables, cfg: TieredBuild | ScoredBuild, out: str, *more: str) -> DataFrame:
+    run(t, out, *more, cfg)
+    publish(t, "build", cfg, out)
+    return runs.read_built(t.spark, out, cfg.campaign_id, runs.build_mark(t, cfg))
 
 
 def build_scored_audience(spark: SparkSession, data_dir: str, out: str | None = None, ledger: str | None = None,
@@ -95,15 +102,16 @@ def build_scored_audience(spark: SparkSession, data_dir: str, out: str | None =
 
     Removals for the previous mailing are appended to the folder ``ledger``.
     """
-    out = out or new_folder(spark, "scored-audience")
-    runs.run_scored_build(_t(spark, data_dir), out, ledger or new_folder(spark, "delivery-ledger"), cfg)
-    return runs.read_built(spark, out, cfg.campaign_id)
+    return _build(runs.run_scored_build, _t(spark, data_dir), cfg, out or new_folder(spark, "scored-audience"),
+                  ledger or new_folder(spark, "delivery-ledger"))
 
 
-def _built(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last tiered build of this data, or a new one."""
-    path = published(_t(spark, data_dir), "tiered", TIERED)
-    return runs.read_built(spark, path, TIERED.campaign_id) if path else build_tiered_audience(spark, data_dir)
+def _built(spark: SparkSession, data_dir: str, cfg: TieredBuild | ScoredBuild = TIERED) -> DataFrame:
+    """The last build of this data with these settings, or a new one."""
+    t = _t(spark, data_dir)
+    if path := published(t, "build", cfg):
+        return runs.read_built(spark, path, cfg.campaign_id, runs.build_mark(t, cfg))
+    return (build_tiered_audience if isinstance(cfg, TieredBuild) else build_scored_audience)(spark, data_dir, cfg=cfg)
 
 
 def merge_built_audience(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -375,6 +383,13 @@ def suppress_product_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("campaign_id", "uid", "can_mail", "suppressions")
 
 
+def suppress_external_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out mailable members whose e-mail address opted out in the external marketing system."""
+    t = _t(spark, data_dir)
+    out = ho.suppress_external_opt_outs(_flagged(t), ho.external_opt_outs(t.contact, t.member_email))
+    return out.select("campaign_id", "uid", "can_mail", "suppressions")
+
+
 def suppress_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and hold out mailable, unsuppressed rows without an offer."""
     out = ho.suppress_unscored(_flagged(_t(spark, data_dir)))
@@ -453,13 +468,50 @@ def ledger_removals(spark: SparkSession, data_dir: str, out: str | None = None)
                                 SCORED.previous_interaction_id, AS_OF)
 
 
+def ledger_additions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Enrol the scored audience with the mail sender: append an add for each account that isn't enrolled yet.
+
+    They go to the ledger rows at ``out``. A rerun appends nothing, also after a run that stopped half-way.
+    """
+    t = _t(spark, data_dir)
+    built = _built(spark, data_dir, SCORED).filter(F.col("can_mail") == 1).select("uid", "can_mail", "interaction_id")
+    members = campaign_audience(t.audience, SCORED.campaign_id).select("uid", "account_id")
+    due = le.due_accounts(members.join(built, "uid"), SCORED.interaction_id)
+    return le.append_additions(t, due, out or new_folder(spark, "delivery-ledger"), SCORED.interaction_id,
+                               datetime.combine(AS_OF, datetime.min.time()))
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that the last campaign should mail against those enrolled with the mail sender."""
+    t = _t(spark, data_dir)
+    return le.delivery_reconciliation(t.audience.filter(F.col("campaign_id") == REPORT_CAMPAIGN), t.delivery_ledger,
+                                      SCORED.previous_interaction_id)
+
+
 # --- reports ---------------------------------------------------------------------------------
 
+def campaign_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """What every audience member was offered and did in each campaign, from a lasting table.
+
+    The table at ``out`` (by default the same folder for all applications with one checkpoint folder) is first brought up to
+    date; campaigns whose source rows haven't changed are only read.
+    """
+    out = out or lasting_folder(spark, "campaign-history", data_dir)
+    hi.refresh_history(_t(spark, data_dir), out)
+    return StoredTable(spark, out, hi.HISTORY).read()
+
+
+def last_click_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign order credited to the campaign email that its member clicked last before it."""
+    t = _t(spark, data_dir)
+    return _last_click_orders(t.campaign, t.issue, t.link_click, t.order_line)
+
+
 def first_click_capture(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """First click on a list-building email per campaign and member, published as a table that the reports read."""
     t, out = _t(spark, data_dir), out or new_folder(spark, "captures")
     stored = cap.publish_captures(cap.first_click_capture(t.campaign, t.issue, t.email_send, t.link_click, CaptureRules()), out)
-    publish(t, "captures", CaptureRules(), out)
+    publish(t, "captures", CaptureRules(), out, overwritten=True)
     return stored
 
 
@@ -666,8 +718,13 @@ def click_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tiered_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the built tiered audience: members, mailable, each hold-out reason and treatment."""
-    return runs.step_report(_built(spark, data_dir))
+    """Counts of the built tiered audience: members, mailable, each hold-out reason and treatment, and after each step.
+
+    They were taken when it was built.
+    """
+    _built(spark, data_dir)
+    t = _t(spark, data_dir)
+    return runs.read_report(spark, published(t, "build", TIERED), TIERED.campaign_id, runs.build_mark(t, TIERED))
 
 
 def order_rate_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,16 +116,23 @@ def suppress_unscored(aud: DataFrame, treatment: str = "Unscored", reason: str =
     return suppress(aud, cond, reason, extra={"treatment": F.lit(treatment)})
 
 
-def suppress_external_opt_outs(aud: DataFrame, contacts: DataFrame, member_emails: DataFrame,
-                               reason: str = "External_Opt_Out") -> DataFrame:
-    """Hold out mailable members whose e-mail address carries an external opt-out.
+def external_opt_outs(contact: DataFrame, member_email: DataFrame,
+                      not_opted_out: Sequence[str] = ("", "false", "no", "0")) -> DataFrame:
+    """Members one of whose addresses belongs to a contact who opted out in the external marketing system.
 
-    ``contacts`` has ``address`` and the opt-out fields ``never_mail`` and
-    ``opted_out``; ``member_emails`` maps ``address`` to ``uid``. Addresses are
-    compared trimmed and lower-cased.
+    Either mark of a contact counts, whatever it says, unless it is NULL or one of ``not_opted_out``: such marks remain from
+    contacts who were asked or came back. With ``not_opted_out=()`` every mark counts. Addresses are compared trimmed and
+    in lower case. One shared by several members holds out all of them, and one contact who opted out is enough.
     """
-    flagged = (contacts.filter(F.col("never_mail").isNotNull() | F.col("opted_out").isNotNull())
-               .select(F.lower(F.trim("address")).alias("_address")).distinct())
-    uids = (member_emails.select("uid", F.lower(F.trim("address")).alias("_address"))
-            .join(flagged, "_address", "left_semi").select("uid"))
-    return suppress_members(aud, uids, reason)
+    def marked(column: str) -> Column:
+        mark = F.lower(F.trim(column))
+        return F.coalesce(~mark.isin(*not_opted_out) if not_opted_out else mark.isNotNull(), F.lit(False))
+
+    address = F.lower(F.trim("email")).alias("_address")
+    flagged = contact.filter(marked("never_mail") | marked("email_opt_out")).select(address).distinct()
+    return member_email.select("uid", address).join(flagged, "_address", "left_semi").select("uid").distinct()
+
+
+def suppress_external_opt_outs(aud: DataFrame, opted_out: DataFrame, reason: str = "External_Opt_Out") -> DataFrame:
+    """Hold out mailable members who opted out in the external marketing system."""
+    return suppress_members(aud, opted_out, reason)

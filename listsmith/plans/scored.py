@@ -23,6 +23,7 @@ from listsmith.operators import ownership as ow
 from listsmith.operators import scoring as sc
 from listsmith.operators.eligibility import (campaign_audience, flag_mailable, flag_mailable_any_campaign, mailable,
                                              reset_attributes, tag, write_attributes)
+from listsmith.plans.steps import StepCounts
 from listsmith.session import checkpoint_dir
 from listsmith.sources.tables import Tables
 
@@ -58,11 +59,15 @@ def send_history_state(t: Tables, aud: DataFrame, cfg: ScoredBuild) -> DataFrame
     return write_attributes(joined, {"send_count": "Send_Count", "send_label": "Send_Label"})
 
 
-def mailing_state(t: Tables, cfg: ScoredBuild) -> DataFrame:
+def mailing_state(t: Tables, cfg: ScoredBuild, steps: StepCounts | None = None) -> DataFrame:
     """Everything before scoring."""
-    aud = opt_out_state(t, single_state(t, cfg), cfg)
-    aud = send_history_state(t, aud, cfg)
-    return of.treat_by_send_count(aud, cfg.first_treatment, cfg.second_treatment)
+    steps = steps or StepCounts()
+    aud = steps.after(single_state(t, cfg), tag_single_product=F.col("single_product") == 1,
+                      suppress_not_single=maps.has("suppressions", "Not_Single_Product"))
+    aud = steps.after(opt_out_state(t, aud, cfg), suppress_opt_outs=maps.has("suppressions", "Opted_Out"))
+    aud = of.treat_by_send_count(send_history_state(t, aud, cfg), cfg.first_treatment, cfg.second_treatment)
+    return steps.after(aud, tag_send_history=F.col("send_count") > 0,
+                       treat_by_send_count=F.col("treatment").isin(cfg.first_treatment, cfg.second_treatment))
 
 
 def score_pool(aud: DataFrame, best: DataFrame) -> DataFrame:
@@ -102,16 +107,19 @@ def attach_scores(aud: DataFrame, best: DataFrame) -> DataFrame:
     return joined.withColumn("attributes", F.when(scored, attrs).otherwise(F.col("attributes")))
 
 
-def build_scored_state(t: Tables, cfg: ScoredBuild = ScoredBuild()) -> DataFrame:
-    """The built audience with every working column."""
+def build_scored_state(t: Tables, cfg: ScoredBuild = ScoredBuild(), steps: StepCounts | None = None) -> DataFrame:
+    """The built audience with every working column. ``steps`` has the counts of each step once it has been written."""
     checkpoint_dir(t.spark)
+    steps = steps or StepCounts()
     best = sc.best_score_per_member(sc.latest_scores(t.model_score))
-    aud = mailing_state(t, cfg).checkpoint(eager=True)
-    aud = tile_state(aud, best, cfg)
-    aud = attach_scores(aud, best)
-    aud = of.close_untreated(aud)
-    return of.stamp_interaction(aud, cfg.interaction_id)
+    aud = mailing_state(t, cfg, steps).checkpoint(eager=True)
+    aud = attach_scores(tile_state(aud, best, cfg), best)
+    aud = steps.after(aud, target_top_deciles=F.col("treatment") == cfg.top_treatment,
+                      sample_lower_deciles=F.col("treatment") == cfg.lower_kept_treatment, attach_scores=F.col("score_id").isNotNull())
+    aud = of.stamp_interaction(of.close_untreated(aud), cfg.interaction_id)
+    return steps.after(aud, close_untreated=F.col("treatment").isNull() & (F.col("can_mail") == 0),
+                       stamp_interaction=F.col("interaction_id") == cfg.interaction_id)
 
 
-def build_scored_audience(t: Tables, cfg: ScoredBuild = ScoredBuild()) -> DataFrame:
-    return build_scored_state(t, cfg).select(*OUTPUT)
+def build_scored_audience(t: Tables, cfg: ScoredBuild = ScoredBuild(), steps: StepCounts | None = None) -> DataFrame:
+    return build_scored_state(t, cfg, steps).select(*OUTPUT)

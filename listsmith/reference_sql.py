@@ -518,6 +518,50 @@ SEND_FREQUENCY_SQL = f"""SELECT COALESCE(s.n, 0) AS sends, count(*) AS members
                GROUP BY uid) s USING (uid)
     GROUP BY 1"""
 
+SUPPRESS_EXTERNAL_OPT_OUTS_SQL = f"""WITH x AS (
+      SELECT DISTINCT m.uid FROM contact c JOIN member_email m ON lower(trim(c.email)) = lower(trim(m.email))
+      WHERE lower(trim(c.never_mail)) NOT IN ('', 'false', 'no', '0')
+         OR lower(trim(c.email_opt_out)) NOT IN ('', 'false', 'no', '0'))
+    SELECT campaign_id, uid, CASE WHEN hit THEN 0 ELSE can_mail END AS can_mail,
+      CASE WHEN hit THEN {_add('External_Opt_Out')} ELSE suppressions END AS suppressions
+    FROM (SELECT a.*, (x.uid IS NOT NULL AND a.can_mail = 1) IS TRUE AS hit FROM {_FLAGGED_2220} a LEFT JOIN x USING (uid))"""
+
+_MAILED = """(SELECT i.issue_id, c.campaign_id, c.campaign_key, c.list_build_start, c.end_date FROM issue i
+    JOIN campaign c ON lower(split_part(i.issue_name, '-', 4)) = lower(c.email_name)
+    WHERE i.mailing_family IN ('premium-info', 'acquisition') AND i.subject IS NOT NULL AND i.issue_name LIKE '%PR-%')"""
+
+LAST_CLICK_ORDERS_SQL = f"""WITH k AS (
+      SELECT DISTINCT m.campaign_key, l.uid, l.click_id, l.issue_id, l.clicked_at
+      FROM link_click l JOIN {_MAILED} m USING (issue_id) WHERE l.click_date >= m.list_build_start)
+    SELECT o.order_item_id, o.campaign_key, o.deliver_to_uid AS uid, o.ordered_at, k.click_id, k.issue_id, k.clicked_at,
+      o.orders, o.cash
+    FROM order_line o LEFT JOIN k ON k.campaign_key = o.campaign_key AND k.uid = o.deliver_to_uid AND k.clicked_at <= o.ordered_at
+    WHERE o.campaign_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY o.order_item_id ORDER BY k.clicked_at DESC NULLS LAST, k.click_id) = 1"""
+
+CAMPAIGN_HISTORY_SQL = f"""WITH s AS (
+      SELECT m.campaign_id, e.uid, count(*) AS emails, count(*) FILTER (WHERE e.opened = 1) AS opened,
+        count(*) FILTER (WHERE e.clicked >= 1) AS clicked
+      FROM (SELECT DISTINCT * FROM email_send) e JOIN {_MAILED} m
+        ON m.issue_id = e.issue_id AND e.send_date BETWEEN m.list_build_start AND m.end_date GROUP BY ALL),
+    o AS (SELECT c.campaign_id, l.deliver_to_uid AS uid, sum(l.orders) AS orders, sum(l.cash) AS cash
+      FROM order_line l JOIN campaign c USING (campaign_key) GROUP BY ALL)
+    SELECT a.campaign_id, a.uid, a.can_mail, a.treatment, a.offer, a.attributes['Arm'] AS arm,
+      COALESCE(s.emails, 0) AS emails, COALESCE(s.opened, 0) AS opened, COALESCE(s.clicked, 0) AS clicked,
+      f.capture_date, COALESCE(o.orders, 0) AS orders, COALESCE(o.cash, 0) AS cash
+    FROM (SELECT DISTINCT ON (campaign_id, uid) * FROM audience) a LEFT JOIN s USING (campaign_id, uid)
+    LEFT JOIN ({FIRST_CLICK_CAPTURE_SQL}) f USING (campaign_id, uid) LEFT JOIN o USING (campaign_id, uid)"""
+
+DELIVERY_RECONCILIATION_SQL = """WITH l AS (SELECT * FROM delivery_ledger WHERE interaction_id = 333419000),
+    due AS (SELECT DISTINCT account_id FROM audience WHERE campaign_id = 2219 AND can_mail = 1 AND interaction_id = 333419000),
+    added AS (SELECT account_id, max(created_at) AS at FROM l WHERE add_or_remove = 1 GROUP BY 1),
+    enrolled AS (SELECT account_id FROM added WHERE NOT EXISTS (
+      SELECT 1 FROM l WHERE l.account_id = added.account_id AND add_or_remove = 0 AND created_at > added.at))
+    SELECT account_id, CASE WHEN e.account_id IS NULL THEN 'missing' WHEN d.account_id IS NULL THEN 'unexpected' ELSE 'ok' END AS status,
+      CASE WHEN EXISTS (SELECT 1 FROM l WHERE l.account_id = COALESCE(d.account_id, e.account_id) AND processed_at IS NULL
+        AND created_at = (SELECT max(created_at) FROM l m WHERE m.account_id = l.account_id)) THEN 1 ELSE 0 END AS pending
+    FROM due d FULL JOIN enrolled e USING (account_id)"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value for name, value in dict(globals()).items()

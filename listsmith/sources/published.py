@@ -34,8 +34,11 @@ def _key(t: Tables, name: str, settings: Hashable) -> tuple:
     return t.spark.sparkContext.applicationId, name, settings, data_version(t)
 
 
-def publish(t: Tables, name: str, settings: Hashable, path: str) -> None:
-    """Let later jobs find the table at ``path``."""
+def publish(t: Tables, name: str, settings: Hashable, path: str, overwritten: bool = False) -> None:
+    """Let later jobs find the table at ``path``. If it has ``overwritten`` others there, they are found no longer."""
+    if overwritten:
+        for key in [k for k, old in _PATHS.items() if old == path]:
+            del _PATHS[key]
     _PATHS[_key(t, name, settings)] = path
 
 

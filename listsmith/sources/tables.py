@@ -48,6 +48,9 @@ SCHEMAS: dict[str, str] = {
                    "campaign_key string, sales_day int, orders int, cash decimal(18,2), "
                    "description string, channel string"),
     "model_score": "score_id bigint, uid bigint, scored_at timestamp_ntz, value double",
+    "member_email": "member_email_id bigint, uid bigint, email string, added_at timestamp_ntz",
+    "contact": ("contact_id bigint, email string, never_mail string, email_opt_out string, "
+                "updated_at timestamp_ntz"),
     "delivery_ledger": ("id bigint, account_id bigint, interaction_id bigint, add_or_remove int, "
                         "created_at timestamp_ntz, processed_at timestamp_ntz"),
 }

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("campaign", "issue", "product", "audience", "email_send", "link_click", "web_visit", "subscription",
-          "billing_item", "order_line", "model_score", "delivery_ledger")
+          "billing_item", "order_line", "model_score", "delivery_ledger", "member_email", "contact")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
