@@ -84,11 +84,10 @@ def license_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones; ``held_out`` marks the other fifth."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _table(spark, data_dir, "documents")
     learn = learning_fold("doc_id", 5, 0)
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.where(learn).join(labels.where(learn), "doc_id"))
-    return toxicity.add_toxicity(docs, model).select(
+    model, raw = toxicity.learn_toxicity(docs, _table(spark, data_dir, "labels").where(learn), language.learn_languages(docs.where(learn)))
+    return toxicity.add_scores(raw, model).select(
         "doc_id", (~learn).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -1,8 +1,8 @@
 """Score texts for toxicity with a small convolutional network.
 
 Words are hashed to learnt embeddings. Filters of several widths slide over the whole text, and the strongest response of
-each filter decides. Thresholds are calibrated for each language that function words tell apart, and scores are shifted so
-that 0.5 is the threshold everywhere.
+each filter decides. Thresholds are calibrated for each language, and scores are shifted so that 0.5 is the threshold
+everywhere. Texts stay where they are stored: only ids, hashes, labels and raw scores are joined.
 """
 
 from __future__ import annotations
@@ -16,72 +16,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listsmith.llm.batches import extend, hashed_words, texts
+from listsmith.llm.language import LanguageModel, mixture
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 #: Parts of the learning sample; each is scored by a network fitted to the others.
 FOLDS = 5
 #: Histograms of log-odds have this many bins on each side of zero, and so many for each unit.
 BINS, BINS_PER_UNIT = 1_600, 32
-#: Frequent function words that tell a text's language.
-FUNCTION_WORDS = {
-    "en": "the and of to in is that for it was with as are this",
-    "de": "der die das und ist nicht ein eine den von mit zu auf für",
-    "fr": "le la les et des un une du est pour que dans qui pas",
-    "es": "el los las y de que en un una por con para del se",
-}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learnt arrays. ``words`` holds each word's response to every filter position; the last row is padding."""
+    """Learnt arrays. ``words`` holds each word's response to every filter position; the last row is padding.
+
+    There is a threshold for each of ``languages``, and one more for texts in none of them.
+    """
 
     words: np.ndarray
     biases: np.ndarray
     output: np.ndarray
+    languages: LanguageModel
     thresholds: np.ndarray
 
 
-def learn_toxicity(labelled: DataFrame, max_rows: int = 4_000, epochs: int = 12) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``toxic`` (1 or 0).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, languages: LanguageModel, max_rows: int = 4_000,
+                   epochs: int = 12) -> tuple[ToxicityModel, DataFrame]:
+    """Learn from the texts of ``docs`` (``doc_id, text``) and their ``labels`` (``doc_id, toxic``: 1 or 0).
+
+    Networks are fitted to up to about ``max_rows`` different texts, half of them toxic where there are enough, chosen by a
+    hash of the text. Thresholds come from all labelled rows, each scored by a network that wasn't fitted to its text.
+    Documents without a label aren't learnt from. With one kind of label only, or none, every text scores alike.
 
-    Networks are fitted to up to about ``max_rows`` rows, half of them toxic where there are enough, chosen by a hash of
-    the text. Thresholds come from all labelled rows, each scored by a network that wasn't fitted to it. Rows without a
-    label are ignored. With one kind of row only, or none, every text scores alike.
+    Returns the model and the ``docs`` with their raw scores, from which ``add_scores`` makes final ones without another look
+    at the texts.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = dict(labelled.groupBy("toxic").count().collect())
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    marked = docs.select("doc_id", F.xxhash64("text").alias("mark"))
+    known = marked.join(labels, "doc_id").groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     share = F.lit(0)
-    for kind, n in sizes.items():
+    for kind, n in known.groupBy("toxic").count().collect():
         share = F.when(F.col("toxic") == kind, int(min(1, max_rows / 2 / n) * (1 << 20)) + 1).otherwise(share)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share
-    rows = extend(labelled.where(chosen), {"words": "array<int>"},
-                  lambda batch: {"words": [_buckets(t) for t in texts(batch)]}, keep=["toxic"]).toPandas()
+    # Chosen by the text, so that no copy of a chosen one is left to the thresholds.
+    chosen = F.pmod(F.hash("mark"), F.lit(1 << 20)) < share
+    sample = docs.join(F.broadcast(known.where(chosen).select("doc_id", "toxic")), "doc_id")
+    rows = extend(sample, {"words": "array<int>", "language": "int"}, lambda batch: {
+        "words": [_buckets(t) for t in texts(batch)], "language": _languages(batch, languages)}, keep=["toxic"]).toPandas()
     rows["words"] = [np.asarray(w, np.int32) for w in rows["words"]]
     marks = np.array([xxhash.xxh3_64_intdigest(w.tobytes()) for w in rows["words"]], np.uint64)
-    order = np.argsort(marks, kind="stable")
-    docs, truth, folds = [rows["words"].iloc[i] for i in order], rows["toxic"].to_numpy(int)[order], marks[order] % FOLDS
+    order = np.lexsort((rows["toxic"], marks))
+    found, truth, folds = [rows["words"].iloc[i] for i in order], rows["toxic"].to_numpy(int)[order], marks[order] % FOLDS
     if not 0 < truth.sum() < len(truth):
-        return _fitted(docs, truth, np.zeros(0, int), epochs)
-    model = _fitted(docs, truth, np.flatnonzero(folds != 0), epochs)
-    odds = _cross_scores(labelled.sparkSession, docs, truth, folds, epochs)
+        model = _fitted(found, truth, np.zeros(0, int), epochs, languages)
+        return model, add_odds(docs, model).checkpoint()
+    model = _fitted(found, truth, np.flatnonzero(folds != 0), epochs, languages)
+    raw = add_odds(docs.withColumn("mark", F.xxhash64("text")), model).drop("text").checkpoint()
+    odds = _cross_scores(docs.sparkSession, found, truth, folds, epochs, languages)
     for i in np.flatnonzero(folds == 0):
-        odds[i] = score(model, docs[i])[0]
-    counts = np.zeros((len(FUNCTION_WORDS) + 1, 2, 2 * BINS))
-    np.add.at(counts, ([language_of(w) for w in docs], truth, _bins(odds)), 1)
-    for language, toxic, place, n in _histogram(labelled.where(~chosen), model).collect():
+        odds[i] = score(model, found[i])[0]
+    counts = np.zeros((len(model.thresholds), 2, 2 * BINS))
+    np.add.at(counts, (rows["language"].to_numpy(int)[order], truth, _bins(odds)), 1)
+    place = F.floor(F.col("odds") * BINS_PER_UNIT) + BINS
+    others = raw.join(labels, "doc_id").where(~chosen).groupBy(
+        "language", "toxic", F.least(F.greatest(place, F.lit(0)), F.lit(2 * BINS - 1)).alias("place")).count()
+    for language, toxic, place, n in others.collect():
         counts[language, toxic, place] += n
-    return replace(model, thresholds=_thresholds(counts))
+    return replace(model, thresholds=_thresholds(counts)), raw
 
 
-def _fitted(docs: list[np.ndarray], truth: np.ndarray, rows: np.ndarray, epochs: int) -> ToxicityModel:
+def _fitted(docs: list[np.ndarray], truth: np.ndarray, rows: np.ndarray, epochs: int, languages: LanguageModel) -> ToxicityModel:
     """A model fitted to some of the documents, with thresholds of zero."""
     network = _Network([np.append(w, [BUCKETS] * WIDTHS[-1]) for w in docs], truth)
     if len(rows):
         network.train(rows, epochs)
-    return ToxicityModel(*network.arrays(), np.zeros(len(FUNCTION_WORDS) + 1))
+    return ToxicityModel(*network.arrays(), languages, np.zeros(len(languages.languages) + 1))
 
 
-def _cross_scores(spark: SparkSession, docs: list[np.ndarray], truth: np.ndarray, folds: np.ndarray, epochs: int) -> np.ndarray:
+def _cross_scores(spark: SparkSession, docs: list[np.ndarray], truth: np.ndarray, folds: np.ndarray, epochs: int,
+                  languages: LanguageModel) -> np.ndarray:
     """Log-odds of the documents of all folds but the first, by networks fitted to the other folds, each in its own task."""
     shared = spark.sparkContext.broadcast((docs, truth, folds))
 
@@ -89,7 +101,7 @@ def _cross_scores(spark: SparkSession, docs: list[np.ndarray], truth: np.ndarray
         docs, truth, folds = shared.value
         for batch in batches:
             for fold in batch.column("id").to_pylist():
-                model, own = _fitted(docs, truth, np.flatnonzero(folds != fold), epochs), np.flatnonzero(folds == fold)
+                model, own = _fitted(docs, truth, np.flatnonzero(folds != fold), epochs, languages), np.flatnonzero(folds == fold)
                 odds = pa.array([score(model, docs[i])[0] for i in own], pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), odds], names=["i", "odds"])
 
@@ -103,18 +115,6 @@ def _bins(odds: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(np.asarray(odds) * BINS_PER_UNIT) + BINS, 0, 2 * BINS - 1).astype(int)
 
 
-def _histogram(labelled: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Numbers of texts by language, label and bin of their log-odds."""
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-
-    def fill(batch: pa.RecordBatch) -> dict[str, list]:
-        words = [_buckets(t) for t in texts(batch)]
-        return {"language": [language_of(w) for w in words], "place": _bins([score(shared.value, w)[0] for w in words])}
-
-    return (extend(labelled, {"language": "int", "place": "int"}, fill, keep=["toxic"])
-            .groupBy("language", "toxic", "place").count())
-
-
 def _buckets(text: bytes | None) -> np.ndarray:
     return (hashed_words(text or b"") % np.uint64(BUCKETS)).astype(np.int32)
 
@@ -136,16 +136,14 @@ def _thresholds(counts: np.ndarray) -> np.ndarray:
     return np.array([best(*own) if own.sum(axis=1).min() >= 20 else overall for own in counts])
 
 
-_LANGUAGE = np.full(BUCKETS + 1, len(FUNCTION_WORDS))
-for _i, _words in reversed(list(enumerate(FUNCTION_WORDS.values()))):
-    for _word in _words.split():
-        _LANGUAGE[hashed_words(_word.encode())[0] % np.uint64(BUCKETS)] = _i
-
-
-def language_of(words: np.ndarray) -> int:
-    """Number of the language with most function words in a text, or one more than the last if there are none."""
-    counts = np.bincount(_LANGUAGE[words], minlength=len(FUNCTION_WORDS) + 1)[:-1]
-    return int(counts.argmax()) if counts.any() else len(counts)
+def _languages(batch: pa.RecordBatch, known: LanguageModel) -> list[int]:
+    """Number of each text's main language, or one more than the last for a text without any."""
+    found = []
+    for text in batch.column("text").to_pylist():
+        # Nothing to tell: no language is known, or the text has no letters.
+        shares = mixture(known, text)[:-1] if known.languages and text and any(map(str.isalpha, text)) else np.zeros(1)
+        found.append(int(shares.argmax()) if shares.any() else len(known.languages))
+    return found
 
 
 def score(model: ToxicityModel, words: np.ndarray) -> tuple[float, np.ndarray]:
@@ -167,19 +165,17 @@ def score(model: ToxicityModel, words: np.ndarray) -> tuple[float, np.ndarray]:
     return float(pooled @ model.output[:-1] + model.output[-1]), pooled
 
 
-def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, 0 to 1, for each whole ``text``: 0.5 and more is toxic. Null texts score like empty ones."""
+def add_odds(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add the raw log-odds ``odds`` of each whole ``text`` and the number of its ``language``. Null texts are like empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    return extend(docs, {"odds": "double", "language": "int"}, lambda batch: {
+        "odds": [score(shared.value, _buckets(t))[0] for t in texts(batch)], "language": _languages(batch, shared.value.languages)})
 
-    def fill(batch: pa.RecordBatch) -> dict[str, list]:
-        known, out = shared.value, []
-        for text in texts(batch):
-            words = _buckets(text)
-            odds = score(known, words)[0] - known.thresholds[language_of(words)]
-            out.append(float(1 / (1 + np.exp(-np.clip(odds, -500, 500)))))
-        return {"score": out}
 
-    return extend(docs, {"score": "double"}, fill)
+def add_scores(raw: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Turn raw scores into ``score``, 0 to 1: 0.5 and more is toxic in the text's language."""
+    threshold = F.get(F.array(*[F.lit(float(t)) for t in model.thresholds]), F.col("language"))
+    return raw.withColumn("score", 1 / (1 + F.exp(threshold - F.col("odds")))).drop("odds", "language")
 
 
 class _Network:

@@ -31,7 +31,20 @@ def test_languages_of_pure_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(table, none).collect()} == {"und"}
 
 
-def test_toxicity_finds_learnt_words_in_unseen_texts(spark):
+def labelled(spark, rows):
+    """Documents numbered from 0, and their labels."""
+    numbered = [(i, text, toxic) for i, (text, toxic) in enumerate(rows)]
+    return (spark.createDataFrame([r[:2] for r in numbered], "doc_id long, text string"),
+            spark.createDataFrame([(i, toxic) for i, _, toxic in numbered], "doc_id long, toxic int"))
+
+
+@pytest.fixture(scope="module")
+def two_languages(spark):
+    rng = random.Random(3)
+    return language.learn_languages(spark.createDataFrame([(say(rng, k), k) for k in WORDS for _ in range(30)], "text string, lang string"))
+
+
+def test_toxicity_finds_learnt_words_in_unseen_texts(spark, two_languages):
     rng = random.Random(5)
 
     def text(toxic):
@@ -40,25 +53,45 @@ def test_toxicity_finds_learnt_words_in_unseen_texts(spark):
             words[rng.randrange(80)] = rng.choice(["vile", "nasty"])  # made-up stand-ins for insults
         return " ".join(words)
     rows = [(text(i % 4 == 0), int(i % 4 == 0)) for i in range(800)]
-    model = toxicity.learn_toxicity(spark.createDataFrame([*rows[:600], ("x", None)], "text string, toxic int"))
-    unseen = spark.createDataFrame([*rows[600:], (None, -1), ("", -1)], "text string, toxic int")
-    scored = toxicity.add_toxicity(unseen, model).collect()
-    assert sum((r.score >= 0.5) == r.toxic for r in scored if r.toxic >= 0) >= 190
-    assert scored[-1].score == scored[-2].score and 0 <= scored[-1].score <= 1
-    one_kind = toxicity.learn_toxicity(spark.createDataFrame([("a b", 0)], "text string, toxic int"))
-    assert toxicity.add_toxicity(unseen, one_kind).where("score is null").count() == 0
-
-
-def test_each_language_with_enough_labels_gets_its_threshold(spark, monkeypatch):
+    docs, labels = labelled(spark, [*rows, ("x", None), (None, -1), ("", -1), ("vile " * 50_000, -1)])
+    model, raw = toxicity.learn_toxicity(docs, labels.where("doc_id < 600 or doc_id >= 800"), two_languages)
+    scored = {r.doc_id: r.score for r in toxicity.add_scores(raw, model).collect()}
+    assert len(scored) == 804 and sum((scored[i] >= 0.5) == rows[i][1] for i in range(600, 800)) >= 190
+    assert scored[801] == scored[802] and 0 <= scored[801] <= 1 and scored[803] > 0.5
+    again = toxicity.add_scores(toxicity.add_odds(docs, model), model).collect()
+    assert {r.doc_id: r.score for r in again} == pytest.approx(scored)
+    model, raw = toxicity.learn_toxicity(docs, labels.where("toxic = 0"), two_languages)
+    assert toxicity.add_scores(raw, model).where("score is null").count() == 0
+    model, raw = toxicity.learn_toxicity(docs.limit(0), labels.limit(0), two_languages)
+    assert toxicity.add_scores(raw, model).collect() == []
+
+
+def test_scores_equal_a_plain_convolution(two_languages):
+    random_numbers = np.random.default_rng(1)
+    docs = [random_numbers.integers(0, toxicity.BUCKETS, n) for n in (0, 1, 2, 3, 50, 70_000)]
+    network = toxicity._Network(docs, np.zeros(len(docs)))
+    network.p["E"][toxicity.BUCKETS] = 0
+    model = toxicity.ToxicityModel(*network.arrays(), two_languages, np.zeros(3))
+    for words in docs:
+        vectors = network.p["E"][np.append(words, [toxicity.BUCKETS] * 3)]
+        # Every position where the longest filter begins at a word counts, one at least.
+        pooled = [max(sum(vectors[at + j] @ network.p[f"W{width}"][j][:, f] for j in range(width)) for at in range(min(3_000, max(1, len(words)))))
+                  for width in toxicity.WIDTHS for f in range(toxicity.FILTERS)] if len(words) < 100 else None
+        odds, found = toxicity.score(model, words)
+        if pooled:
+            assert found == pytest.approx(np.maximum(0, np.array(pooled) + network.p["b"]), abs=1e-4)
+        assert odds == pytest.approx(found @ network.p["o"][:-1] + network.p["o"][-1], abs=1e-4)
+
+
+def test_each_language_with_enough_labels_gets_its_threshold(spark, monkeypatch, two_languages):
     rng = random.Random(7)
     given = []
     monkeypatch.setattr(toxicity, "_thresholds", lambda counts, own=toxicity._thresholds: given.append(counts) or own(counts))
     rows = [(f"{say(rng, lang, 20)} {'vile' if i % 4 == 0 else 'fine'} {i}", int(i % 4 == 0))  # made-up insult
-            for lang, n in (("en", 600), ("de", 120)) for i in range(n)]
+            for lang, n in (("de", 120), ("en", 600)) for i in range(n)]
     for most in (4_000, 200):
-        toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"), max_rows=most, epochs=2)
-        assert given.pop().sum(axis=2)[:2].tolist() == [[450, 150], [90, 30]]
-
+        toxicity.learn_toxicity(*labelled(spark, rows), two_languages, max_rows=most, epochs=2)
+        assert given.pop().sum(axis=2)[:2].tolist() == [[90, 30], [450, 150]]
 
 def test_mixing_reaches_its_targets(spark):
     rng = np.random.default_rng(2)
