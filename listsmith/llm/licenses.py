@@ -1,8 +1,9 @@
 """Find licence phrases and licence texts in documents.
 
 Every two neighbouring words of a document are joined to the places where known texts have the same two. The places
-of a copy lie on one diagonal: document position less template position. Votes are counted by diagonal. Neighbouring
-diagonals are merged, since a word put in or left out moves the rest of a copy. What covers enough of a template is a find.
+of a copy lie on one diagonal: document position less template position. Votes are collected by diagonal. Neighbouring
+diagonals are merged, since a word put in or left out moves the rest of a copy: a range as wide as the template slides over
+them. The pairs in a range are then read in the template's order, and a find has enough of them in that order.
 """
 
 from __future__ import annotations
@@ -54,11 +55,11 @@ def words_of(text: str) -> list[str]:
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
-                  covered: float = 0.8, drift: int = 3, notices: dict[str, str] = NOTICES) -> DataFrame:
+                  covered: float = 0.8, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Licence phrases and texts in each document's whole ``text``.
 
     A phrase has two words at least and counts at every place. A template or notice is found where ``covered`` of its word
-    pairs stand on diagonals at most ``drift`` words apart, within twice its length.
+    pairs follow each other within twice its length.
 
     Returns ``doc_id, n_words, n_base`` (places of phrases), ``first_word, last_word`` (smallest and largest of
     these places, words counted from 0; null without any), ``base_labels``, ``labels`` (those of templates and notices too; both
@@ -87,16 +88,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     doc = ["doc_id", "text", "n_words"]
     diagonals = (met.groupBy(*doc, "id", "exact", "label", "pairs", (F.col("pos") - F.col("at")).alias("start"))
                  .agg(F.collect_set("at").alias("found")))
-    in_order = Window.partitionBy(*doc, "id").orderBy("start")
-    apart = F.coalesce(F.col("exact") | (F.col("start") - F.lag("start").over(in_order) > drift), F.lit(True))
-    finds = (diagonals.withColumn("apart", apart.cast("int"))
-             .withColumn("group", F.sum("apart").over(in_order))
-             .groupBy(*doc, "id", "exact", "label", "pairs", "group")
-             .agg(F.min("start").alias("start"), F.max("start").alias("end"),
-                  F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"))
-             .withColumn("share", F.col("votes") / F.col("pairs"))
-             .withColumn("ok", F.when(F.col("exact"), F.col("share") == 1)
-                         .otherwise((F.col("share") >= covered) & (F.col("end") - F.col("start") <= F.col("pairs")))))
+    # A longer template would only add diagonals that the filter leaves out again.
+    widest = max((row[3] for row in places if not row[1]), default=0)
+    nearby = F.collect_list(F.struct("start", "found")).over(
+        Window.partitionBy(*doc, "id").orderBy("start").rangeBetween(0, widest))
+    votes = F.when(F.col("exact"), F.size("found")).otherwise(_in_order(F.filter(nearby, lambda d: d["start"] <= F.col("start") + F.col("pairs"))))
+    finds = (diagonals.withColumn("share", votes / F.col("pairs"))
+             .withColumn("ok", F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(covered)))
     base, ok = F.col("ok") & F.col("exact"), F.col("ok")
 
     def joined(which: F.Column) -> F.Column:
@@ -106,3 +104,16 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"), joined(base).alias("base_labels"),
         joined(ok).alias("labels"), F.coalesce(F.max(F.when(ok, F.col("share"))), F.lit(0.0)).alias("score")).drop("text")
+
+
+def _in_order(diagonals: F.Column) -> F.Column:
+    """The most of a template's word pairs on some diagonals that follow each other in template and document alike."""
+    pairs = F.flatten(F.transform(diagonals, lambda d: F.transform(
+        d["found"], lambda at: F.struct(at.alias("at"), (-at - d["start"]).alias("back")))))
+
+    def longer(ends: F.Column, pair: F.Column) -> F.Column:
+        """``ends`` holds the earliest document position at which a sequence of each length can end."""
+        before = F.size(F.filter(ends, lambda end: end < -pair["back"]))
+        return F.concat(F.slice(ends, 1, before), F.array(-pair["back"]), F.slice(ends, before + 2, F.size(ends)))
+
+    return F.size(F.aggregate(F.array_sort(pairs), F.array().cast("array<int>"), longer))

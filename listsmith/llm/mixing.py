@@ -96,14 +96,15 @@ def score_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
 
 
 def fit_rates(scored: DataFrame, targets: np.ndarray, most: float = np.inf, rounds: int = 30,
-              tolerance: float = 5e-3) -> np.ndarray:
+              tolerance: float = 1e-2) -> np.ndarray:
     """Fit rates to ``tokens`` and ``domains`` and return the steps that lead to them, a row each.
 
     ``targets`` are token totals by domain. The loss is the squared distance between them and the documents' expected
-    totals. Every round takes a step down its slope and moves rates back into 0 to ``most``; the step is scaled by the
-    domains' overlap among documents in use, grows after every success and shrinks when it would raise the loss. A
-    document's rate follows from its own shares and the steps, so a round only adds up one small matrix over all
-    documents. It ends when every total is within ``tolerance`` of the corpus, or after ``rounds``.
+    totals, each measured against its own target, so that small domains count as much as large ones. Every round takes a step
+    down its slope and moves rates back into 0 to ``most``. The step follows from the domains' overlap among documents in use;
+    it grows after every success and is damped when it would raise the loss. A document's rate follows from its own shares and
+    the steps, so a round only adds up one small matrix over all documents. It ends when every total is within ``tolerance``
+    of its target (of the corpus, for a target of zero), when nothing is gained any more, or after ``rounds``.
     """
     size = len(targets)
     scored = scored.select("tokens", "domains")
@@ -127,16 +128,21 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, most: float = np.inf, roun
 
     steps = np.zeros((0, size))
     have, overlap = totals(steps)
-    total, reach = max(1.0, have.sum()), 1.0
+    near = tolerance * np.where(targets > 0, targets, max(1.0, have.sum()))
+    apart, reach = (have - targets) / near, 1.0
     for _ in range(rounds):
-        apart = (have - targets) / total
-        if np.abs(apart).max() <= tolerance:
+        if np.abs(apart).max() <= 1:
             break
-        damped = overlap / total + (0.01 * np.trace(overlap) / total / size + 1e-12) * np.eye(size)
-        trial = np.vstack((steps, reach * np.linalg.solve(damped, apart)))
+        change = overlap / near[:, None]
+        curve = change.T @ change
+        damped = curve + 1e-3 / min(1, reach) ** 2 * np.diag(np.diag(curve)) + (1e-12 * np.trace(curve) + 1e-300) * np.eye(size)
+        trial = np.vstack((steps, np.clip(reach, 1, 4) * np.linalg.solve(damped, change.T @ apart)))
         after, after_overlap = totals(trial)
-        if ((after - targets) ** 2).sum() < ((have - targets) ** 2).sum():
-            steps, have, overlap, reach = trial, after, after_overlap, 2 * reach
+        loss, new_loss = (apart**2).sum(), (((after - targets) / near) ** 2).sum()
+        if new_loss < loss:
+            steps, apart, overlap, reach = trial, (after - targets) / near, after_overlap, 2 * reach
+            if new_loss > 0.99 * loss:
+                break
         else:
             reach /= 4
     return steps

@@ -48,12 +48,13 @@ def fingerprint(text: bytes | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every row."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (its 64 bits as a signed long) of every row."""
     def fill(batch: pa.RecordBatch) -> dict:
         values = np.array([fingerprint(t, shingle) for t in texts(batch)], np.uint64)
         return {"fingerprint": pa.array(values.view(np.int64))}
 
-    return extend(docs.select("doc_id", "text"), {"fingerprint": "long"}, fill, keep=["doc_id"])
+    return extend(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), {"fingerprint": "long"}, fill,
+                  keep=["doc_id", "text_hash"])
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -62,15 +63,20 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     Returns ``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` of the group, for every row.
     Texts without words share fingerprint zero and are linked like any others. Repeated rows stay
     repeated. A row without an id gets its group's smallest id, if any.
+
+    ``first`` is true for the document that can stand for its group: that with the smallest id and, of several texts with
+    this id, the smallest ``text_hash`` (Spark's ``xxhash64`` of the text).
     """
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    classes = marked.groupBy("fingerprint").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("least"))
     roots = components(_links(classes.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     classes = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = classes.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = classes.groupBy("root").agg(F.min("least").alias("least"))
+    groups = classes.select("fingerprint", "root").join(smallest, "root").select(
+        "fingerprint", F.col("least.doc_id").alias("component_id"), F.col("least.text_hash").alias("kept"))
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept"))
+    return marked.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", first.alias("first"))
 
 
 def _links(distinct: DataFrame, max_bits: int) -> DataFrame:

@@ -1,11 +1,13 @@
 """Learnt operators on small made-up corpora, and exact ones against brute force."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
 
-from listsmith.llm import language, mixing, neighbours, toxicity
+from listsmith.llm import jobs, language, mixing, neighbours, toxicity
+from listsmith.llm.batches import learning_fold
 
 WORDS = {"en": "the house and water of this thing with".split(), "de": "der die und nicht straße wasser haus ein".split()}
 
@@ -118,6 +120,17 @@ def test_scarce_unwanted_text_costs_no_good_text(spark):
     assert min(rates[:900]) > 0.97 and max(rates[900:1200]) < 0.3
 
 
+def test_small_targets_are_met_as_closely_as_large_ones(spark):
+    rng = np.random.default_rng(9)
+    rows = [(int(rng.integers(1, 400)), rng.dirichlet(a).tolist()) for a in ([9, 1, .01], [1, 9, .01], [.1, .1, 5]) for _ in range(500)]
+    table = spark.createDataFrame(rows, "tokens long, domains array<double>")
+    total = sum(t for t, _ in rows)
+    for targets in (total * np.array([0.3, 0.1, 0.003]), total * np.array([0.2, 0.25, 0.3])):
+        rated = mixing.add_rates(table, mixing.fit_rates(table, targets, most=1), most=1).collect()
+        have = sum(r.tokens * r.rate * np.array(r.domains) for r in rated)
+        assert have == pytest.approx(targets, rel=0.02)
+
+
 def test_domains_are_learnt_and_odd_texts_scored(spark):
     rows = [(f"{'good fine' if i % 2 else 'poor bad'} text {i}", "up" if i % 2 else "down") for i in range(60)]
     model = mixing.learn_domains(spark.createDataFrame([*rows, ("x", None)], "text string, domain string"))
@@ -163,3 +176,31 @@ def test_repeated_rows_take_one_place(spark):
     table = spark.createDataFrame(near + again + far, "vec_id long, embedding array<double>").coalesce(1)
     found = neighbours.nearest_neighbours(table, table.where("vec_id = 0"), k=5).collect()
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [1, 2, 3, 4, 5]
+
+
+def test_learning_leaves_out_the_held_out_fold(spark):
+    ids = spark.range(500).select(learning_fold("id", 5, 0).alias("learn"), "id").collect()
+    assert [r.learn for r in ids] == [zlib.crc32(str(r.id).encode()) % 5 != 0 for r in ids]
+
+
+def test_languages_and_toxicity_learn_nothing_from_held_out_rows(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [f"{say(rng, 'en' if i % 2 else 'de')} {'vile' if i % 4 == 0 else 'kind'}" for i in range(600)]
+
+    def tables(name, change):
+        """Tables whose labels are made up; ``change`` alters some of them."""
+        rows = [(i, text, *change(i, "en" if i % 2 else "de", int(i % 4 == 0))) for i, text in enumerate(texts)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+        table.drop("toxic").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        table.select("doc_id", "toxic").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        return f"{tmp_path}/{name}"
+
+    def fold(i, parts):
+        return zlib.crc32(str(i).encode()) % parts
+    plain = tables("a", lambda i, lang, toxic: (lang, toxic))
+    other_lang = tables("b", lambda i, lang, toxic: ("xx" if fold(i, 4) == 2 else lang, toxic))
+    other_toxic = tables("c", lambda i, lang, toxic: (lang, 1 - toxic if fold(i, 5) == 0 else toxic))
+    for job, parts, held_out, changed in ((jobs.document_languages, 4, 2, other_lang), (jobs.toxicity_scores, 5, 0, other_toxic)):
+        rows = job(spark, plain).orderBy("doc_id").collect()
+        assert [r.held_out for r in rows] == [fold(i, parts) == held_out for i in range(600)]
+        assert rows == job(spark, changed).orderBy("doc_id").collect()

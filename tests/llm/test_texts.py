@@ -67,6 +67,29 @@ def test_short_licence_notices_are_found(docs):
     assert [r.labels for r in found] == list(notices.values())
 
 
+def test_licences_are_found_behind_similar_words(docs):
+    text = "under the a under the b under the MIT License"
+    assert [r.labels for r in licenses.scan_licenses(docs(text, ("the under " * 20_000) + text)).collect()] == ["mit", "mit"]
+
+
+def test_templates_are_found_where_a_plain_search_finds_them(docs):
+    templates = {"x": "one two three four five six", "y": "two one two three"}
+    texts = random_texts(150, 25, ["one ", "two ", "three ", "four five ", "six ", "one two three ", "- "], 8)
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs(*texts), templates=templates, notices={}, covered=0.75).collect()}
+    for i, text in enumerate(texts):
+        words, best = text.replace("-", " ").split(), {}
+        for label, template in templates.items():
+            own = template.split()
+            met = [(p, p - a, a) for a in range(len(own) - 1) for p in range(len(words) - 1) if words[p:p + 2] == own[a:a + 2]]
+            for first in {start for _, start, _ in met}:
+                chains = {}
+                for p, start, a in sorted(m for m in met if first <= m[1] <= first + len(own) - 1):
+                    chains[p, a] = 1 + max((n for (q, b), n in chains.items() if q < p and b < a), default=0)
+                best[label] = max(best.get(label, 0), max(chains.values()) / (len(own) - 1))
+        sure = {label: share for label, share in best.items() if share >= 0.75}
+        assert (found[i].labels, found[i].score) == (",".join(sorted(sure)), max(sure.values(), default=0))
+
+
 def test_conversations_can_be_read_back(spark):
     """Turns, made up, that contain the template's own marks in every role."""
     template = ChatTemplate()
