@@ -9,43 +9,51 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listsmith.llm import jobs, language, lines, mixing, sentencepiece_scan, simhash
 from listsmith.session import checkpoint_dir
 
 
+def _renamed(docs: DataFrame) -> DataFrame:
+    """The documents with every column but ``doc_id`` and ``text`` renamed, so that none meets a column that a stage adds."""
+    return docs.select(*[F.col(c).alias(c if c in ("doc_id", "text") else f"_{c}") for c in docs.columns])
+
+
+def _restored(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` under their old names; ``changed`` gives new contents for some of them."""
+    return found.select(*[changed.get(c, F.col(c if c in ("doc_id", "text") else f"_{c}")).alias(c) for c in docs.columns])
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents written mostly in languages that the labelled ones teach, and fill in missing labels.
 
     Null texts, texts without letters and those that fit no language for more than half go.
     """
-    found = language.identify_languages(docs.withColumnsRenamed({c: f"_{c}" for c in docs.columns if c != "text"}),
-                                        language.learn_languages(docs))
+    found = language.identify_languages(_renamed(docs), language.learn_languages(docs))
     found = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("noise") <= 0.5))
-    named = {c: F.col("text" if c == "text" else f"_{c}") for c in docs.columns}
-    named["lang"] = F.coalesce(named["lang"], "lang_pred")
-    return found.select(*[column.alias(c) for c, column in named.items()])
+    return _restored(found, docs, lang=F.coalesce("_lang", "lang_pred"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that three or more documents share from all but one. Documents stay, even when no line does."""
-    cleaned = lines.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return _restored(lines.drop_repeated_lines(_renamed(docs)), docs, n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates.
 
-    Texts without words are alike. Of rows with one id, one stays; rows without an id stay.
+    Texts without words are alike. Different texts with one id are documents of their own; of equal ones, one row stays.
+    Rows without an id come last in their group.
     """
     groups = simhash.group_near_duplicates(docs, shingle=4, max_bits=4).checkpoint()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    if repeated:
-        kept = kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
-    return kept
+    gone = groups.where(~F.col("first")).select(F.col("doc_id").alias("id"), "text_hash")
+    same = docs["doc_id"].eqNullSafe(gone["id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"])
+    kept = docs.join(gone, same, "left_anti")
+    if groups.where("first").groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,8 +64,9 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     model = mixing.learn_domains(jobs.labelled_domains(spark, data_dir, docs))
     compact = mixing.score_domains(docs.select("text"), model).drop("text").checkpoint()
     steps = mixing.fit_rates(compact, mixing.targets_for(compact, model, jobs.MIX, at_most=jobs.UNWANTED), most=1)
-    rated = mixing.add_rates(mixing.score_domains(docs, model), steps, most=1)
-    return rated.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < F.col("rate") * (1 << 30)).select(docs.columns)
+    rated = mixing.add_rates(mixing.score_domains(_renamed(docs), model), steps, most=1)
+    place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30))
+    return _restored(rated.where(place < F.col("rate") * (1 << 30)), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
