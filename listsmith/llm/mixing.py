@@ -100,7 +100,7 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, most: float = np.inf, roun
     """Fit rates to ``tokens`` and ``domains`` and return the steps that lead to them, a row each.
 
     ``targets`` are token totals by domain. The loss is the squared distance between them and the documents' expected
-    totals, each measured against its own target, so that small domains count as much as large ones. Every round takes a step
+    totals, divided by the target, so that small domains count too without outweighing large ones. Every round takes a step
     down its slope and moves rates back into 0 to ``most``. The step follows from the domains' overlap among documents in use;
     it grows after every success and is damped when it would raise the loss. A document's rate follows from its own shares and
     the steps, so a round only adds up one small matrix over all documents. It ends when every total is within ``tolerance``
@@ -128,19 +128,18 @@ def fit_rates(scored: DataFrame, targets: np.ndarray, most: float = np.inf, roun
 
     steps = np.zeros((0, size))
     have, overlap = totals(steps)
-    near = tolerance * np.where(targets > 0, targets, max(1.0, have.sum()))
-    apart, reach = (have - targets) / near, 1.0
+    sizes = np.where(targets > 0, targets, max(1.0, have.sum()))
+    apart, reach = have - targets, 1.0
     for _ in range(rounds):
-        if np.abs(apart).max() <= 1:
+        if (np.abs(apart) <= tolerance * sizes).all():
             break
-        change = overlap / near[:, None]
-        curve = change.T @ change
+        curve = overlap / sizes @ overlap
         damped = curve + 1e-3 / min(1, reach) ** 2 * np.diag(np.diag(curve)) + (1e-12 * np.trace(curve) + 1e-300) * np.eye(size)
-        trial = np.vstack((steps, np.clip(reach, 1, 4) * np.linalg.solve(damped, change.T @ apart)))
+        trial = np.vstack((steps, np.clip(reach, 1, 4) * np.linalg.solve(damped, overlap @ (apart / sizes))))
         after, after_overlap = totals(trial)
-        loss, new_loss = (apart**2).sum(), (((after - targets) / near) ** 2).sum()
+        loss, new_loss = (apart**2 / sizes).sum(), ((after - targets) ** 2 / sizes).sum()
         if new_loss < loss:
-            steps, apart, overlap, reach = trial, (after - targets) / near, after_overlap, 2 * reach
+            steps, apart, overlap, reach = trial, after - targets, after_overlap, 2 * reach
             if new_loss > 0.99 * loss:
                 break
         else:

@@ -18,10 +18,10 @@ def documents(spark, rows):
 
 def test_stages_keep_texts_and_columns(spark, tmp_path):
     rng = random.Random(7)
-    texts = [(i, say(rng, "en" if i % 2 else "de"), "en" if i % 2 else "de") for i in range(60)]
+    texts = [(i, say(rng, "en" if i % 2 else "de") + " vile" * 9 * (i % 20 == 0), "en" if i % 2 else "de") for i in range(60)]
     odd = [(60, None, None), (61, "", "en"), (62, "the house and " * 40_000, None), (None, say(rng, "en"), "en")]
     docs = documents(spark, texts + odd + texts[:3])
-    spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(0, 60, 2)], "doc_id long, quality int, toxic int").write.parquet(
+    spark.createDataFrame([(i, 1, int(i % 20 == 0)) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(
         f"{tmp_path}/labels.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, str(tmp_path))
