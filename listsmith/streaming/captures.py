@@ -1,17 +1,11 @@
 """First-click captures maintained from streams of sends and clicks.
 
-Sends arrive in load order, up to about six weeks after they were sent; clicks
-arrive in click order. Qualifying sends (clicked once, a list-building issue of a
-campaign's series, sent in the campaign's window) join qualifying clicks on issue,
-member and click day in a stream-stream join. Watermarks bound lateness: sends on
-``sent_at`` (``late`` days), clicks on ``clicked_at``. The condition that the click
-comes no earlier than the day before the send always holds for a match and lets
-Spark drop click state once no send can still match it. With ``max_click_delay``
-set, send state is also dropped after that many days; left unset, every qualifying
-send is kept, so the result stays exact for clicks of any delay.
-
-Each micro-batch keeps its least (click day, issue) per campaign and member in a
-keyed log; reading the log takes the least per key, which equals the batch capture.
+Sends arrive in load order, often weeks after they were sent, and clicks in click order. Both are stored by click month as they
+come. Every micro-batch then joins its own sends with all clicks stored for their months, and its own clicks with all sends
+stored for theirs. So a send and its click meet however far apart they arrive, and no streaming state is kept.
+
+Each micro-batch keeps its least (click day, issue) per campaign and member in a keyed log. Reading the log takes the least per
+key, which equals the batch capture.
 """
 
 from __future__ import annotations
@@ -22,71 +16,74 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listsmith.config import CaptureRules
 from listsmith.functions.joins import small_side
-from listsmith.plans.captures import capture_issues, describe_captures, qualifying_clicks
+from listsmith.plans.captures import capture_issues, describe_captures, tracked_clicks
 from listsmith.sources.tables import schema_of
 from listsmith.streaming import keyed_log
 
-LOG_SCHEMA = "campaign_id bigint, uid bigint, click_date date, issue_id bigint"
+CAPTURES = "campaign_id bigint, uid bigint, click_date date, issue_id bigint"
+CLICKS = "issue_id bigint, uid bigint, click_date date, month string"
+SENDS = f"campaign_id bigint, {CLICKS}"
+_MATCH = ["issue_id", "uid", "click_date"]
 
 
-def capture_matches(sends: DataFrame, clicks: DataFrame, campaign: DataFrame, issue: DataFrame,
-                    rules: CaptureRules = CaptureRules(), late_days: int = 60,
-                    max_click_delay_days: int | None = None) -> DataFrame:
-    """Stream of ``(campaign_id, uid, click_date, issue_id)`` candidates from two streams."""
+def capture_events(sends: DataFrame, clicks: DataFrame, campaign: DataFrame, issue: DataFrame,
+                   rules: CaptureRules = CaptureRules()) -> DataFrame:
+    """Qualifying sends, with their campaign, and qualifying clicks, without one, as one stream."""
     pairs = small_side(capture_issues(issue, campaign, rules))
-    # Watermarks need zoned timestamps; the cast shifts both sides alike, so bounds are unchanged.
-    s = (sends.filter(F.col("clicked") == 1)
-         .withColumn("sent_ts", F.col("sent_at").cast("timestamp"))
-         .withWatermark("sent_ts", f"{late_days} days")
-         .join(pairs, "issue_id")
-         .filter(F.col("send_date").between(F.col("list_build_start"), F.col("end_date")))
-         .select(F.col("issue_id").alias("s_issue"), F.col("uid").alias("s_uid"),
-                 F.col("click_date").alias("s_click_date"), "sent_ts", "campaign_id"))
-    c = (clicks.withColumn("clicked_ts", F.col("clicked_at").cast("timestamp"))
-         .withWatermark("clicked_ts", f"{late_days} days")
-         .filter(F.map_contains_key("query_strings", F.lit(rules.link_key))
-                 & F.lower("link_alias").startswith(rules.alias_prefix.lower()))
-         .select("issue_id", "uid", "click_date", "clicked_ts"))
-    cond = ((s["s_issue"] == c["issue_id"]) & (s["s_uid"] == c["uid"]) & (s["s_click_date"] == c["click_date"])
-            & (c["clicked_ts"] >= s["sent_ts"] - F.expr("INTERVAL 1 DAY")))
-    if max_click_delay_days is not None:
-        cond = cond & (c["clicked_ts"] <= s["sent_ts"] + F.expr(f"INTERVAL {int(max_click_delay_days)} DAYS"))
-    return s.join(c, cond, "inner").select("campaign_id", "uid", "click_date", "issue_id")
+    sent = (sends.filter(F.col("clicked") == 1).join(pairs, "issue_id")
+            .filter(F.col("send_date").between(F.col("list_build_start"), F.col("end_date"))).select("campaign_id", *_MATCH))
+    clicked = tracked_clicks(clicks, rules).join(pairs.select("issue_id").distinct(), "issue_id")
+    return (sent.unionByName(clicked, allowMissingColumns=True).filter(F.col("click_date").isNotNull())
+            .withColumn("month", F.date_format("click_date", "yyyy-MM")))
+
+
+def _new_matches(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
+    """Sends with a click, where either of them arrived in this batch."""
+    def stored(name: str, schema: str, months_of: DataFrame) -> DataFrame:
+        months = [r.month for r in months_of.select("month").distinct().collect()]
+        return keyed_log.read_log(spark, f"{table_path}/{name}", schema).filter(F.col("month").isin(months))
+    sends = keyed_log.read_batch(spark, f"{table_path}/sends", SENDS, batch_id)
+    clicks = keyed_log.read_batch(spark, f"{table_path}/clicks", CLICKS, batch_id)
+    found = [sends.join(stored("clicks", CLICKS, sends), _MATCH, "left_semi"),
+             stored("sends", SENDS, clicks).join(clicks, _MATCH, "left_semi")]
+    return found[0].unionByName(found[1].select(sends.columns))
 
 
 def start_capture_stream(spark: SparkSession, sends_path: str, clicks_path: str, campaign: DataFrame,
                          issue: DataFrame, table_path: str, checkpoint_path: str, files_per_trigger: int = 1,
-                         available_now: bool = True, **options) -> StreamingQuery:
-    """Start the stream; captures land in the keyed log at ``table_path``."""
-    keyed_log.use_rocksdb_state(spark)
-    sends = (spark.readStream.schema(schema_of("email_send")).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(sends_path))
-    clicks = (spark.readStream.schema(schema_of("link_click")).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(clicks_path))
-    matches = capture_matches(sends, clicks, campaign, issue, **options)
+                         available_now: bool = True, rules: CaptureRules = CaptureRules()) -> StreamingQuery:
+    """Start the stream; ``captures``, ``sends`` and ``clicks`` under ``table_path`` are keyed logs."""
+    def landing(name: str, path: str) -> DataFrame:
+        return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    events = capture_events(landing("email_send", sends_path), landing("link_click", clicks_path), campaign, issue, rules)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        best = keyed_log.least_per_key(batch, ["campaign_id", "uid"], F.struct("click_date", "issue_id"))
+        batch = batch.distinct().persist()
+        keyed_log.write_batch(batch.filter(F.col("campaign_id").isNotNull()), f"{table_path}/sends", batch_id, ["month"])
+        keyed_log.write_batch(batch.filter(F.col("campaign_id").isNull()).drop("campaign_id"), f"{table_path}/clicks",
+                              batch_id, ["month"])
+        batch.unpersist()
+        best = keyed_log.least_per_key(_new_matches(spark, table_path, batch_id), ["campaign_id", "uid"],
+                                       F.struct("click_date", "issue_id"))
         keyed_log.write_batch(best.select("campaign_id", "uid", "_least.click_date", "_least.issue_id"),
-                              table_path, batch_id)
+                              f"{table_path}/captures", batch_id)
 
-    writer = matches.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
+    writer = events.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_captures(spark: SparkSession, table_path: str, campaign: DataFrame, issue: DataFrame) -> DataFrame:
     """The capture table: least click day, then issue, per campaign and member."""
-    log = keyed_log.read_log(spark, table_path, LOG_SCHEMA)
+    log = keyed_log.read_log(spark, f"{table_path}/captures", CAPTURES)
     best = keyed_log.least_per_key(log, ["campaign_id", "uid"], F.struct("click_date", "issue_id"))
     first = best.select("campaign_id", "uid", F.col("_least.click_date").alias("capture_date"),
                         F.col("_least.issue_id").alias("issue_id"))
     return describe_captures(first, campaign, issue)
 
 
-__all__ = ["capture_matches", "start_capture_stream", "read_captures", "qualifying_clicks"]
-
-
 def compact_captures(spark: SparkSession, table_path: str) -> int | None:
-    """Fold the capture log into a snapshot of the least click per campaign and member."""
-    return keyed_log.compact(spark, table_path, LOG_SCHEMA, ["campaign_id", "uid"], least_by=["click_date", "issue_id"])
+    """Fold each log into a snapshot: one row per send and click, and the least click per campaign and member."""
+    keyed_log.compact(spark, f"{table_path}/sends", SENDS, ["campaign_id", *_MATCH, "month"], parts=["month"])
+    keyed_log.compact(spark, f"{table_path}/clicks", CLICKS, [*_MATCH, "month"], parts=["month"])
+    return keyed_log.compact(spark, f"{table_path}/captures", CAPTURES, ["campaign_id", "uid"], least_by=["click_date", "issue_id"])

@@ -17,23 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def write_batch(rows: DataFrame, path: str, batch_id: int, parts: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows; rerunning the same batch id replaces them.
 
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to local disk, changelog checkpoints).
-
-    Join and aggregation state grows with members and open campaigns; the default
-    store keeps it all on the JVM heap.
+    ``parts`` are columns by which they are stored in folders, so that readers open only those they ask for.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-
-
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; rerunning the same batch id replaces them."""
     rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *parts).parquet(path)
 
 
 SNAPSHOTS = "_compacted"
@@ -43,6 +33,11 @@ def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id long").parquet(path)
 
 
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What one micro-batch wrote."""
+    return _batches(spark, path, schema).filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def _newest_snapshot(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, int] | None:
     """The newest compacted snapshot and the last batch it covers, if any was written."""
     try:
@@ -77,7 +72,7 @@ def least_per_key(log: DataFrame, keys: Sequence[str], order: Column, value: str
 
 
 def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str],
-            least_by: Sequence[str] | None = None) -> int | None:
+            least_by: Sequence[str] | None = None, parts: Sequence[str] = ()) -> int | None:
     """Fold the log into a snapshot of one row per key; return the last batch id it covers.
 
     The snapshot keeps the newest version of each key, or with ``least_by`` the least
@@ -96,6 +91,6 @@ def compact(spark: SparkSession, path: str, schema: str, keys: Sequence[str],
         folded = latest_per_key(log, keys)
     rows = (folded.withColumn("batch_id", F.lit(upto).cast("long")).withColumn("upto", F.lit(upto).cast("long"))
             .checkpoint(eager=True))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto", *parts)
      .parquet(f"{path}/{SNAPSHOTS}"))
     return upto

@@ -3,8 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
-from builders import frame
+from builders import audience_row, frame
 from listsmith.plans.captures import first_click_capture
+from listsmith.plans.ledger import account_states, whole_ledger
+from listsmith.sources.tables import Tables
+from listsmith.streaming import buyers as st_buyers
 from listsmith.streaming import captures as st_captures
 from listsmith.streaming import sales as st_sales
 
@@ -44,15 +47,17 @@ def test_capture_stream_equals_batch_with_late_and_repeated_rows(spark, tmp_path
     campaign, issue = _campaign(spark), _issue(spark)
     root = str(tmp_path)
 
-    def run(**options):
-        st_captures.start_capture_stream(spark, f"{root}/s", f"{root}/c", campaign, issue, f"{root}/table",
-                                         f"{root}/progress", **options).awaitTermination()
+    def run():
+        query = st_captures.start_capture_stream(spark, f"{root}/s", f"{root}/c", campaign, issue, f"{root}/table",
+                                                 f"{root}/progress")
+        query.awaitTermination()
+        assert not any(p.stateOperators for p in query.recentProgress)
     frame(spark, "email_send", early).write.mode("append").parquet(f"{root}/s")
     frame(spark, "link_click", clicks_1).write.mode("append").parquet(f"{root}/c")
-    run(max_click_delay_days=60)
+    run()
     frame(spark, "email_send", late).write.mode("append").parquet(f"{root}/s")
     frame(spark, "link_click", clicks_2).write.mode("append").parquet(f"{root}/c")
-    run(max_click_delay_days=60)
+    run()
     got = {tuple(r) for r in st_captures.read_captures(spark, f"{root}/table", campaign, issue).collect()}
     batch = first_click_capture(campaign, issue, frame(spark, "email_send", early + late),
                                 frame(spark, "link_click", clicks_1 + clicks_2))
@@ -93,3 +98,34 @@ def test_sales_stream_counts_lines_that_arrive_months_late(spark, tmp_path):
     assert deliver(line(3, 1, "4.00")) == [("K1", 3, Decimal("7.00"), 3, 3)]
     st_sales.compact_sales(spark, f"{root}/table")
     assert deliver(line(3, 1, "4.00"), line(4, 12, "8.00")) == [("K1", 4, Decimal("15.00"), 4, 4)]
+
+
+def test_buyers_are_removed_from_a_mailing_once(spark, tmp_path):
+    def line(i, uid, orders=1, key="K1"):
+        return dict(order_item_id=i, order_id=i, deliver_to_uid=uid, placed_by_uid=uid, ordered_at=dt.datetime(2024, 1, i), product_id=1,
+                    campaign_key=key, orders=orders, cash=Decimal("1.00"), channel="c")
+
+    def add(account, day, id=50, kind=1, mailing=9):
+        return dict(id=id, account_id=account, interaction_id=mailing, add_or_remove=kind, created_at=dt.datetime(2024, 2, day))
+    root, now = str(tmp_path), dt.datetime(2024, 2, 10)
+    # Member 1 has two accounts; account 30 was removed already, and account 40 never added to this mailing.
+    accounts = [(1, 10), (1, 11), (2, 20), (3, 30), (4, 40), (5, 60), (6, 70)]
+    audience = [audience_row(u, campaign_id=c, account_id=a) for u, a in accounts for c in (1, 2)]
+    ledger = [add(a, 1) for a in (10, 11, 20, 30, 60)] + [add(30, 2, kind=0), add(40, 1, mailing=8), add(11, 20), add(11, 20)]
+    t = Tables(spark, "unused").replace("audience", frame(spark, "audience", audience)).replace(
+        "delivery_ledger", frame(spark, "delivery_ledger", ledger))
+
+    def deliver(*lines):
+        frame(spark, "order_line", list(lines)).write.mode("append").parquet(f"{root}/o")
+        st_buyers.start_buyer_stream(t, f"{root}/o", "K1", 9, f"{root}/ledger", f"{root}/progress", now).awaitTermination()
+        rows = spark.read.parquet(f"{root}/ledger").collect()
+        assert len({r.id for r in rows}) == len(rows) and all(r.id > 50 and r.add_or_remove == 0 for r in rows)
+        return {r.account_id: r.created_at for r in rows}
+    late = dt.datetime(2024, 2, 20, 0, 0, 1)
+    assert deliver(line(1, 1), line(2, 1), line(3, 3), line(4, 4), line(5, 5, orders=-1), line(6, 5, key="K2")) == {10: now, 11: late}
+    assert deliver(line(7, 1), line(8, 2), line(9, 1, orders=-1)) == {10: now, 11: late, 20: now}
+    # Member 6 bought before the account was enrolled.
+    deliver(line(10, 6))
+    t = t.replace("delivery_ledger", frame(spark, "delivery_ledger", [*ledger, add(70, 3)]))
+    assert set(deliver(line(11, 2))) == {10, 11, 20, 70}
+    assert {r.account_id for r in account_states(whole_ledger(t, f"{root}/ledger"), 9).filter("enrolled").collect()} == {60}
