@@ -29,10 +29,12 @@ from listsmith.plans import engagement_reports as er
 from listsmith.plans import exports as ex
 from listsmith.plans import history as hi
 from listsmith.plans import ledger as le
+from listsmith.plans import people
 from listsmith.plans import reports as rp
 from listsmith.plans import runs
 from listsmith.plans import scored as scb
 from listsmith.plans import snapshot as snap
+from listsmith.plans import subscription_value as sv
 from listsmith.plans import tiered as tb
 from listsmith.plans.last_clicks import last_click_orders as _last_click_orders
 from listsmith.sources.published import new_folder, publish, published
@@ -745,3 +747,26 @@ def send_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     members = campaign_audience(t.audience, TIERED.campaign_id)
     return er.send_frequency(members, t.email_send, date(2024, 12, 7), AS_OF)
+
+
+def audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members kept, lost and gained between successive campaigns of each series, with the reason."""
+    t = _t(spark, data_dir)
+    return au.audience_flow(t.campaign, t.audience, Eligibility().flags, WATERFALL_KEYS)
+
+
+def person_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member accounts that belong to one person, because they share e-mail addresses."""
+    return people.person_groups(_t(spark, data_dir).member_email)
+
+
+def provider_deliverability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends, opens and clicks per mail domain and week beside the four weeks before, to spot providers that stopped delivering."""
+    t = _t(spark, data_dir)
+    return er.provider_deliverability(t.email_send, t.member_email)
+
+
+def campaign_subscription_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly earnings of the subscriptions that each campaign sold, beside those sold outside campaigns."""
+    t = _t(spark, data_dir)
+    return sv.campaign_subscription_value(t.order_line, t.billing_item)

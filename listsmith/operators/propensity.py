@@ -1,8 +1,8 @@
 """Click propensity: a logistic model fitted on members' history, scoring every member.
 
-Features describe a member as of a cutoff day: sends, clicked sends and opens in
+Features describe a member as of a cutoff day: sends and clicked sends in
 the prior 90 days, tracked link clicks in the prior 90 days, site visits in the
-prior 60 days, active subscriptions started by the cutoff, and days since the
+prior 60 days, subscriptions running on the cutoff day, and days since the
 last clicked send. The label is whether any send in the following ``horizon``
 days was clicked. The model is fitted with features as of ``as_of - horizon`` and
 labels from the horizon, then applied to features as of ``as_of``. Each fact
@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ("sends_90", "clicked_90", "opened_90", "link_clicks_90", "visits_60", "active_subs", "days_since_click")
+FEATURES = ("sends_90", "clicked_90", "link_clicks_90", "visits_60", "running_subs", "days_since_click")
 
 
 @dataclass(frozen=True)
@@ -47,25 +47,26 @@ def member_features(members: DataFrame, email_send: DataFrame, link_click: DataF
                     subscription: DataFrame, cutoffs: dict[str, date], cfg: PropensitySettings) -> DataFrame:
     """One row per member with the features of every named cutoff (columns ``<feature>_<name>``).
 
-    Only what was known at a cutoff counts: a send clicked on that day or later is not clicked yet.
+    Only what was known at a cutoff counts. A send clicked on that day or later is not clicked yet, and one loaded later is unknown.
+    Whether a subscription runs follows from its dates, since its status is today's. Opens have no date and are left out.
     """
     send_aggs, click_aggs, visit_aggs, sub_aggs = [], [], [], []
     for name, c in cutoffs.items():
-        recent = _window("sent_at", c, 90)
+        known = F.col("loaded_at") < _ts(c)
+        recent = known & _window("sent_at", c, 90)
         clicked = (F.col("clicked") >= 1) & (F.col("click_date") < F.lit(c))
         send_aggs += [F.count(F.when(recent, 1)).alias(f"sends_90_{name}"),
                       F.count(F.when(recent & clicked, 1)).alias(f"clicked_90_{name}"),
-                      F.count(F.when(recent & (F.col("opened") == 1), 1)).alias(f"opened_90_{name}"),
-                      F.max(F.when((F.col("sent_at") < _ts(c)) & clicked, F.col("sent_at")))
+                      F.max(F.when(known & (F.col("sent_at") < _ts(c)) & clicked, F.col("sent_at")))
                       .alias(f"_last_click_{name}")]
         click_aggs.append(F.count(F.when(_window("clicked_at", c, 90), 1)).alias(f"link_clicks_90_{name}"))
         visit_aggs.append(F.count(F.when(_window("occurred_at", c, 60), 1)).alias(f"visits_60_{name}"))
-        sub_aggs.append(F.count(F.when((F.col("status") == 1) & (F.col("start_date") <= F.lit(c)), 1))
-                        .alias(f"active_subs_{name}"))
+        running = (F.col("start_date") <= F.lit(c)) & (F.col("end_date").isNull() | (F.col("end_date") > F.lit(c)))
+        sub_aggs.append(F.count(F.when(running, 1)).alias(f"running_subs_{name}"))
     earliest = min(cutoffs.values())
     # Gaps are capped, so older sends can't change a feature.
     sends = (email_send.filter(F.col("sent_at") >= _ts(earliest - timedelta(days=max(90, cfg.max_gap_days) + 1)))
-             .select("uid", "issue_id", "sent_at", "opened", "clicked", "click_date").distinct()
+             .select("uid", "issue_id", "sent_at", "clicked", "click_date", "loaded_at").distinct()
              .groupBy("uid").agg(*send_aggs))
     clicks = (link_click.filter(F.col("clicked_at") >= _ts(earliest - timedelta(days=90)))
               .dropDuplicates(["click_id"]).groupBy("uid").agg(*click_aggs))
@@ -85,9 +86,10 @@ def member_features(members: DataFrame, email_send: DataFrame, link_click: DataF
 
 
 def clicked_in_horizon(email_send: DataFrame, start: date, days: int) -> DataFrame:
-    """``uid, label``: 1.0 for members with a send in [start, start + days) that they clicked before its end."""
+    """``uid, label``: 1.0 for members with a send in [start, start + days) that was clicked and loaded before its end."""
     end = start + timedelta(days=days)
-    return (email_send.filter(_window("sent_at", end, days) & (F.col("clicked") >= 1) & (F.col("click_date") < F.lit(end)))
+    return (email_send.filter(_window("sent_at", end, days) & (F.col("clicked") >= 1) & (F.col("click_date") < F.lit(end))
+                              & (F.col("loaded_at") < _ts(end)))
             .select("uid").distinct().withColumn("label", F.lit(1.0)))
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listsmith.config import Eligibility
 from listsmith.functions import maps
+from listsmith.functions.joins import small_side
 from listsmith.operators.eligibility import engaged_since, passes_eligibility
 
 
@@ -55,25 +56,61 @@ def mailable_by_status(aud_rows: DataFrame, rules: Eligibility = Eligibility())
 
 
 def suppression_waterfall(aud_rows: DataFrame, rules: Eligibility, reason_keys: Sequence[str]) -> DataFrame:
-    """Unmailable members counted under the first reason that holds, else their raw suppression map.
-
-    Reasons in order: each exclusion flag set to 1, invalid email, no engagement in
-    the window (NULL counts as inactive), then each suppression key present.
-    """
-    reason = None
-    for flag in rules.flags:
-        cond = F.col(flag) == 1
-        reason = F.when(cond, F.lit(flag)) if reason is None else reason.when(cond, F.lit(flag))
-    reason = reason.when(F.col("email_valid") == 0, F.lit("email_valid"))
-    reason = reason.when(F.col("last_engaged").isNull() | (F.col("last_engaged") < engaged_since(rules)),
-                         F.lit("inactive"))
-    for key in reason_keys:
-        reason = reason.when(F.coalesce(maps.has("suppressions", key), F.lit(False)), F.lit(key))
-    reason = reason.otherwise(maps.as_text("suppressions"))
+    """Unmailable members counted under the first reason that holds; see ``unmailable_reason``."""
+    reason = unmailable_reason(rules.flags, engaged_since(rules), reason_keys)
     return (aud_rows.filter(F.col("can_mail") == 0).withColumn("reason", reason)
             .groupBy("reason").agg(F.count_distinct("uid").alias("members")))
 
 
+def unmailable_reason(flags: Sequence[str], since: Column, reason_keys: Sequence[str]) -> Column:
+    """Why an audience row isn't mailable: the first reason that holds, else its raw suppression map.
+
+    Reasons in order: each exclusion flag set to 1, invalid email, no engagement from ``since`` on (NULL counts as inactive), then
+    each suppression key present.
+    """
+    inactive = F.col("last_engaged").isNull() | (F.col("last_engaged") < since)
+    tests = [*((F.col(flag) == 1, flag) for flag in flags), (F.col("email_valid") == 0, "email_valid"), (inactive, "inactive"),
+             *((F.coalesce(maps.has("suppressions", key), F.lit(False)), key) for key in reason_keys)]
+    return F.coalesce(*[F.when(test, F.lit(label)) for test, label in tests], maps.as_text("suppressions"))
+
+
+def previous_campaigns(campaign: DataFrame) -> DataFrame:
+    """``campaign_id, previous_id``: the latest campaign of the same series that started earlier, if there is one."""
+    series = F.lower("email_name").alias("series")
+    earlier = campaign.select(series, F.struct("start_date", "campaign_id").alias("before"))
+    return (campaign.select("campaign_id", series, "start_date").join(earlier, "series")
+            .filter(F.col("before.start_date") < F.col("start_date")).groupBy("campaign_id")
+            .agg(F.max("before").alias("before")).select("campaign_id", F.col("before.campaign_id").alias("previous_id")))
+
+
+def audience_flow(campaign: DataFrame, audience: DataFrame, flags: Sequence[str], reason_keys: Sequence[str]) -> DataFrame:
+    """Members kept, lost and gained between each campaign and the previous one of its series, with the reason.
+
+    The reason of a loss or gain is why the member isn't mailable in the other campaign: ``absent`` without a row there, else as in
+    the drop-off waterfall, with inactivity counted to a year before that campaign's list build. Both audiences meet in one aggregation
+    per member instead of a join.
+    """
+    pairs = small_side(previous_campaigns(campaign))
+    sides = pairs.select("campaign_id", F.col("campaign_id").alias("flow"), "previous_id", F.lit(1).alias("new")).unionByName(
+        pairs.select(F.col("previous_id").alias("campaign_id"), F.col("campaign_id").alias("flow"), "previous_id", F.lit(0).alias("new")))
+    sides = small_side(sides.join(campaign.select("campaign_id", "list_build_start"), "campaign_id"))
+    since = F.add_months("list_build_start", -12).cast("timestamp_ntz")
+    reason = F.when(F.col("can_mail") == 0, unmailable_reason(flags, since, reason_keys))
+    rows = audience.join(sides, "campaign_id").select("flow", "previous_id", "uid", "new", F.struct("can_mail", reason.alias("reason")).alias("row"))
+    both = rows.groupBy("flow", "previous_id", "uid").agg(
+        F.max(F.when(F.col("new") == 1, F.col("row"))).alias("now"), F.max(F.when(F.col("new") == 0, F.col("row"))).alias("before"))
+    now, before = (F.coalesce(F.col(f"{side}.can_mail") == 1, F.lit(False)) for side in ("now", "before"))
+    change = F.when(now & before, "kept").when(before, "lost").when(now, "gained")
+    why = F.when(now & before, None).when(before, _absent_or_reason("now")).when(now, _absent_or_reason("before"))
+    return (both.select(F.col("flow").alias("campaign_id"), "previous_id", change.alias("change"), why.alias("reason"))
+            .filter(F.col("change").isNotNull()).groupBy("campaign_id", "previous_id", "change", "reason")
+            .agg(F.count(F.lit(1)).alias("members")))
+
+
+def _absent_or_reason(side: str) -> Column:
+    return F.when(F.col(side).isNull(), "absent").otherwise(F.col(f"{side}.reason"))
+
+
 def untreated_audit(aud_rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Mailable members without a treatment, with their newest-run score rows if any."""
     members = aud_rows.filter((F.col("can_mail") == 1) & F.col("treatment").isNull()).select("uid").distinct()

@@ -1,10 +1,10 @@
-"""Send-level dashboards: the email funnel and fast approximate reach and score cut points."""
+"""Send-level dashboards: the email funnel, delivery by mail provider, fast approximate reach and score cut points."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,34 @@ def send_frequency(members: DataFrame, email_send: DataFrame, since, until) -> D
     return (members.select("uid").distinct().join(per_member, "uid", "left")
             .groupBy(F.coalesce(F.col("sends"), F.lit(0)).cast("long").alias("sends"))
             .agg(F.count(F.lit(1)).alias("members")))
+
+
+def address_times(member_email: DataFrame) -> DataFrame:
+    """``uid, domain, since, until``: the mail domain of each member's address at any time.
+
+    An address holds from when it was added until the next one; the first holds from the start. Of addresses added at once, that with
+    the lowest id counts. Rows without an ``@`` are ignored.
+    """
+    domain = F.lower(F.trim(F.substring_index("email", "@", -1)))
+    first = (member_email.filter(F.contains("email", F.lit("@"))).groupBy("uid", "added_at")
+             .agg(F.min(F.struct("member_email_id", domain.alias("domain"))).alias("address")))
+    times = Window.partitionBy("uid").orderBy("added_at")
+    since = F.when(F.lag("added_at").over(times).isNotNull(), F.col("added_at"))
+    return first.select("uid", "address.domain", since.alias("since"), F.lead("added_at").over(times).alias("until"))
+
+
+def provider_deliverability(email_send: DataFrame, member_email: DataFrame, weeks: int = 4) -> DataFrame:
+    """Sends, opened and clicked sends per mail domain and week, beside those of the ``weeks`` calendar weeks before.
+
+    A send counts for the address that the member had then; members without an address have no domain.
+    """
+    sends = email_send.distinct().select("uid", "sent_at", "opened", "clicked")
+    then = address_times(member_email).withColumnRenamed("uid", "owner")
+    at_that_time = ((F.col("uid") == F.col("owner")) & (F.col("since").isNull() | (F.col("sent_at") >= F.col("since")))
+                    & (F.col("until").isNull() | (F.col("sent_at") < F.col("until"))))
+    week = F.date_trunc("week", "sent_at").cast("date")
+    weekly = sends.join(then, at_that_time, "left").groupBy("domain", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("sends"), F.count_if(F.col("opened") == 1).alias("opened"), F.count_if(F.col("clicked") >= 1).alias("clicked"))
+    # Days since a fixed date, so that weeks without sends count as weeks.
+    before = Window.partitionBy("domain").orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -1)
+    return weekly.select("*", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"earlier_{c}") for c in ("sends", "opened")])

@@ -562,6 +562,50 @@ DELIVERY_RECONCILIATION_SQL = """WITH l AS (SELECT * FROM delivery_ledger WHERE
         AND created_at = (SELECT max(created_at) FROM l m WHERE m.account_id = l.account_id)) THEN 1 ELSE 0 END AS pending
     FROM due d FULL JOIN enrolled e USING (account_id)"""
 
+_REASON = f"""CASE {' '.join(f"WHEN {f} = 1 THEN '{f}'" for f in _FLAGS)} WHEN email_valid = 0 THEN 'email_valid'
+      WHEN last_engaged IS NULL OR last_engaged < list_build_start - INTERVAL 1 YEAR THEN 'inactive'
+      {' '.join(f"WHEN map_contains(suppressions, '{k}') THEN '{k}'" for k in
+                ('NegativeFeedback', 'New_Member_14d', 'Unengaged_HeldOut', 'Supercreditors', 'Prior_Buyer'))}
+      ELSE to_json(map_from_entries(list_sort(map_entries(suppressions))))::VARCHAR END"""
+
+AUDIENCE_FLOW_SQL = f"""WITH p AS (
+      SELECT c.campaign_id, b.campaign_id AS previous_id FROM campaign c
+      JOIN campaign b ON lower(b.email_name) = lower(c.email_name) AND b.start_date < c.start_date
+      QUALIFY row_number() OVER (PARTITION BY c.campaign_id ORDER BY b.start_date DESC, b.campaign_id DESC) = 1),
+    a AS (SELECT campaign_id, uid, can_mail, {_REASON} AS reason FROM {_AUD_ALL} JOIN campaign USING (campaign_id)),
+    x AS (SELECT p.*, n.uid, n.can_mail AS now, n.reason AS now_reason FROM p JOIN a n USING (campaign_id)),
+    y AS (SELECT p.*, o.uid, o.can_mail AS old, o.reason AS old_reason FROM p JOIN a o ON o.campaign_id = p.previous_id),
+    f AS (SELECT *, COALESCE(now, 0) = 1 AS n, COALESCE(old, 0) = 1 AS o FROM x FULL JOIN y USING (campaign_id, previous_id, uid))
+    SELECT campaign_id, previous_id, CASE WHEN n AND o THEN 'kept' WHEN o THEN 'lost' ELSE 'gained' END AS change,
+      CASE WHEN n AND o THEN NULL WHEN o AND now IS NULL OR n AND old IS NULL THEN 'absent' WHEN o THEN now_reason
+        ELSE old_reason END AS reason, count(*) AS members
+    FROM f WHERE n OR o GROUP BY ALL"""
+
+PERSON_GROUPS_SQL = """WITH RECURSIVE e AS (SELECT DISTINCT uid, lower(trim(email)) AS address FROM member_email WHERE trim(email) <> ''),
+    l AS (SELECT DISTINCT x.uid AS a, y.uid AS b FROM e x JOIN e y USING (address)),
+    reached AS (SELECT uid, uid AS other FROM member_email UNION SELECT r.uid, l.b FROM reached r JOIN l ON l.a = r.other)
+    SELECT uid, min(other) AS person_id, count(*) AS accounts FROM reached GROUP BY uid"""
+
+PROVIDER_DELIVERABILITY_SQL = """WITH s AS (SELECT *, row_number() OVER () AS n FROM (SELECT DISTINCT * FROM email_send)),
+    m AS (SELECT DISTINCT * FROM member_email WHERE email LIKE '%@%'),
+    a AS (SELECT s.*, lower(trim(regexp_extract(m.email, '[^@]*$'))) AS domain FROM s LEFT JOIN m USING (uid)
+      QUALIFY row_number() OVER (PARTITION BY n ORDER BY (m.added_at <= s.sent_at) DESC,
+        CASE WHEN m.added_at <= s.sent_at THEN m.added_at END DESC, m.added_at, m.member_email_id) = 1),
+    w AS (SELECT domain, date_trunc('week', sent_at)::DATE AS week, count(*) AS sends, count(*) FILTER (WHERE opened = 1) AS opened,
+      count(*) FILTER (WHERE clicked >= 1) AS clicked FROM a GROUP BY ALL)
+    SELECT w.*, COALESCE(sum(b.sends), 0)::BIGINT AS earlier_sends, COALESCE(sum(b.opened), 0)::BIGINT AS earlier_opened
+    FROM w LEFT JOIN w b ON b.domain IS NOT DISTINCT FROM w.domain AND b.week BETWEEN w.week - 28 AND w.week - 1 GROUP BY ALL"""
+
+CAMPAIGN_SUBSCRIPTION_VALUE_SQL = """WITH b AS (SELECT DISTINCT * FROM billing_item),
+    f AS (SELECT b.subscription_id, o.ordered_at, o.campaign_key FROM b JOIN order_line o USING (order_item_id) WHERE o.orders > 0
+      QUALIFY row_number() OVER (PARTITION BY b.subscription_id ORDER BY o.ordered_at, o.order_item_id) = 1),
+    x AS (SELECT f.campaign_key, b.*, datediff('month', f.ordered_at, b.created_at) AS month FROM f JOIN b USING (subscription_id)
+      WHERE b.created_at >= f.ordered_at AND b.type IN (2, 3, 4, 8)),
+    y AS (SELECT campaign_key, month, count(DISTINCT CASE WHEN type IN (2, 3) THEN subscription_id END) AS payers,
+      COALESCE(sum(amount_before_tax) FILTER (WHERE type IN (2, 3)), 0) AS paid,
+      COALESCE(sum(amount_before_tax) FILTER (WHERE type IN (4, 8)), 0) AS returned FROM x GROUP BY ALL)
+    SELECT y.*, paid - returned AS net, (SELECT count(*) FROM f WHERE f.campaign_key IS NOT DISTINCT FROM y.campaign_key) AS sold FROM y"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value for name, value in dict(globals()).items()

@@ -55,3 +55,27 @@ def test_features_ignore_clicks_after_the_cutoff_and_repeated_sends(spark):
     known = features((1, dt.date(2024, 5, 21)), (2, None))
     assert known["clicked_90_x"] == 1 and known["sends_90_x"] == 2
     assert features((1, dt.date(2024, 5, 21)), (1, dt.date(2024, 5, 21)), (2, cut)) == known
+
+
+def test_features_ignore_what_became_known_later(spark):
+    """Made up: a send loaded after the cutoff, an open that may be later, and a subscription cancelled since."""
+    import datetime as dt
+
+    from builders import frame
+
+    cut, day = dt.date(2024, 6, 1), dt.datetime(2024, 5, 20)
+
+    def features(loaded, opened, status):
+        sends = frame(spark, "email_send", [dict(uid=1, issue_id=1, send_date=day.date(), sent_at=day, opened=opened, clicked=1,
+                                                 click_date=day.date(), loaded_at=loaded)])
+        subs = frame(spark, "subscription", [dict(subscription_id=i, uid=1, product_id=1, status=status, start_date=start, end_date=end)
+                                             for i, (start, end) in enumerate([(dt.date(2024, 1, 1), dt.date(2025, 1, 1)),
+                                                                               (dt.date(2023, 1, 1), dt.date(2024, 1, 1)),
+                                                                               (dt.date(2024, 7, 1), None)])])
+        empty = [frame(spark, name, []) for name in ("link_click", "web_visit")]
+        return pr.member_features(spark.createDataFrame([(1,)], "uid long"), sends, *empty, subs, {"x": cut},
+                                  pr.PropensitySettings()).first().asDict()
+    known = features(day, 0, 1)
+    assert known["clicked_90_x"] == known["running_subs_x"] == 1
+    assert features(day, 1, 2) == known
+    assert features(dt.datetime(2024, 6, 2), 0, 1)["sends_90_x"] == 0
