@@ -58,8 +58,10 @@ def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, top: in
               .groupBy("lang", part(F.col("start"), F.col("length")).alias("phrase")).agg(F.max("n").alias("longer")))
     covered = F.expr(f"cast(longer as decimal(30, 0)) * 100 >= cast(a as decimal(30, 0)) * {int(cover)}")
     kept = scored.join(inside, ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best, order = kept, [F.desc("score"), F.desc("a"), "phrase"]
+    # The first of each of many parts of a language hold the first of all, so no task sorts a whole language.
+    for part_of in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(256))], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*part_of).orderBy(*order))).where(F.col("rank") <= top)
     return (best.join(counts.where("size = 0").select("lang", "n"), "lang")
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
 
