@@ -3,15 +3,17 @@
 Line keys are counted once over the corpus. The keys found in enough documents are dealt to shards,
 and each shard's task builds a minimal perfect hash that indexes two compact arrays: a fingerprint that
 tells members from strangers, and the document that keeps the line. Documents then probe these arrays
-where they are, so neither texts nor lines are shuffled or joined.
+where they are; only when the arrays outgrow a broadcast do hashes of lines travel to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,25 +39,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     stays empty; both count as one line. Repeated rows with one ``doc_id`` count as one document. A row without an id
     counts as no document and loses every line that others repeat.
 
-    The arrays are broadcast in loads of at most ``load_bytes``. Documents pass once for each load, so a larger
-    index takes more passes and never more memory.
+    Arrays of at most ``load_bytes`` in all are broadcast, and texts stay where they are. Larger ones stay in their shards:
+    hashes of lines are sent there, and the numbers of the lines to drop come back in one join by document.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     small_batches(spark)
     index = _shards(_repeated(docs, min_chars, min_docs)).checkpoint()
-    sizes = index.select("shard", F.expr("length(bits) + length(prints) + length(keepers)").alias("n"))
-    loads = _loads(sizes, load_bytes)
-    out = extend(docs, {"n_lines": "long", "n_dropped": "long"},
-                 lambda batch: {"n_lines": [(t or b"").count(b"\n") + 1 for t in texts(batch)],
-                                "n_dropped": [0] * batch.num_rows}) if not loads else docs
-    for i, (first, last) in enumerate(loads):
-        rows = index.where(F.col("shard").between(first, last)).collect()
-        shards = {r.shard: (bytes(r.bits), bytes(r.prints), bytes(r.keepers)) for r in rows}
-        out = _probe(out, spark.sparkContext.broadcast(shards), rows[0].shards, min_chars, first=i == 0)
-        if i + 1 < len(loads):
-            out = out.checkpoint()
-    return out
+    size, shards = index.agg(F.sum(F.expr("length(bits) + length(prints) + length(keepers)")), F.max("shards")).first()
+    if (size or 0) > load_bytes:
+        return _drop_by_join(docs, _found_in_shards(docs, index, shards, min_chars))
+    arrays = {r.shard: (bytes(r.bits), bytes(r.prints), bytes(r.keepers)) for r in index.toLocalIterator()}
+    return _drop_by_probe(docs, spark.sparkContext.broadcast(arrays), shards or 1, min_chars)
 
 
 def line_keys(text: bytes, min_chars: int) -> Iterator[tuple[int, bytes]]:
@@ -103,19 +98,6 @@ def _shards(keys: DataFrame) -> DataFrame:
             .applyInArrow(build, "shard long, shards long, bits binary, prints binary, keepers binary"))
 
 
-def _loads(sizes: DataFrame, load_bytes: int) -> list[tuple[int, int]]:
-    """Ranges of shards whose arrays fit in one load; the driver sees one number for each shard."""
-    loads: list[list[int]] = []
-    total = 0
-    for shard, n in sizes.orderBy("shard").toLocalIterator():
-        if not loads or total + n > load_bytes:
-            loads.append([shard, shard])
-            total = 0
-        loads[-1][1] = shard
-        total += n
-    return [(a, b) for a, b in loads]
-
-
 def perfect_hash(a: np.ndarray, b: np.ndarray) -> tuple[bytes, np.ndarray]:
     """A minimal perfect hash of distinct keys, each a pair of 64-bit numbers, and each key's place.
 
@@ -168,21 +150,26 @@ def _slot(a: np.ndarray, b: np.ndarray, level: int, size: int) -> np.ndarray:
     return ((mixed * _ODD) >> np.uint64(11)).astype(np.int64) % size
 
 
-def _probe(docs: DataFrame, load, shards: int, min_chars: int, first: bool) -> DataFrame:
+def _hashes(whole: list[bytes | None], min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, line number and both halves of the hash of each line that is long enough to be compared."""
+    rows, places, hashes = [], [], []
+    for row, text in enumerate(whole):
+        for place, key in line_keys(text or b"", min_chars):
+            rows.append(row)
+            places.append(place)
+            hashes.append(xxhash.xxh3_128_digest(key))
+    pairs = np.frombuffer(b"".join(hashes), np.uint64).reshape(-1, 2)
+    return np.array(rows, np.int64), np.array(places, np.int64), pairs[:, 0].copy(), pairs[:, 1].copy()
+
+
+def _drop_by_probe(docs: DataFrame, arrays, shards: int, min_chars: int) -> DataFrame:
+    """Look every line up in the broadcast arrays."""
     opened: dict[int, Shard] = {}
 
-    def fill(batch: pa.RecordBatch) -> dict[str, list]:
+    def lost(batch: pa.RecordBatch, whole: list[bytes | None]) -> list[set[int]]:
         if not opened:
-            opened.update((k, Shard(*v)) for k, v in load.value.items())
-        whole = texts(batch)
-        rows, places, hashes = [], [], []
-        for row, text in enumerate(whole):
-            for place, key in line_keys(text or b"", min_chars):
-                rows.append(row)
-                places.append(place)
-                hashes.append(xxhash.xxh3_128_digest(key))
-        pairs = np.frombuffer(b"".join(hashes), np.uint64).reshape(-1, 2)
-        a, b = np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1])
+            opened.update((k, Shard(*v)) for k, v in arrays.value.items())
+        rows, places, a, b = _hashes(whole, min_chars)
         shard = a.view(np.int64) % shards
         order = np.argsort(shard, kind="stable")
         keepers = np.full(len(a), _NONE)
@@ -190,17 +177,74 @@ def _probe(docs: DataFrame, load, shards: int, min_chars: int, first: bool) -> D
             if own := opened.get(int(shard[part[0]])):
                 keepers[part] = own.keeper(a[part], b[part])
         ids = batch.column("doc_id").to_pylist()
-        lost: dict[int, set[int]] = {}
+        out = [set() for _ in whole]
         for i in np.flatnonzero(keepers != _NONE):
             if ids[rows[i]] != keepers[i]:
-                lost.setdefault(rows[i], set()).add(places[i])
-        n_lines = [(t or b"").count(b"\n") + 1 for t in whole] if first else batch.column("n_lines").to_pylist()
-        dropped = [0] * len(whole) if first else batch.column("n_dropped").to_pylist()
-        for row, places_lost in lost.items():
-            dropped[row] += len(places_lost)
-            whole[row] = b"\n".join(x for i, x in enumerate(whole[row].split(b"\n")) if i not in places_lost)
-        return {"text": pa.array(whole, pa.binary()).cast(pa.string()), "n_lines": n_lines, "n_dropped": dropped}
-
-    columns = docs.columns
+                out[rows[i]].add(int(places[i]))
+        return out
+
+    return _without_lines(docs, docs.columns, lost)
+
+
+def _found_in_shards(docs: DataFrame, index: DataFrame, shards: int, min_chars: int, copies: int = 64) -> DataFrame:
+    """``doc_id``, ``text_hash`` and the numbers (``places``) of the lines that each text loses.
+
+    Every shard is looked up in ``copies`` places, chosen by the text, so that a line of very many documents keeps no single task busy.
+    """
+
+    def hashed(batches):
+        for batch in batches:
+            rows, places, a, b = _hashes(texts(batch), min_chars)
+            ids, marks = (batch.column(c).take(pa.array(rows)) for c in ("doc_id", "text_hash"))
+            yield pa.RecordBatch.from_arrays([ids, marks, pa.array(places), pa.array(a.view(np.int64)), pa.array(b.view(np.int64))],
+                                             names=["doc_id", "text_hash", "place", "a", "b"])
+
+    def probed(batches):
+        shard = None
+        for batch in batches:
+            heads = np.flatnonzero(batch.column("bits").is_valid().to_numpy(zero_copy_only=False))
+            for start, end in pairwise([0, *heads.tolist(), batch.num_rows]):
+                part = batch.slice(start, end - start)
+                if part.num_rows and part.column("bits")[0].is_valid:
+                    shard = Shard(*(part.column(c)[0].as_py() for c in ("bits", "prints", "keepers")))
+                    part = part.slice(1)
+                if part.num_rows and shard:
+                    keepers = shard.keeper(*(part.column(c).to_numpy().view(np.uint64) for c in ("a", "b")))
+                    other = pc.fill_null(pc.not_equal(part.column("doc_id"), pa.array(keepers)), True)
+                    yield part.select(["doc_id", "text_hash", "place"]).filter(pc.and_(other, pa.array(keepers != _NONE)))
+
+    lines = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+             .mapInArrow(hashed, "doc_id long, text_hash long, place long, a long, b long")
+             .withColumns({"shard": F.expr(f"pmod(a, {shards}L)"), "copy": F.expr(f"pmod(text_hash, {copies}L)")}))
+    arrays = index.drop("shards").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    return (arrays.unionByName(lines, allowMissingColumns=True)
+            .repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.isnull("bits"))
+            .mapInArrow(probed, "doc_id long, text_hash long, place long")
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+
+
+def _drop_by_join(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Bring the numbers of the lines to drop to their texts."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    same = F.col("row.doc_id").cast("long").eqNullSafe(found["doc_id"]) & (F.xxhash64("row.text") == found["text_hash"])
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    # The numbers travel under the name of a column that is replaced anyway, so they clash with none of the input.
+    joined = rows.join(found, same, "left").select(*[F.col(f"row.`{c}`") for c in kept], F.col("places").alias("n_dropped"))
+    return _without_lines(joined, kept, lambda batch, whole: [set(p or ()) for p in batch.column("n_dropped").to_pylist()])
+
+
+def _without_lines(docs: DataFrame, columns: list[str],
+                   lost: Callable[[pa.RecordBatch, list[bytes | None]], list[set[int]]]) -> DataFrame:
+    """The documents without the lines whose numbers ``lost`` gives for each text of a batch."""
+
+    def fill(batch: pa.RecordBatch) -> dict[str, list]:
+        whole = texts(batch)
+        n_lines = [(t or b"").count(b"\n") + 1 for t in whole]
+        gone = lost(batch, whole)
+        for row, places in enumerate(gone):
+            if places:
+                whole[row] = b"\n".join(x for i, x in enumerate(whole[row].split(b"\n")) if i not in places)
+        return {"text": pa.array(whole, pa.binary()).cast(pa.string()), "n_lines": n_lines, "n_dropped": [len(p) for p in gone]}
+
     return extend(docs, {"text": "string", "n_lines": "long", "n_dropped": "long"}, fill).select(
         *[c for c in columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from listsmith.llm.batches import extend, texts
 from listsmith.functions.components import components
+from listsmith.functions.joins import small_side
 from listsmith.session import checkpoint_dir
 
 #: Reference fingerprints for the distance tables: fixed, spread over the space of fingerprints.
@@ -57,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
                   keep=["doc_id", "text_hash"])
 
 
-def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, block: int = 20_000) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
     Returns ``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` of the group, for every row.
@@ -66,11 +67,13 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
 
     ``first`` is true for the document that can stand for its group: that with the smallest id and, of several texts with
     this id, the smallest ``text_hash`` (Spark's ``xxhash64`` of the text).
+
+    Where more than ``block`` different fingerprints share a key, several tasks compare them.
     """
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
     classes = marked.groupBy("fingerprint").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("least"))
-    roots = components(_links(classes.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    roots = components(_links(classes.select("fingerprint"), max_bits, block)).withColumnRenamed("node", "fingerprint")
     classes = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = classes.groupBy("root").agg(F.min("least").alias("least"))
     groups = classes.select("fingerprint", "root").join(smallest, "root").select(
@@ -79,7 +82,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     return marked.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", first.alias("first"))
 
 
-def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def _links(distinct: DataFrame, max_bits: int, block: int) -> DataFrame:
     """Links that connect all distinct fingerprints at most ``max_bits`` apart, a few for each."""
     edges = np.linspace(0, 64, max_bits + 4).astype(int)
     parts = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:], strict=False)]
@@ -87,30 +90,47 @@ def _links(distinct: DataFrame, max_bits: int) -> DataFrame:
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
                                for i, m in enumerate(masks)]))
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(_signed(int(REFERENCES[0])))))
-    rows = (distinct.select("fingerprint", near.alias("near"), keys.alias("k"))
-            .select("k.t", "k.key", "near", "fingerprint"))
+    rows = _in_blocks(distinct.select("fingerprint", keys.alias("k")).select("k.t", "k.key", "fingerprint"), block)
 
     def run(batches):
         held = None
         for batch in batches:
-            part = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("t", "key", "near", "fingerprint")])
+            part = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("t", "key", "pair", "fingerprint")])
             part = part if held is None else np.concatenate([held, part], axis=1)
-            last = np.flatnonzero((part[:2] != part[:2, -1:]).any(axis=0)) if part.shape[1] else []
+            last = np.flatnonzero((part[:3] != part[:3, -1:]).any(axis=0)) if part.shape[1] else []
             cut = last[-1] + 1 if len(last) else 0  # the last key may go on in the next batch
             held = part[:, cut:]
             yield from _linked(part[:, :cut], max_bits)
         if held is not None:
             yield from _linked(held, max_bits)
 
-    return (rows.repartition("t", "key").sortWithinPartitions("t", "key", "near")
+    return (rows.withColumn("near", near).repartition("t", "key", "pair").sortWithinPartitions("t", "key", "pair", "near")
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def _in_blocks(rows: DataFrame, block: int) -> DataFrame:
+    """Add ``pair``, which deals the fingerprints of a large key to tasks of about two blocks each.
+
+    Every two blocks of a key meet in one task, so that all its fingerprints are still compared with each other. Keys of
+    up to ``block`` fingerprints stay whole.
+    """
+    large = rows.groupBy("t", "key").agg(F.count("*").alias("n")).where(F.col("n") > block)
+    large = large.select("t", "key", F.ceil(F.col("n") / block).alias("blocks")).checkpoint()
+    if large.isEmpty():
+        return rows.withColumn("pair", F.lit(0).cast("long"))
+    own, blocks = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.coalesce("blocks", F.lit(1).cast("long"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("own"))
+    pairs = F.transform(others, lambda x: F.least(x, "own") * F.col("blocks") + F.greatest(x, "own"))
+    return (rows.join(small_side(large), ["t", "key"], "left").withColumn("blocks", blocks).withColumn("own", own)
+            .withColumn("pair", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(F.array(F.lit(0).cast("long")))))
+            .select("t", "key", "pair", "fingerprint"))
+
+
 def _linked(rows: np.ndarray, max_bits: int):
     """A link from each fingerprint to the first one of its cluster within its key."""
     if rows.shape[1] < 2:
         return
-    new = np.concatenate(([True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)))
+    new = np.concatenate(([True], (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)))
     run = np.cumsum(new)
     several = np.bincount(run)[run] > 1
     run, prints = run[several], rows[3, several].view(np.uint64)

@@ -26,7 +26,8 @@ def kept_lines(rows):
     return {i: "\n".join(x for x in (t or "").split("\n") if keeper.get(key(x), i) == i) for i, t in rows}
 
 
-def test_lines_equal_a_plain_version_in_one_or_many_loads(docs):
+def test_lines_equal_a_plain_version_with_broadcast_and_with_joined_arrays(docs, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_KEYS", 5)
     rng = random.Random(4)
     pool = [LONG, f"  {LONG.upper()}\t", "é" * 19, "é" * 20, "short", "", " ", *(f"line number {i} of the pool" for i in range(30))]
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(0, 9)))) for i in range(60)] + [(60, None), (61, ""), (62, "\n\n")]
@@ -41,9 +42,14 @@ def test_lines_equal_a_plain_version_in_one_or_many_loads(docs):
 
 def test_lines_of_an_empty_table_and_with_clashing_columns(docs):
     assert lines.drop_repeated_lines(docs().limit(0)).count() == 0
-    table = docs(LONG, LONG, LONG).selectExpr("*", "'x' as n_lines")
-    assert [(r.text, r.n_lines, r.n_dropped) for r in lines.drop_repeated_lines(table).orderBy("doc_id").collect()] == [
-        ("", 1, 1), ("", 1, 1), (LONG, 1, 0)]
+    table = docs(LONG, LONG, LONG, (None, f"{LONG}\nown"), (2, f"other\n{LONG}"), (0, LONG)).selectExpr(
+        "*", "'x' as n_lines", "'y' as places", "'z' as text_hash")
+    for load in (64 << 20, 1):
+        found = lines.drop_repeated_lines(table, load_bytes=load)
+        assert found.columns == [*(c for c in table.columns if c != "n_lines"), "n_lines", "n_dropped"]
+        assert sorted((r.doc_id or 0, r.text, r.n_lines, r.n_dropped, r.places, r.text_hash) for r in found.collect()) == [
+            (0, "", 1, 1, "y", "z"), (0, "", 1, 1, "y", "z"), (0, "own", 2, 1, "y", "z"), (1, "", 1, 1, "y", "z"),
+            (2, LONG, 1, 0, "y", "z"), (2, f"other\n{LONG}", 2, 0, "y", "z")]
 
 
 def test_perfect_hash_gives_every_key_its_own_place():
@@ -77,9 +83,10 @@ def test_simhash_groups_equal_all_pairs(docs):
     for _ in texts:
         for i, a in enumerate(marks):
             group[i] = min(group[j] for j, b in enumerate(marks) if (a ^ b).bit_count() <= 4)
-    rows = simhash.group_near_duplicates(docs(*texts)).orderBy("doc_id").collect()
-    assert [r.fingerprint % 2**64 for r in rows] == marks
-    assert [r.component_id for r in rows] == group
+    for block in (20_000, 7):
+        rows = simhash.group_near_duplicates(docs(*texts), block=block).orderBy("doc_id").collect()
+        assert [r.fingerprint % 2**64 for r in rows] == marks
+        assert [r.component_id for r in rows] == group
     assert simhash.group_near_duplicates(docs().limit(0)).count() == 0
 
 
