@@ -23,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listsmith.sources.published import new_folder
+
 FEATURES = ("sends_90", "clicked_90", "link_clicks_90", "visits_60", "running_subs", "days_since_click")
 
 
@@ -115,7 +117,14 @@ def training_frame(members: DataFrame, email_send: DataFrame, link_click: DataFr
 
 
 def fit(train: DataFrame, cfg: PropensitySettings) -> PipelineModel:
-    return _pipeline(cfg).fit(train)
+    """The fitted model, stored in a new folder under ``spark.checkpoint.dir`` and read back.
+
+    A model fresh from training holds its training summary and thereby the session, which can't be sent to tasks once any
+    query of the session was observed. A stored model has no summary.
+    """
+    folder = new_folder(train.sparkSession, "click-model")
+    _pipeline(cfg).fit(train).save(folder)
+    return PipelineModel.load(folder)
 
 
 def area_under_roc(model: PipelineModel, rows: DataFrame) -> float:

@@ -79,3 +79,19 @@ def test_features_ignore_what_became_known_later(spark):
     assert known["clicked_90_x"] == known["running_subs_x"] == 1
     assert features(day, 1, 2) == known
     assert features(dt.datetime(2024, 6, 2), 0, 1)["sends_90_x"] == 0
+
+
+def test_members_are_scored_after_an_observed_query(spark):
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = spark.range(20).select(F.col("id").alias("uid"), *[(F.col("id") % (i + 2)).cast("double").alias(f)
+                                                              for i, f in enumerate(pr.FEATURES)],
+                                  (F.col("id") % 2).cast("double").alias("label"))
+    cfg = pr.PropensitySettings()
+    model = pr.fit(rows, cfg)
+    assert pr.area_under_roc(model, rows) == 1.0
+    values = {r.uid: r.value for r in pr.score_members(model, rows, cfg.as_of).collect()}
+    assert len(values) == 20 and all((v > 0.5) == (uid % 2 == 1) for uid, v in values.items())
