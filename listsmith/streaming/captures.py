@@ -28,8 +28,11 @@ _MATCH = ["issue_id", "uid", "click_date"]
 
 def capture_events(sends: DataFrame, clicks: DataFrame, campaign: DataFrame, issue: DataFrame,
                    rules: CaptureRules = CaptureRules()) -> DataFrame:
-    """Qualifying sends, with their campaign, and qualifying clicks, without one, as one stream."""
-    pairs = small_side(capture_issues(issue, campaign, rules))
+    """Qualifying sends, with their campaign, and qualifying clicks, without one, as one stream.
+
+    Issues are paired with campaigns once, not again in every micro-batch.
+    """
+    pairs = small_side(capture_issues(issue, campaign, rules).checkpoint())
     sent = (sends.filter(F.col("clicked") == 1).join(pairs, "issue_id")
             .filter(F.col("send_date").between(F.col("list_build_start"), F.col("end_date"))).select("campaign_id", *_MATCH))
     clicked = tracked_clicks(clicks, rules).join(pairs.select("issue_id").distinct(), "issue_id")
@@ -38,14 +41,17 @@ def capture_events(sends: DataFrame, clicks: DataFrame, campaign: DataFrame, iss
 
 
 def _new_matches(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
-    """Sends with a click, where either of them arrived in this batch."""
+    """Sends with a click, where either of them arrived in this batch.
+
+    Both sides grow with the mail sent, so they are shuffled: a broadcast would pass them through the driver in every batch.
+    """
     def stored(name: str, schema: str, months_of: DataFrame) -> DataFrame:
         months = [r.month for r in months_of.select("month").distinct().collect()]
         return keyed_log.read_log(spark, f"{table_path}/{name}", schema).filter(F.col("month").isin(months))
     sends = keyed_log.read_batch(spark, f"{table_path}/sends", SENDS, batch_id)
     clicks = keyed_log.read_batch(spark, f"{table_path}/clicks", CLICKS, batch_id)
-    found = [sends.join(stored("clicks", CLICKS, sends), _MATCH, "left_semi"),
-             stored("sends", SENDS, clicks).join(clicks, _MATCH, "left_semi")]
+    found = [sends.join(stored("clicks", CLICKS, sends).hint("merge"), _MATCH, "left_semi"),
+             stored("sends", SENDS, clicks).join(clicks.hint("merge"), _MATCH, "left_semi")]
     return found[0].unionByName(found[1].select(sends.columns))
 
 
@@ -58,7 +64,7 @@ def start_capture_stream(spark: SparkSession, sends_path: str, clicks_path: str,
     events = capture_events(landing("email_send", sends_path), landing("link_click", clicks_path), campaign, issue, rules)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct().persist()
+        batch = batch.distinct().coalesce(spark.sparkContext.defaultParallelism).persist()
         keyed_log.write_batch(batch.filter(F.col("campaign_id").isNotNull()), f"{table_path}/sends", batch_id, ["month"])
         keyed_log.write_batch(batch.filter(F.col("campaign_id").isNull()).drop("campaign_id"), f"{table_path}/clicks",
                               batch_id, ["month"])

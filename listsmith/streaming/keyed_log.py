@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 def write_batch(rows: DataFrame, path: str, batch_id: int, parts: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows; rerunning the same batch id replaces them.
 
-    ``parts`` are columns by which they are stored in folders, so that readers open only those they ask for.
+    ``parts`` are columns by which they are stored in folders, so that readers open only those they ask for. At most one task
+    per core writes, since a micro-batch isn't adaptive and would leave a file of few rows per shuffle partition and folder.
     """
-    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    rows.coalesce(tasks).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *parts).parquet(path)
 
 
@@ -61,9 +63,9 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest version of each key (highest batch id)."""
+    """The newest version of each key (highest batch id). Both sides grow with the log, so neither is broadcast."""
     newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, [*keys, "batch_id"]).drop("batch_id")
+    return log.join(newest.hint("merge"), [*keys, "batch_id"]).drop("batch_id")
 
 
 def least_per_key(log: DataFrame, keys: Sequence[str], order: Column, value: str = "_least") -> DataFrame:

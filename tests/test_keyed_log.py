@@ -45,3 +45,10 @@ def test_least_versions_after_compaction(spark, tmp_path):
     best = keyed_log.least_per_key(keyed_log.read_log(spark, path, LEAST_SCHEMA), ["k", "uid"],
                                    F.struct("day", "issue")).collect()[0]
     assert (best["_least"]["day"], best["_least"]["issue"]) == (d, 4)
+
+
+def test_a_batch_in_many_partitions_is_written_in_few_files(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("'a' AS k", "id AS uid", "id AS total").repartition(200)
+    keyed_log.write_batch(rows, str(tmp_path / "log"), 0)
+    assert len(list(tmp_path.glob("log/batch_id=0/*.parquet"))) <= spark.sparkContext.defaultParallelism
+    assert keyed_log.read_batch(spark, str(tmp_path / "log"), SCHEMA, 0).distinct().count() == 2000

@@ -129,3 +129,15 @@ def test_buyers_are_removed_from_a_mailing_once(spark, tmp_path):
     t = t.replace("delivery_ledger", frame(spark, "delivery_ledger", [*ledger, add(70, 3)]))
     assert set(deliver(line(11, 2))) == {10, 11, 20, 70}
     assert {r.account_id for r in account_states(whole_ledger(t, f"{root}/ledger"), 9).filter("enrolled").collect()} == {60}
+
+
+def test_sends_and_clicks_meet_without_passing_through_the_driver(spark, tmp_path):
+    from listsmith.streaming import keyed_log
+
+    day = dt.date(2024, 1, 20)
+    sends = spark.createDataFrame([(1, 11, u, day, "2024-01") for u in (1, 2)], st_captures.SENDS)
+    keyed_log.write_batch(sends, f"{tmp_path}/sends", 0, ["month"])
+    keyed_log.write_batch(spark.createDataFrame([(11, 2, day, "2024-01")], st_captures.CLICKS), f"{tmp_path}/clicks", 0, ["month"])
+    found = st_captures._new_matches(spark, str(tmp_path), 0)
+    assert {r.uid for r in found.collect()} == {2}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
